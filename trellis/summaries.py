@@ -1,0 +1,53 @@
+"""Small per-key summaries: bounded collection and shuffle-free attachment.
+
+Dataset headers, point-set widths, k-means centres and regression weights
+are one row per file or point set. Their keys are badly skewed on the large
+side (one point set or file can hold a third of all rows), so a shuffle join
+on them would funnel that third into one task. Instead the summary is
+collected with a hard row cap and broadcast; above the cap the join falls
+back to a shuffle join, where adaptive execution splits skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+# Upper bound on rows of a summary that may be broadcast to every executor.
+DEFAULT_MAX_ROWS = 100_000
+
+
+class SummaryTooLarge(RuntimeError):
+    """A summary expected to be small has more rows than allowed."""
+
+
+def collect_summary(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS,
+                    what: str = "summary") -> list[Row]:
+    """Collect a small DataFrame, refusing to pull more than ``max_rows``."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise SummaryTooLarge(f"{what} has more than {max_rows} rows")
+    return rows
+
+
+def materialize_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame | None:
+    """Evaluate ``df`` once and return it as a local relation, or None when it
+    exceeds ``max_rows`` rows."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return None
+    return df.sparkSession.createDataFrame(rows, df.schema)
+
+
+def attach_summary(df: DataFrame, summary: DataFrame, on: str | list[str],
+                   how: str = "inner", max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """Join a per-key summary onto every row of ``df``.
+
+    The summary is evaluated once; when it has at most ``max_rows`` rows it
+    is broadcast, so the large side is never shuffled. Otherwise a regular
+    join is planned.
+    """
+    small = materialize_small(summary, max_rows)
+    if small is not None:
+        return df.join(F.broadcast(small), on, how)
+    return df.join(summary, on, how)
