@@ -37,6 +37,19 @@ def batch_preview(posts: DataFrame, n: int = PREVIEW_ROWS,
             .select("batch_start", "position", "post_id", "text"))
 
 
+def first_rows(posts: DataFrame, n: int = PREVIEW_ROWS,
+               batch_seconds: int = BATCH_SECONDS) -> DataFrame:
+    """Rows among the first ``n`` of their arrival batch, with the columns
+    needed to rank them again: received_at, post_id, text. Ranking the union
+    of such candidate sets gives the same first n as ranking all rows."""
+    w = Window.partitionBy("batch_start").orderBy("received_at", "post_id")
+    return (posts.select(bucket_start(F.col("received_at"), batch_seconds).alias("batch_start"),
+                         "received_at", "post_id", "text")
+            .withColumn("_pos", F.row_number().over(w))
+            .where(F.col("_pos") <= n)
+            .select("received_at", "post_id", "text"))
+
+
 def arrival_lag_quantiles(posts: DataFrame, accuracy: int = ACCURACY) -> DataFrame:
     """Per epoch-aligned hour of created_at: hour_start, n_rows, p50, p90,
     p99 of the delay received_at - created_at in seconds.

@@ -75,3 +75,80 @@ def trending_windows(spark: SparkSession, tables_dir: str, k: int = H.TOP_K) ->
     """Top tags of every sliding window on arrival time with window totals,
     computed in batch over the whole table."""
     return H.top_k_with_totals(_arrival_counts(spark, tables_dir), k)
+
+
+# -- reference SQL (DuckDB, over a `statuses` view) ------------------------------
+# Each constant states the expected result of the report of the same name.
+
+_TAGS_SQL = """
+tags AS (
+  SELECT post_id, user_id, received_at, created_at, tag
+  FROM (SELECT post_id, user_id, received_at, created_at,
+               unnest(string_split(text, ' ')) AS tag
+        FROM statuses WHERE text IS NOT NULL)
+  WHERE starts_with(tag, '#'))"""
+
+_WINDOW_COUNTS_SQL = _TAGS_SQL + """,
+panes AS (
+  SELECT epoch_us(received_at) - epoch_us(received_at) % 2000000 AS pane, tag FROM tags),
+counts AS (
+  SELECT make_timestamp(pane - 2000000 * r.i) AS window_start,
+         make_timestamp(pane - 2000000 * r.i + 10000000) AS window_end, tag, count(*) AS n
+  FROM panes CROSS JOIN range(5) AS r(i) GROUP BY ALL)"""
+
+HASHTAG_OCCURRENCES_SQL = "WITH" + _TAGS_SQL + """
+SELECT post_id, make_timestamp(epoch_us(received_at)) AS received_at, tag FROM tags"""
+
+HASHTAG_TOTALS_SQL = "WITH" + _TAGS_SQL + """
+SELECT tag, count(*) AS n, count(DISTINCT post_id) AS n_posts FROM tags GROUP BY tag"""
+
+# DuckDB's lower() uses simple case mappings; the default (full) mapping also
+# lower-cases U+0130 (capital I with dot above) to 'i' followed by U+0307.
+HASHTAG_CASEFOLD_SQL = "WITH" + _TAGS_SQL + """
+SELECT lower(replace(nfc_normalize(tag), chr(304), 'i' || chr(775))) AS tag_key,
+       count(*) AS n, count(DISTINCT tag) AS n_variants
+FROM tags GROUP BY 1"""
+
+HASHTAG_HOURLY_SQL = "WITH" + _TAGS_SQL + """
+SELECT make_timestamp(epoch_us(created_at) - epoch_us(created_at) % 3600000000) AS hour_start,
+       tag, count(*) AS n
+FROM tags WHERE created_at IS NOT NULL GROUP BY ALL"""
+
+HASHTAG_WINDOW_COUNTS_SQL = "WITH" + _WINDOW_COUNTS_SQL + """
+SELECT window_start, window_end, tag, n FROM counts"""
+
+HASHTAG_WINDOW_TOTALS_SQL = "WITH" + _WINDOW_COUNTS_SQL + """
+SELECT window_start, window_end, count(*) AS total_tags FROM counts GROUP BY ALL"""
+
+HASHTAG_RANK_SQL = "WITH" + _WINDOW_COUNTS_SQL + """
+SELECT window_start, tag, n,
+       CAST(row_number() OVER (PARTITION BY window_start ORDER BY n DESC, tag) AS INTEGER) AS rank
+FROM counts"""
+
+HASHTAG_TOP_K_SQL = "WITH" + _WINDOW_COUNTS_SQL + """
+SELECT window_start, window_end, rank, tag, n FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY window_start ORDER BY n DESC, tag) AS INTEGER) AS rank
+  FROM counts) WHERE rank <= 10"""
+
+HASHTAG_DISTINCT_USERS_SQL = "WITH" + _TAGS_SQL + """
+SELECT tag, count(DISTINCT user_id) AS users_est FROM tags GROUP BY tag"""
+
+HASHTAG_PAIRS_SQL = "WITH" + _TAGS_SQL + """,
+sets AS (SELECT DISTINCT post_id, tag FROM tags)
+SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS n_posts
+FROM sets a JOIN sets b ON a.post_id = b.post_id AND a.tag < b.tag
+GROUP BY ALL"""
+
+TRENDING_BACKFILL_SQL = "WITH" + _TAGS_SQL + """,
+panes AS (
+  SELECT epoch_us(created_at) - epoch_us(created_at) % 2000000 AS pane, tag
+  FROM tags WHERE created_at IS NOT NULL),
+counts AS (
+  SELECT make_timestamp(pane - 2000000 * r.i) AS window_start,
+         make_timestamp(pane - 2000000 * r.i + 10000000) AS window_end, tag, count(*) AS n
+  FROM panes CROSS JOIN range(5) AS r(i) GROUP BY ALL),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY window_start ORDER BY n DESC, tag) AS INTEGER) AS rank,
+         count(*) OVER (PARTITION BY window_start) AS total_tags
+  FROM counts)
+SELECT window_start, window_end, rank, tag, n, total_tags FROM ranked WHERE rank <= 10"""

@@ -40,3 +40,73 @@ def stream_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return arrivals.arrival_lag_quantiles(_statuses(spark, tables_dir))
+
+
+# -- reference SQL (DuckDB, over `statuses` and `track_phrases` views) ------------
+
+_STATUS_COLUMNS = """post_id, user_id, make_timestamp(epoch_us(created_at)) AS created_at,
+       make_timestamp(epoch_us(received_at)) AS received_at, lang, text"""
+
+_WORDS_SQL = r"""
+phrases AS (
+  SELECT phrase_id, phrase,
+         list_distinct(list_transform(regexp_extract_all(phrase, '[\p{L}\p{Nd}_]+'), w -> lower(w))) AS w
+  FROM track_phrases),
+worded AS (
+  SELECT *, list_transform(regexp_extract_all(text, '[\p{L}\p{Nd}_]+'), w -> lower(w)) AS tw
+  FROM statuses),
+matched AS (
+  SELECT * FROM worded
+  WHERE text IS NOT NULL
+    AND EXISTS (SELECT 1 FROM phrases p WHERE len(p.w) > 0 AND list_has_all(worded.tw, p.w)))"""
+
+POST_TEXT_SQL = "SELECT post_id, text FROM statuses"
+
+KEYWORD_FILTER_SQL = "WITH" + _WORDS_SQL + f"""
+SELECT {_STATUS_COLUMNS} FROM matched"""
+
+KEYWORD_MATCH_COUNTS_SQL = "WITH" + _WORDS_SQL + """
+SELECT p.phrase_id, p.phrase, count(s.post_id) AS n_rows, count(DISTINCT s.post_id) AS n_posts
+FROM phrases p LEFT JOIN worded s
+  ON len(p.w) > 0 AND s.text IS NOT NULL AND list_has_all(s.tw, p.w)
+GROUP BY ALL"""
+
+BATCH_VOLUMES_SQL = """
+SELECT make_timestamp(epoch_us(received_at) - epoch_us(received_at) % 2000000) AS batch_start,
+       count(*) AS n_rows, count(DISTINCT post_id) AS n_posts
+FROM statuses GROUP BY 1"""
+
+_PREVIEW_SQL = """
+SELECT batch_start, position, post_id, text FROM (
+  SELECT make_timestamp(epoch_us(received_at) - epoch_us(received_at) % 2000000) AS batch_start,
+         CAST(row_number() OVER (PARTITION BY epoch_us(received_at) - epoch_us(received_at) % 2000000
+                                 ORDER BY received_at, post_id) AS INTEGER) AS position,
+         post_id, text
+  FROM {source}) WHERE position <= 10"""
+
+STREAM_PREVIEW_SQL = _PREVIEW_SQL.format(source="statuses")
+
+PREVIEW_JOB_SQL = "WITH" + _WORDS_SQL + _PREVIEW_SQL.format(source="matched")
+
+POST_STREAM_SQL = f"SELECT {_STATUS_COLUMNS} FROM statuses"
+
+STATUS_DEDUP_SQL = f"""
+SELECT {_STATUS_COLUMNS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY received_at) AS k FROM statuses)
+WHERE k = 1"""
+
+TRENDING_JOB_SQL = "WITH" + _WORDS_SQL + """,
+tags AS (
+  SELECT received_at, tag
+  FROM (SELECT received_at, unnest(string_split(text, ' ')) AS tag FROM matched)
+  WHERE starts_with(tag, '#')),
+panes AS (SELECT epoch_us(received_at) - epoch_us(received_at) % 2000000 AS pane, tag FROM tags),
+counts AS (
+  SELECT make_timestamp(pane - 2000000 * r.i) AS window_start,
+         make_timestamp(pane - 2000000 * r.i + 10000000) AS window_end, tag, count(*) AS n
+  FROM panes CROSS JOIN range(5) AS r(i) GROUP BY ALL),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY window_start ORDER BY n DESC, tag) AS INTEGER) AS rank,
+         count(*) OVER (PARTITION BY window_start) AS total_tags
+  FROM counts)
+SELECT window_start, window_end, rank, tag, n, total_tags FROM ranked WHERE rank <= 10"""
