@@ -181,3 +181,74 @@ def clustering_job(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K,
     """The clustering job's per-point assignments."""
     result = run_clustering(spark, read_table(spark, tables_dir, "point_lines"), k, max_iterations)
     return result.assignments
+
+
+# -- reference SQL (DuckDB, over `point_lines` and `centroids` views) --------------
+
+_POINTS_SQL = r"""
+cleaned AS (
+  SELECT *, string_split(regexp_replace(value, ' *(\r *)?$', ''), ' ') AS toks FROM point_lines),
+parsed AS (
+  SELECT *, len(toks) AS n_tok,
+         list_bool_and(list_transform(toks, lambda x:
+             regexp_full_match(x, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+             AND isfinite(TRY_CAST(x AS DOUBLE)))) AS numeric
+  FROM cleaned),
+widths AS (
+  SELECT point_set, arg_max(n_tok, cnt * 100000 - n_tok) AS width
+  FROM (SELECT point_set, n_tok, count(*) AS cnt FROM parsed WHERE numeric GROUP BY ALL)
+  GROUP BY point_set),
+points AS (
+  SELECT p.line_id, p.point_set, p.path, p.line_no,
+         list_transform(p.toks, lambda x: CAST(x AS DOUBLE)) AS features
+  FROM parsed p JOIN widths w ON p.point_set = w.point_set AND p.numeric AND p.n_tok = w.width),
+distances AS (
+  SELECT p.line_id, p.point_set, c.cluster,
+         list_sum(list_transform(range(1, len(p.features) + 1),
+                  lambda i: (p.features[i] - c.center[i]) * (p.features[i] - c.center[i]))) AS sq_dist
+  FROM points p JOIN centroids c ON p.point_set = c.point_set),
+assigned AS (
+  SELECT line_id, point_set, cluster, sq_dist FROM (
+    SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY sq_dist, cluster) AS k FROM distances)
+  WHERE k = 1)"""
+
+VECTOR_LOAD_SQL = "WITH" + _POINTS_SQL + """
+SELECT line_id, point_set, path, line_no, features FROM points"""
+
+MALFORMED_LINE_IDS_SQL = "WITH" + _POINTS_SQL + """
+SELECT line_id, point_set, path, line_no, value FROM point_lines
+WHERE line_id NOT IN (SELECT line_id FROM points)"""
+
+KMEANS_ASSIGN_SQL = "WITH" + _POINTS_SQL + """
+SELECT line_id, point_set, CAST(cluster AS INTEGER) AS cluster, sq_dist FROM assigned"""
+
+KMEANS_COST_SQL = "WITH" + _POINTS_SQL + """
+SELECT s.point_set, count(a.line_id) AS n_points, coalesce(sum(a.sq_dist), 0.0) AS cost
+FROM (SELECT DISTINCT point_set FROM centroids) s LEFT JOIN assigned a USING (point_set)
+GROUP BY ALL"""
+
+KMEANS_CLUSTER_SIZES_SQL = "WITH" + _POINTS_SQL + """
+SELECT c.point_set, CAST(c.cluster AS INTEGER) AS cluster, count(a.line_id) AS n_points,
+       coalesce(sum(a.sq_dist), 0.0) AS sse
+FROM centroids c LEFT JOIN assigned a ON a.point_set = c.point_set AND a.cluster = c.cluster
+GROUP BY ALL"""
+
+KMEANS_FARTHEST_SQL = "WITH" + _POINTS_SQL + """
+SELECT point_set, rank, line_id, sq_dist FROM (
+  SELECT point_set, CAST(row_number() OVER (PARTITION BY point_set ORDER BY sq_dist DESC, line_id)
+                         AS INTEGER) AS rank, line_id, sq_dist FROM assigned)
+WHERE rank <= 20"""
+
+POINT_SET_SUMMARY_SQL = "WITH" + _POINTS_SQL + """,
+dims AS (
+  SELECT point_set, i, min(features[i]) AS mn, max(features[i]) AS mx, avg(features[i]) AS av
+  FROM points, range(1, 200) AS r(i) WHERE i <= len(features) GROUP BY ALL),
+stats AS (
+  SELECT point_set, list(mn ORDER BY i) AS min_values, list(mx ORDER BY i) AS max_values,
+         list(av ORDER BY i) AS mean_values FROM dims GROUP BY point_set),
+counts AS (
+  SELECT l.point_set, count(*) AS n_lines, count(p.line_id) AS n_valid
+  FROM point_lines l LEFT JOIN points p USING (line_id) GROUP BY l.point_set)
+SELECT c.point_set, c.n_lines, c.n_valid, c.n_lines - c.n_valid AS n_malformed,
+       CAST(w.width AS INTEGER) AS width, s.min_values, s.max_values, s.mean_values
+FROM counts c LEFT JOIN widths w USING (point_set) LEFT JOIN stats s USING (point_set)"""

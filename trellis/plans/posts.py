@@ -50,10 +50,10 @@ _STATUS_COLUMNS = """post_id, user_id, make_timestamp(epoch_us(created_at)) AS c
 _WORDS_SQL = r"""
 phrases AS (
   SELECT phrase_id, phrase,
-         list_distinct(list_transform(regexp_extract_all(phrase, '[\p{L}\p{Nd}_]+'), w -> lower(w))) AS w
+         list_distinct(list_transform(regexp_extract_all(phrase, '[\p{L}\p{Nd}_]+'), lambda w: lower(w))) AS w
   FROM track_phrases),
 worded AS (
-  SELECT *, list_transform(regexp_extract_all(text, '[\p{L}\p{Nd}_]+'), w -> lower(w)) AS tw
+  SELECT *, list_transform(regexp_extract_all(text, '[\p{L}\p{Nd}_]+'), lambda w: lower(w)) AS tw
   FROM statuses),
 matched AS (
   SELECT * FROM worded
