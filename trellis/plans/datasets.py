@@ -204,3 +204,136 @@ def dataset_rmse_report(spark: SparkSession, tables_dir: str,
                     F.when(F.col("header_ok"), F.col("n_train")).otherwise(0).cast("long").alias("n_train"),
                     F.when(F.col("header_ok"), F.col("n_test")).otherwise(0).cast("long").alias("n_test"),
                     "rmse"))
+
+
+# -- reference SQL (DuckDB, over a `dataset_lines` view) --------------------------
+
+_DEC = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+_HEADER_SQL = r"""
+attr_lines AS (
+  SELECT path, line_no, value,
+         CASE WHEN starts_with(value, '@attribute ') THEN substr(value, 12) ELSE substr(value, 11) END AS rest,
+         contains(value, '{') AS is_set,
+         NOT contains(value, '{') AND contains(value, '[') AS is_range
+  FROM dataset_lines WHERE starts_with(value, '@attribute')),
+attr_parsed AS (
+  SELECT *,
+         CASE WHEN is_set THEN 'set' WHEN is_range THEN 'range' ELSE 'none' END AS kind,
+         CASE WHEN is_set THEN split_part(rest, '{', 1)
+              WHEN is_range THEN split_part(rest, '[', 1) ELSE rest END AS raw_name,
+         CASE WHEN is_set AND regexp_matches(value, '\{[^}]*\}') THEN regexp_extract(value, '\{([^}]*)\}', 1)
+              WHEN is_range AND regexp_matches(value, '\[[^\]]*\]') THEN regexp_extract(value, '\[([^\]]*)\]', 1)
+         END AS inner_text
+  FROM attr_lines),
+attr_nums AS (
+  SELECT *, list_transform(string_split(inner_text, ','), lambda s:
+              CASE WHEN regexp_full_match(trim(s, ' '), '@DEC@') AND isfinite(CAST(trim(s, ' ') AS DOUBLE))
+                   THEN CAST(trim(s, ' ') AS DOUBLE) END) AS nums
+  FROM attr_parsed),
+attributes AS (
+  SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY line_no) AS INTEGER) AS position,
+         list_filter(string_split(raw_name, ' '), lambda w: w <> '')[1] AS name, raw_name, kind,
+         CASE WHEN inner_text IS NOT NULL AND list_bool_and(list_transform(nums, lambda x: x IS NOT NULL))
+              THEN nums END AS domain
+  FROM attr_nums),
+bounds AS (SELECT *, list_min(domain) AS lo, list_max(domain) AS hi FROM attributes),
+headers AS (
+  SELECT p.path, count(b.position) AS n_attributes,
+         count(b.position) > 0 AND coalesce(bool_and(b.domain IS NOT NULL), true) AS usable,
+         count(b.position) > 0 AND coalesce(bool_and(b.domain IS NOT NULL AND b.lo < b.hi), true) AS ok,
+         list(b.lo ORDER BY b.position) FILTER (WHERE b.position IS NOT NULL) AS los,
+         list(b.hi ORDER BY b.position) FILTER (WHERE b.position IS NOT NULL) AS his
+  FROM (SELECT DISTINCT path FROM dataset_lines) p LEFT JOIN bounds b USING (path)
+  GROUP BY p.path),
+data AS (
+  SELECT d.path, d.line_no, d.value,
+         list_transform(string_split(regexp_replace(d.value, ',+$', ''), ','), lambda s:
+           CASE WHEN regexp_full_match(trim(s, ' '), '@DEC@') AND isfinite(CAST(trim(s, ' ') AS DOUBLE))
+                THEN CAST(trim(s, ' ') AS DOUBLE) END) AS vals
+  FROM dataset_lines d WHERE NOT starts_with(d.value, '@')),
+checked AS (
+  SELECT d.*, h.usable, h.ok, h.los, h.his, h.n_attributes,
+         list_bool_and(list_transform(d.vals, lambda x: x IS NOT NULL)) AND len(d.vals) = h.n_attributes AS row_ok
+  FROM data d JOIN headers h USING (path)),
+normalized AS (
+  SELECT path, line_no,
+         list_transform(range(1, len(vals) + 1), lambda i: (vals[i] - los[i]) / (his[i] - los[i])) AS nv
+  FROM checked WHERE ok AND row_ok)""".replace("@DEC@", _DEC)
+
+DATASET_SECTIONS_SQL = """
+SELECT line_id, path, line_no,
+       CASE WHEN starts_with(value, '@attribute') THEN 'attribute'
+            WHEN starts_with(value, '@inputs') THEN 'inputs'
+            WHEN starts_with(value, '@outputs') THEN 'outputs' ELSE 'data' END AS section, value
+FROM dataset_lines
+WHERE NOT starts_with(value, '@') OR starts_with(value, '@attribute')
+   OR starts_with(value, '@inputs') OR starts_with(value, '@outputs')"""
+
+DATASET_ATTRIBUTES_SQL = "WITH" + _HEADER_SQL + """
+SELECT path, position, name, raw_name, kind, domain, lo, hi FROM bounds"""
+
+DATASET_ROLES_SQL = """
+WITH roles AS (
+  SELECT path, line_no,
+         CASE WHEN starts_with(value, '@inputs ') THEN 'inputs' ELSE 'outputs' END AS role,
+         string_split(CASE WHEN starts_with(value, '@inputs ') THEN substr(value, 9)
+                           ELSE substr(value, 10) END, ', ') AS names
+  FROM dataset_lines
+  WHERE starts_with(value, '@inputs ') OR starts_with(value, '@outputs ')),
+named AS (
+  SELECT path, role, line_no, unnest(names) AS name, generate_subscripts(names, 1) AS k FROM roles)
+SELECT path, role,
+       CAST(row_number() OVER (PARTITION BY path, role ORDER BY line_no, k) AS INTEGER) AS position, name
+FROM named"""
+
+DATASET_ROWS_SQL = "WITH" + _HEADER_SQL + """
+SELECT path, line_no, vals FROM checked WHERE usable AND row_ok"""
+
+DATASET_HEADER_OK_SQL = "WITH" + _HEADER_SQL + """
+SELECT path, CAST(n_attributes AS INTEGER) AS n_attributes, ok FROM headers"""
+
+DATASET_CATALOG_SQL = "WITH" + _HEADER_SQL + """,
+rel AS (
+  SELECT path, arg_min(substr(value, 11), line_no) AS relation
+  FROM dataset_lines WHERE starts_with(value, '@relation ') GROUP BY path),
+role_counts AS (
+  SELECT path,
+         sum(CASE WHEN starts_with(value, '@inputs ') THEN len(string_split(substr(value, 9), ', ')) ELSE 0 END) AS n_inputs,
+         sum(CASE WHEN starts_with(value, '@outputs ') THEN len(string_split(substr(value, 10), ', ')) ELSE 0 END) AS n_outputs,
+         count(*) FILTER (WHERE NOT starts_with(value, '@')) AS n_data_lines
+  FROM dataset_lines GROUP BY path),
+valid AS (SELECT path, count(*) FILTER (WHERE row_ok) AS n_valid_rows FROM checked GROUP BY path)
+SELECT h.path, rel.relation, h.n_attributes, CAST(rc.n_inputs AS BIGINT) AS n_inputs,
+       CAST(rc.n_outputs AS BIGINT) AS n_outputs, rc.n_data_lines,
+       coalesce(v.n_valid_rows, 0) AS n_valid_rows, rc.n_data_lines - coalesce(v.n_valid_rows, 0) AS n_malformed
+FROM headers h JOIN role_counts rc USING (path) LEFT JOIN rel USING (path) LEFT JOIN valid v USING (path)"""
+
+MINMAX_NORMALIZE_SQL = "WITH" + _HEADER_SQL + """
+SELECT path, line_no, nv AS normalized FROM normalized"""
+
+LABEL_FEATURES_SQL = "WITH" + _HEADER_SQL + """
+SELECT path, line_no, nv[1:len(nv) - 1] AS features, nv[len(nv)] AS label FROM normalized"""
+
+FEATURE_MOMENTS_SQL = "WITH" + _HEADER_SQL + """,
+xy AS (SELECT path, nv[1:len(nv) - 1] AS x, nv[len(nv)] AS y, len(nv) - 1 AS d FROM normalized),
+cells AS (
+  SELECT path, i, j, avg(x[i] * x[j]) AS m
+  FROM xy, range(1, 64) AS a(i), range(1, 64) AS b(j) WHERE i <= d AND j <= d GROUP BY ALL),
+xtx AS (SELECT path, list(m ORDER BY i, j) AS xtx FROM cells GROUP BY path),
+xty AS (
+  SELECT path, list(m ORDER BY i) AS xty FROM (
+    SELECT path, i, avg(x[i] * y) AS m FROM xy, range(1, 64) AS a(i) WHERE i <= d GROUP BY ALL)
+  GROUP BY path),
+n AS (SELECT path, count(*) AS n FROM xy GROUP BY path)
+SELECT h.path, coalesce(n.n, 0) AS n, xtx.xtx, xty.xty
+FROM headers h LEFT JOIN n USING (path) LEFT JOIN xtx USING (path) LEFT JOIN xty USING (path)
+WHERE h.ok"""
+
+SPLIT_COUNTS_SQL = "WITH" + _HEADER_SQL + """,
+drawn AS (
+  SELECT path, ('0x' || substr(md5('42:' || path || ':' || CAST(line_no AS VARCHAR)), 1, 8))::BIGINT
+               / 4294967296e0 < 0.8e0 AS train
+  FROM normalized)
+SELECT h.path, count(*) FILTER (WHERE d.train) AS n_train, count(*) FILTER (WHERE NOT d.train) AS n_test
+FROM headers h LEFT JOIN drawn d USING (path) WHERE h.ok GROUP BY h.path"""
