@@ -47,3 +47,30 @@ def predictions_csv(spark: SparkSession, tables_dir: str, dst: str | None = None
     session's checkpoint root) and read the lines back."""
     dst = dst or fresh_scratch(spark, "predictions-csv")
     return export_predictions(spark, read_table(spark, tables_dir, "score_pairs"), dst)
+
+
+# -- reference SQL (DuckDB, over a `score_pairs` view) ----------------------------
+
+_PAIRS_SQL = """
+pairs AS (SELECT DISTINCT run_id, row_id, prediction, label FROM score_pairs),
+usable AS (
+  SELECT run_id, prediction - label AS err,
+         prediction IS NOT NULL AND label IS NOT NULL AND isfinite(prediction) AND isfinite(label) AS ok
+  FROM pairs)"""
+
+RESIDUALS_SQL = "WITH" + _PAIRS_SQL + """
+SELECT run_id, row_id, prediction, label, label - prediction AS difference FROM pairs"""
+
+SQUARED_ERROR_SQL = "WITH" + _PAIRS_SQL + """
+SELECT run_id, count(*) FILTER (WHERE ok) AS n_pairs, sum(err * err) FILTER (WHERE ok) AS sse
+FROM usable GROUP BY run_id"""
+
+RMSE_SQL = "WITH" + _PAIRS_SQL + """
+SELECT run_id, count(*) FILTER (WHERE ok) AS n_pairs,
+       sqrt(sum(err * err) FILTER (WHERE ok) / count(*) FILTER (WHERE ok)) AS rmse
+FROM usable GROUP BY run_id"""
+
+PREDICTIONS_CSV_SQL = """
+SELECT run_id, prediction, label FROM (
+  SELECT DISTINCT run_id, row_id, prediction, label FROM score_pairs
+  WHERE prediction IS NOT NULL AND label IS NOT NULL)"""

@@ -122,3 +122,42 @@ def loan_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
     result = run_loan_job(spark, _applicants(spark, tables_dir), f"{out_dir}/predictions",
                           f"{out_dir}/merged", iterations)
     return result.predictions
+
+
+# -- reference SQL (DuckDB, over a `loan_applicants` view) ------------------------
+
+_APPLICANTS_SQL = """
+people AS (SELECT DISTINCT person_id, rating, income, age FROM loan_applicants),
+maxima AS (SELECT max(income) AS mi, max(age) AS ma FROM loan_applicants),
+scaled AS (
+  SELECT p.*, CASE WHEN p.rating = 'A' THEN 0.8e0 WHEN p.rating = 'B' THEN 0.6e0 ELSE 0.3e0 END AS f0,
+         CASE WHEN m.mi IS NULL OR m.mi = 0 THEN NULL ELSE p.income / m.mi END AS f1,
+         CASE WHEN m.ma IS NULL OR m.ma = 0 THEN NULL ELSE p.age / m.ma END AS f2
+  FROM people p, maxima m),
+probability AS (
+  SELECT *, (f1 * CAST(CAST(1 AS FLOAT) + CAST(CAST(f2 AS FLOAT) / CAST(100 AS FLOAT) AS FLOAT) AS FLOAT))
+            * f0 AS p
+  FROM scaled),
+labelled AS (SELECT *, CASE WHEN p > 1 THEN 1.0e0 ELSE p END AS label FROM probability)"""
+
+COLUMN_MAXIMA_SQL = """
+SELECT CAST(max(income) AS DOUBLE) AS max_income, CAST(max(age) AS INTEGER) AS max_age
+FROM loan_applicants"""
+
+RATING_ENCODE_SQL = "WITH" + _APPLICANTS_SQL + """
+SELECT person_id, rating, f0 AS score FROM scaled"""
+
+MAX_SCALE_SQL = "WITH" + _APPLICANTS_SQL + """
+SELECT person_id, f1 AS income_scaled, f2 AS age_scaled FROM scaled"""
+
+FEATURE_ASSEMBLE_SQL = "WITH" + _APPLICANTS_SQL + """
+SELECT person_id, [f0, f1, f2] AS features FROM scaled"""
+
+LOAN_PROBABILITY_SQL = "WITH" + _APPLICANTS_SQL + """
+SELECT person_id, [f0, f1, f2] AS features, label FROM labelled"""
+
+TRAIN_TEST_SPLIT_SQL = """
+SELECT DISTINCT person_id,
+       CASE WHEN ('0x' || substr(md5('42:' || CAST(person_id AS VARCHAR)), 1, 8))::BIGINT
+                 / 4294967296e0 < 0.8e0 THEN 'train' ELSE 'test' END AS split
+FROM loan_applicants"""

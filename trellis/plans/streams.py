@@ -54,3 +54,24 @@ def trending_event_time(spark: SparkSession, tables_dir: str,
 def preview_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     phrases = [p for _, p in tracked_phrases(spark, tables_dir)]
     return preview.replay(spark, status_paths(spark, tables_dir, "preview", work_dir), phrases)
+
+
+# -- reference SQL (DuckDB, over a `statuses` view) --------------------------------
+
+TRENDING_SINK_SQL = """
+WITH tags AS (
+  SELECT received_at, tag
+  FROM (SELECT received_at, unnest(string_split(text, ' ')) AS tag FROM statuses WHERE text IS NOT NULL)
+  WHERE starts_with(tag, '#')),
+panes AS (SELECT epoch_us(received_at) - epoch_us(received_at) % 2000000 AS pane, tag FROM tags),
+counts AS (
+  SELECT make_timestamp(pane - 2000000 * r.i) AS window_start,
+         make_timestamp(pane - 2000000 * r.i + 10000000) AS window_end, tag, count(*) AS n
+  FROM panes CROSS JOIN range(5) AS r(i) GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY n DESC, tag) AS rank,
+         count(*) OVER (PARTITION BY window_start) AS total_tags
+  FROM counts)
+SELECT window_start, window_end, any_value(total_tags) AS total_tags,
+       list({'tag': tag, 'n': n} ORDER BY rank) AS top_tags
+FROM ranked WHERE rank <= 10 GROUP BY window_start, window_end"""
