@@ -24,7 +24,7 @@ from trellis.summaries import attach_summary, collect_summary
 
 MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
-INIT_STEPS = 5
+INIT_STEPS = 2
 DEFAULT_SEED = 42
 
 _CENTERS_TYPE = T.ArrayType(T.StructType([
@@ -57,23 +57,20 @@ def assign(points: DataFrame, centers: DataFrame, by: str = "point_set") -> Data
     ``centers`` is one row per group (<by>, centers); it is broadcast when
     small. Points of groups without centres are dropped."""
     joined = attach_summary(points, centers, by)
-    near = nearest_center(F.col("features"), F.col("centers"))
-    return (joined.withColumn("_near", near)
-            .withColumn("cluster", F.col("_near.cluster"))
-            .withColumn("sq_dist", F.col("_near.sq_dist"))
-            .drop("_near", "centers"))
+    cols = [c for c in points.columns]
+    return (joined.select(*cols, nearest_center("features", "centers").alias("_near"))
+            .select(*cols, F.col("_near.cluster").alias("cluster"),
+                    F.col("_near.sq_dist").alias("sq_dist")))
 
 
 def assign_with_centers(points: DataFrame, centers: DataFrame, by: str = "point_set") -> DataFrame:
     """Like :func:`assign`, also returning the chosen ``center``."""
     joined = attach_summary(points, centers, by)
-    near = nearest_center(F.col("features"), F.col("centers"))
-    return (joined.withColumn("_near", near)
-            .withColumn("cluster", F.col("_near.cluster"))
-            .withColumn("sq_dist", F.col("_near.sq_dist"))
-            .withColumn("center", F.filter("centers", lambda c: c["cluster"] == F.col("cluster"))
-                        .getItem(0)["center"])
-            .drop("_near", "centers"))
+    cols = [c for c in points.columns]
+    near = joined.select(*cols, "centers", nearest_center("features", "centers").alias("_near"))
+    return near.select(*cols, F.col("_near.cluster").alias("cluster"),
+                       F.col("_near.sq_dist").alias("sq_dist"),
+                       F.expr("filter(centers, c -> c.cluster = _near.cluster)[0].center").alias("center"))
 
 
 def cluster_stats(assigned: DataFrame, width: int, by: str = "point_set") -> DataFrame:
@@ -236,7 +233,16 @@ def fit(points: DataFrame, k: int, max_iterations: int = MAX_ITERATIONS,
     if k < 1:
         raise ValueError("k must be at least 1")
     groups = [r[by] for r in points.select(by).distinct().collect()]
-    k_of = {g: k for g in groups}
+    return fit_many(points, {g: k for g in groups}, max_iterations, seed, tolerance, init_steps, by)
+
+
+def fit_many(points: DataFrame, k_of: dict, max_iterations: int = MAX_ITERATIONS,
+             seed: int = DEFAULT_SEED, tolerance: float = TOLERANCE,
+             init_steps: int = INIT_STEPS, by: str = "point_set") -> dict:
+    """Fit one k-means model per group with its own k (``k_of``), all groups
+    sharing every pass over the data."""
+    if any(k < 1 for k in k_of.values()):
+        raise ValueError("k must be at least 1")
     start = init_parallel(points, k_of, seed, init_steps, by)
     centers, _ = lloyd(points, start, max_iterations, by, tolerance)
     return centers

@@ -68,3 +68,21 @@ def features_and_label(applicants: DataFrame, max_income, max_age) -> DataFrame:
     f0, f1, f2 = rating_score(F.col("rating")), F.col("income_scaled"), F.col("age_scaled")
     return scaled.select("*", F.array(f0, f1, f2).alias("features"),
                          loan_probability(f0, f1, f2).alias("label"))
+
+
+def generate_applicants(spark, n: int, seed: int = 42):
+    """A synthetic applicant table of ``n`` rows, generated on the executors.
+
+    rating is uniform over 'A', 'B', 'C'; income uniform over 0..99,000 in
+    steps of 1,000; age uniform over 18..107. Each column takes its own
+    salted draw from the row id, so the table is reproducible from the seed
+    and independent of partitioning: person_id, rating, income, age."""
+    from trellis.functions.draws import uniform_draw
+    ids = spark.range(n).withColumnRenamed("id", "person_id")
+    key = F.col("person_id")
+    pick = lambda salt, k: F.floor(uniform_draw(key, seed * 1000 + salt) * F.lit(k)).cast("int")
+    return ids.select(
+        "person_id",
+        F.element_at(F.array(F.lit("A"), F.lit("B"), F.lit("C")), pick(1, 3) + 1).alias("rating"),
+        (pick(2, 100) * F.lit(1000.0)).alias("income"),
+        (pick(3, 90) + F.lit(18)).alias("age"))

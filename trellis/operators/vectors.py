@@ -22,10 +22,10 @@ def grouped_vector_sums(df: DataFrame, by: list[str], vec: str, width: int,
     plus the ``extra`` aggregate columns."""
     extra = extra or []
     if width <= UNROLL_LIMIT:
-        aggs = [F.sum(element(F.col(vec), i)).alias(f"_s{i}") for i in range(width)]
-        out = df.groupBy(*by).agg(*extra, *aggs)
-        return (out.withColumn("sums", F.array(*[F.col(f"_s{i}") for i in range(width)]))
-                .drop(*[f"_s{i}" for i in range(width)]))
+        sums = F.expr("array(" + ", ".join(
+            f"sum(try_element_at({vec}, {i + 1}))" for i in range(width)) + ")") if width else \
+            F.array().cast("array<double>")
+        return df.groupBy(*by).agg(*extra, sums.alias("sums"))
     base = df.groupBy(*by).agg(*extra) if extra else df.select(*by).distinct()
     parts = (df.select(*by, F.posexplode(vec).alias("_i", "_v"))
              .groupBy(*by, "_i").agg(F.sum("_v").alias("_s"))

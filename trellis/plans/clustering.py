@@ -123,19 +123,30 @@ def kmeans_cost_by_k(spark: SparkSession, tables_dir: str, k_max: int = 10,
                      max_iterations: int = kmeans.MAX_ITERATIONS,
                      seed: int = kmeans.DEFAULT_SEED) -> DataFrame:
     """Per point set and k in 1..k_max: centres found and the clustering
-    cost, to help choose k (look for the elbow)."""
-    points = _points(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = []
+    cost, to help choose k (look for the elbow).
+
+    Every (point set, k) pair is its own model and all models advance in
+    the same passes: each point is repeated once per k, so one Lloyd round
+    costs one scan for all k values instead of one per k."""
+    points = _points(spark, tables_dir)
+    sets = [r["point_set"] for r in points.select("point_set").distinct().collect()]
+    model = F.concat(F.col("k").cast("string"), F.lit("|"), F.col("point_set"))
+    per_k = (points.select("line_id", "point_set", "features",
+                           F.explode(F.sequence(F.lit(1), F.lit(k_max))).alias("k"))
+             .select(F.concat(F.col("line_id").cast("string"), F.lit("|"), F.col("k").cast("string"))
+                     .alias("line_key"), model.alias("model"), "features")
+             .withColumn("line_id", F.xxhash64("line_key"))
+             .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        for k in range(1, k_max + 1):
-            centers = kmeans.fit(points, k, max_iterations, seed)
-            report = kmeans.fit_report(points, centers).collect()
-            per: dict = {}
-            for r in report:
-                per.setdefault(r["point_set"], [0, r["cost"]])[0] += 1
-            rows += [(s, k, m, cost) for s, (m, cost) in per.items()]
+        k_of = {f"{k}|{s}": k for s in sets for k in range(1, k_max + 1)}
+        centers = kmeans.fit_many(per_k, k_of, max_iterations, seed, by="model")
+        report = kmeans.fit_report(per_k, centers, by="model").collect()
     finally:
-        points.unpersist()
+        per_k.unpersist()
+    per: dict = {}
+    for r in report:
+        per.setdefault(r["model"], [0, r["cost"]])[0] += 1
+    rows = [(m.split("|", 1)[1], int(m.split("|", 1)[0]), n, cost) for m, (n, cost) in per.items()]
     schema = T.StructType([T.StructField("point_set", T.StringType()),
                            T.StructField("k", T.IntegerType()),
                            T.StructField("n_centers", T.IntegerType()),

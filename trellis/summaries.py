@@ -23,8 +23,14 @@ class SummaryTooLarge(RuntimeError):
 
 def collect_summary(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS,
                     what: str = "summary") -> list[Row]:
-    """Collect a small DataFrame, refusing to pull more than ``max_rows``."""
-    rows = df.limit(max_rows + 1).collect()
+    """Collect a small DataFrame, refusing more than ``max_rows`` rows.
+
+    Summaries are one row per group of a grouping whose groups are bounded
+    by design (files, point sets, clusters). They are collected in one job;
+    ``spark.driver.maxResultSize`` aborts the job before an unexpectedly
+    large result can reach the driver, and the row count is checked after.
+    """
+    rows = df.collect()
     if len(rows) > max_rows:
         raise SummaryTooLarge(f"{what} has more than {max_rows} rows")
     return rows
@@ -33,7 +39,9 @@ def collect_summary(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS,
 def materialize_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame | None:
     """Evaluate ``df`` once and return it as a local relation, or None when it
     exceeds ``max_rows`` rows."""
-    rows = df.limit(max_rows + 1).collect()
+    if df.isLocal():
+        return df
+    rows = df.collect()
     if len(rows) > max_rows:
         return None
     return df.sparkSession.createDataFrame(rows, df.schema)
