@@ -20,6 +20,7 @@ CASES = [
     ("hashtag_top_k", hashtags.HASHTAG_TOP_K_SQL),
     ("hashtag_cooccurrence", hashtags.HASHTAG_PAIRS_SQL),
     ("trending_backfill", hashtags.TRENDING_BACKFILL_SQL),
+    ("trending_windows", hashtags.TRENDING_WINDOWS_SQL),
 ]
 
 

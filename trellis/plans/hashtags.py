@@ -152,3 +152,10 @@ ranked AS (
          count(*) OVER (PARTITION BY window_start) AS total_tags
   FROM counts)
 SELECT window_start, window_end, rank, tag, n, total_tags FROM ranked WHERE rank <= 10"""
+
+TRENDING_WINDOWS_SQL = "WITH" + _WINDOW_COUNTS_SQL + """,
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY window_start ORDER BY n DESC, tag) AS INTEGER) AS rank,
+         count(*) OVER (PARTITION BY window_start) AS total_tags
+  FROM counts)
+SELECT window_start, window_end, rank, tag, n, total_tags FROM ranked WHERE rank <= 10"""
