@@ -13,6 +13,8 @@ import time
 import pytest
 from pyspark.sql import SparkSession
 
+from trellis.session import ship_package
+
 os.environ["TZ"] = "UTC"
 time.tzset()
 
@@ -38,6 +40,7 @@ def spark():
                .config("spark.driver.memory", "8g")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
+    ship_package(session)
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session

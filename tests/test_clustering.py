@@ -52,19 +52,20 @@ def test_line_rules(spark):
 def test_fit_on_two_squares(spark):
     values = ["0 0", "0 2", "2 0", "2 2", "10 10", "10 12", "12 10", "12 12"]
     points = load_vectors(_lines(spark, values))
-    centers = kmeans.fit(points, 2, 20, seed=1)["s"]
-    assert sorted(tuple(np.round(c, 9)) for c in centers) == [(1.0, 1.0), (11.0, 11.0)]
-    report = kmeans.fit_report(points, {"s": centers}).collect()
+    models = kmeans.fit(points, 2, 20, seed=1)
+    assert sorted(tuple(np.round(c, 9)) for c in models["s"][2]) == [(1.0, 1.0), (11.0, 11.0)]
+    report = kmeans.report_frame(spark, points, models).collect()
     assert all(r["cost"] == pytest.approx(16.0) for r in report)
-    one = kmeans.fit(points, 1, 20)["s"]
-    assert np.allclose(one[0], [6.0, 6.0])
-    assert kmeans.fit_report(points, {"s": one}).first()["cost"] == pytest.approx(416.0)
+    assert sorted(r["n_points"] for r in report) == [4, 4]
+    one = kmeans.fit(points, 1, 20)
+    assert np.allclose(one["s"][2][0], [6.0, 6.0])
+    assert kmeans.report_frame(spark, points, one).first()["cost"] == pytest.approx(416.0)
 
 
 def test_fewer_distinct_points_than_k(spark):
     points = load_vectors(_lines(spark, ["0", "0", "1"]))
-    centers = kmeans.fit(points, 4, 10)["s"]
-    assert len(centers) == 2
+    models = kmeans.fit(points, 4, 10)
+    assert len(models["s"][2]) == 2
 
 
 def test_lloyd_steps_match_numpy(spark, mid_dir):
@@ -93,6 +94,23 @@ def test_lloyd_steps_match_numpy(spark, mid_dir):
             assert r["sse"] == pytest.approx(float(d[lab == j, j].sum()), rel=1e-9, abs=1e-9)
 
 
+def test_equidistant_point_takes_lower_cluster(spark):
+    points = load_vectors(_lines(spark, ["6 6", "0 0"]))
+    models = {"s": ("s", np.array([0, 1]), np.array([[1.0, 1.0], [11.0, 11.0]]))}
+    got = {r["line_id"]: r["cluster"] for r in kmeans.assign_models(points, models).collect()}
+    assert got == {0: 0, 1: 0}
+
+
+def test_cost_by_k_decreases(spark, small_dir):
+    rows = clustering.kmeans_cost_by_k(spark, small_dir, k_max=4, max_iterations=10).collect()
+    per = {}
+    for r in rows:
+        per.setdefault(r["point_set"], {})[r["k"]] = r["cost"]
+    for costs in per.values():
+        assert set(costs) == {1, 2, 3, 4}
+        assert costs[4] <= costs[1]
+
+
 def test_fit_laws(spark, small_dir):
     rows = clustering.kmeans_fit(spark, small_dir, k=3, max_iterations=10).collect()
     valid = clustering.vector_load(spark, small_dir).groupBy("point_set").count().collect()

@@ -16,17 +16,3 @@ def dot(a: Column, b: Column) -> Column:
     """Dot product of two equal-width arrays."""
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y),
                        F.lit(0.0), lambda acc, v: acc + v)
-
-
-def nearest_center(features: str = "features", centers: str = "centers") -> Column:
-    """STRUCT<sq_dist DOUBLE, cluster INT> of the nearest centre.
-
-    ``centers`` names an ARRAY<STRUCT<cluster INT, center ARRAY<DOUBLE>>>
-    column. Structs compare field by field, so the minimum is the smallest
-    squared distance and, among equal distances, the lowest cluster index.
-    Written as one SQL expression so that building it costs a single parse.
-    """
-    return F.expr(
-        f"array_min(transform({centers}, c -> struct("
-        f"aggregate(zip_with({features}, c.center, (a, b) -> (a - b) * (a - b)), 0D, "
-        f"(acc, v) -> acc + v) AS sq_dist, c.cluster AS cluster)))")

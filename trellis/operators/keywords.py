@@ -32,29 +32,55 @@ def phrase_word_lists(spark: SparkSession, phrases: list[str | None]) -> list[li
     return [list(r["w"] or []) for r in rows]
 
 
-def matched_phrases(text: Column, word_lists: list[list[str]]) -> Column:
-    """ARRAY<INT> of the indices of the phrases that ``text`` matches."""
-    live = [(i, ws) for i, ws in enumerate(word_lists) if ws]
-    if not live:
+PRESENT = "_tracked_words"
+
+
+def with_tracked_words(posts: DataFrame, word_lists: list[list[str]],
+                       text: str = "text") -> DataFrame:
+    """Adds the text's words that occur in some phrase, as a column.
+
+    Computing the word set once per row (a column, not an expression
+    repeated inside each phrase test) keeps the regex pass to one per text;
+    intersecting with the phrases' vocabulary keeps the array tiny."""
+    vocabulary = sorted({w for ws in word_lists for w in ws})
+    if not vocabulary:
+        return posts.withColumn(PRESENT, F.array().cast("array<string>"))
+    return posts.withColumn(PRESENT, F.array_intersect(word_set(F.col(text)), F.lit(vocabulary)))
+
+
+def _phrase_test(ws: list[str]) -> Column:
+    test = F.array_contains(F.col(PRESENT), ws[0])
+    for w in ws[1:]:
+        test = test & F.array_contains(F.col(PRESENT), w)
+    return test
+
+
+def matched_phrases(word_lists: list[list[str]]) -> Column:
+    """ARRAY<INT> of the indices of the phrases matched by a row that
+    carries :func:`with_tracked_words`."""
+    tests = [F.when(_phrase_test(ws), F.lit(i)) for i, ws in enumerate(word_lists) if ws]
+    if not tests:
         return F.array().cast("array<int>")
-    vocabulary = sorted({w for _, ws in live for w in ws})
-    # Only the text's words that occur in some phrase matter; intersecting
-    # first keeps the per-phrase checks on a tiny array even for long texts.
-    present = F.array_intersect(word_set(text), F.lit(vocabulary))
-    phrases = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(ws).alias("w")) for i, ws in live])
-    hits = F.filter(phrases, lambda p: F.forall(p["w"], lambda w: F.array_contains(present, w)))
-    return F.transform(hits, lambda p: p["i"])
+    return F.array_compact(F.array(*tests))
 
 
-def matches_any(text: Column, word_lists: list[list[str]]) -> Column:
-    """True when ``text`` matches at least one phrase (false for null text)."""
-    return F.coalesce(F.size(matched_phrases(text, word_lists)) > 0, F.lit(False))
+def matches_any(word_lists: list[list[str]]) -> Column:
+    """True when a row carrying :func:`with_tracked_words` matches at least
+    one phrase; false for null text."""
+    tests = [_phrase_test(ws) for ws in word_lists if ws]
+    if not tests:
+        return F.lit(False)
+    out = tests[0]
+    for t in tests[1:]:
+        out = out | t
+    return F.coalesce(out, F.lit(False))
 
 
 def keyword_filter(posts: DataFrame, phrases: list[str | None]) -> DataFrame:
     """Rows of ``posts`` whose text matches a tracked phrase, unchanged."""
     lists = phrase_word_lists(posts.sparkSession, phrases)
-    return posts.where(matches_any(F.col("text"), lists))
+    return (with_tracked_words(posts, lists).where(matches_any(lists))
+            .select(*posts.columns))
 
 
 def phrases_from_table(phrases: DataFrame) -> list[tuple[int, str | None]]:
@@ -74,7 +100,8 @@ def match_counts(posts: DataFrame, phrases: list[tuple[int, str | None]]) -> Dat
     """
     spark = posts.sparkSession
     lists = phrase_word_lists(spark, [p for _, p in phrases])
-    hits = posts.select("post_id", F.explode(matched_phrases(F.col("text"), lists)).alias("i"))
+    hits = (with_tracked_words(posts.select("post_id", "text"), lists)
+            .select("post_id", F.explode(matched_phrases(lists)).alias("i")))
     counts = hits.groupBy("i").agg(F.count(F.lit(1)).alias("n_rows"),
                                    F.countDistinct("post_id").alias("n_posts"))
     schema = T.StructType([T.StructField("i", T.IntegerType()),

@@ -1,84 +1,126 @@
 """Euclidean k-means per point set.
 
-Points are ``(line_id, <group>, features)`` rows; every group (a point set)
-is clustered on its own but all groups advance together, so each Lloyd round
-is one pass over the data whatever the number of sets. Centres are a small
-per-group summary: they are broadcast to the points, each point picks its
-nearest centre in place (ties to the lowest cluster index), and the new
-centres come back as per-cluster sums combined map-side. A set holding a
-third of the points therefore never funnels into one task.
+Points are ``(line_id, <group>, features)`` rows. A *model* is one set of
+centres for one group (a point set); several models may share a group (for
+example one per k). All models advance together, so each Lloyd round is a
+single pass over the points whatever the number of sets or k values.
+
+Each task assigns its points to the nearest centre of every model of their
+group with numpy (distances summed dimension by dimension, ties to the
+lowest cluster index) and emits only per-cluster partial statistics: count,
+squared error and coordinate sums. Spark shuffles and merges those partials
+(a few rows per task), so a set holding a third of the points never lands
+in one task, and only centres and their statistics reach the driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trellis.functions.draws import uniform_draw
-from trellis.functions.vectors import nearest_center
 from trellis.operators.vectors import grouped_vector_sums
-from trellis.summaries import attach_summary, collect_summary
+from trellis.summaries import collect_summary
 
 MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
 INIT_STEPS = 2
 DEFAULT_SEED = 42
 
-_CENTERS_TYPE = T.ArrayType(T.StructType([
-    T.StructField("cluster", T.IntegerType()),
-    T.StructField("center", T.ArrayType(T.DoubleType())),
-]))
+# model key -> (group, cluster ids sorted ascending, centres as an m x w array)
+Models = dict
 
 
-# -- centres as a broadcast summary ------------------------------------------------
+def make_models(centers: dict) -> Models:
+    """{group: [center, ...]} as one model per group, clusters 0..m-1."""
+    return {g: (g, np.arange(len(cs)), np.asarray(cs, dtype=float)) for g, cs in centers.items()}
 
-def centers_frame(spark: SparkSession, centers: dict, by: str = "point_set") -> DataFrame:
-    """{group: [center, ...]} as one row per group: <by>, centers."""
-    schema = T.StructType([T.StructField(by, T.StringType()),
-                           T.StructField("centers", _CENTERS_TYPE)])
-    rows = [(g, [(i, [float(v) for v in c]) for i, c in enumerate(cs)])
-            for g, cs in centers.items()]
-    return spark.createDataFrame(rows, schema)
 
+def _by_group(models: Models) -> dict:
+    out: dict = {}
+    for key, (group, ids, cents) in models.items():
+        out.setdefault(group, []).append((key, ids, cents))
+    return out
 
-def centers_from_table(centroids: DataFrame, by: str = "point_set") -> DataFrame:
-    """A centroid table (<by>, cluster, center) as one row per group with its
-    centres sorted by cluster."""
-    return (centroids.groupBy(by)
-            .agg(F.sort_array(F.collect_list(F.struct("cluster", "center"))).alias("centers")))
 
+def squared_distances(x: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """n x m squared distances, summed over dimensions in order so that the
+    rounding equals a left-to-right sum of squared differences."""
+    d = np.zeros((x.shape[0], c.shape[0]))
+    for j in range(x.shape[1]):
+        diff = x[:, j:j + 1] - c[None, :, j]
+        d += diff * diff
+    return d
 
-def assign(points: DataFrame, centers: DataFrame, by: str = "point_set") -> DataFrame:
-    """Adds cluster and sq_dist (to the nearest centre of the row's group).
 
-    ``centers`` is one row per group (<by>, centers); it is broadcast when
-    small. Points of groups without centres are dropped."""
-    joined = attach_summary(points, centers, by)
-    cols = [c for c in points.columns]
-    return (joined.select(*cols, nearest_center("features", "centers").alias("_near"))
-            .select(*cols, F.col("_near.cluster").alias("cluster"),
-                    F.col("_near.sq_dist").alias("sq_dist")))
+def nearest(x: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(index of the nearest centre, its squared distance); ties go to the
+    lowest index."""
+    d = squared_distances(x, c)
+    a = d.argmin(axis=1)
+    return a, d[np.arange(len(a)), a]
 
 
-def assign_with_centers(points: DataFrame, centers: DataFrame, by: str = "point_set") -> DataFrame:
-    """Like :func:`assign`, also returning the chosen ``center``."""
-    joined = attach_summary(points, centers, by)
-    cols = [c for c in points.columns]
-    near = joined.select(*cols, "centers", nearest_center("features", "centers").alias("_near"))
-    return near.select(*cols, F.col("_near.cluster").alias("cluster"),
-                       F.col("_near.sq_dist").alias("sq_dist"),
-                       F.expr("filter(centers, c -> c.cluster = _near.cluster)[0].center").alias("center"))
+def _group_batches(batches: Iterator[pd.DataFrame], by: str):
+    for pdf in batches:
+        if len(pdf) == 0:
+            continue
+        for group, sub in pdf.groupby(by, sort=False):
+            yield group, sub
 
 
-def cluster_stats(assigned: DataFrame, width: int, by: str = "point_set") -> DataFrame:
-    """Per (group, cluster): n_points, sse and sums (element-wise sum of the
-    features), combined map-side before the shuffle."""
-    return grouped_vector_sums(assigned, [by, "cluster"], "features", width,
-                               [F.count(F.lit(1)).alias("n_points"),
-                                F.sum("sq_dist").alias("sse")])
+_STATS_SCHEMA = T.StructType([
+    T.StructField("model", T.StringType()),
+    T.StructField("cluster", T.IntegerType()),
+    T.StructField("n_points", T.LongType()),
+    T.StructField("sse", T.DoubleType()),
+    T.StructField("sums", T.ArrayType(T.DoubleType())),
+])
+
+
+def _partial_stats(models: Models, by: str):
+    grouped = _by_group(models)
+
+    def run(batches):
+        acc: dict = {}
+        for group, sub in _group_batches(batches, by):
+            specs = grouped.get(group)
+            if not specs:
+                continue
+            x = np.vstack(sub["features"].to_numpy())
+            for key, ids, cents in specs:
+                a, sq = nearest(x, cents)
+                m = len(ids)
+                n = np.bincount(a, minlength=m)
+                sse = np.bincount(a, weights=sq, minlength=m)
+                sums = np.stack([np.bincount(a, weights=x[:, j], minlength=m)
+                                 for j in range(x.shape[1])], axis=1)
+                prev = acc.get(key)
+                acc[key] = (n, sse, sums) if prev is None else \
+                    (prev[0] + n, prev[1] + sse, prev[2] + sums)
+        rows = []
+        for key, (n, sse, sums) in acc.items():
+            ids = models[key][1]
+            for i in np.nonzero(n)[0]:
+                rows.append((key, int(ids[i]), int(n[i]), float(sse[i]), sums[i].tolist()))
+        if rows:
+            yield pd.DataFrame(rows, columns=_STATS_SCHEMA.names)
+    return run
+
+
+def model_stats(points: DataFrame, models: Models, width: int, by: str = "point_set") -> dict:
+    """{(model, cluster): (n_points, sse, sums)} for clusters with points."""
+    partial = points.select(by, "features").mapInPandas(_partial_stats(models, by), _STATS_SCHEMA)
+    merged = grouped_vector_sums(partial, ["model", "cluster"], "sums", width,
+                                 [F.sum("n_points").alias("n_points"), F.sum("sse").alias("sse")])
+    rows = collect_summary(merged, what="cluster statistics")
+    return {(r["model"], r["cluster"]): (r["n_points"], r["sse"], r["sums"]) for r in rows}
 
 
 def max_width(points: DataFrame) -> int:
@@ -87,185 +129,248 @@ def max_width(points: DataFrame) -> int:
     return int(w or 0)
 
 
-# -- Lloyd rounds ------------------------------------------------------------------
+# -- per-row assignment ----------------------------------------------------------------
+
+_NEAREST_TYPE = "struct<cluster:int,sq_dist:double>"
+
+
+def _nearest_udf(models: Models):
+    grouped = {g: specs[0] for g, specs in _by_group(models).items()}
 
-def lloyd(points: DataFrame, centers: dict, rounds: int, by: str = "point_set",
-          tolerance: float | None = None, width: int | None = None) -> tuple[dict, int]:
-    """Refine {group: [center, ...]} by up to ``rounds`` Lloyd rounds.
+    def nearest_centre(groups: pd.Series, feats: pd.Series) -> pd.DataFrame:
+        cluster = pd.array([None] * len(groups), dtype="Int32")
+        dist = np.full(len(groups), np.nan)
+        widths = feats.map(len)
+        for (group, w), idx in groups.groupby([groups, widths], sort=False).groups.items():
+            spec = grouped.get(group)
+            if spec is None or w != spec[2].shape[1]:
+                continue
+            pos = groups.index.get_indexer(idx)
+            a, sq = nearest(np.vstack(feats.iloc[pos].to_numpy()), spec[2])
+            cluster[pos] = spec[1][a]
+            dist[pos] = sq
+        return pd.DataFrame({"cluster": cluster, "sq_dist": dist})
+
+    # Marked non-deterministic so the optimizer neither duplicates the call
+    # into inferred filters nor moves it below the filters that select
+    # valid points.
+    return F.pandas_udf(nearest_centre, _NEAREST_TYPE).asNondeterministic()
+
+
+def assign_models(points: DataFrame, models: Models, by: str = "point_set") -> DataFrame:
+    """Adds cluster and sq_dist to the nearest centre of the row's group
+    (one model per group). Points of groups without centres are dropped."""
+    groups = sorted({g for g, _, _ in models.values()})
+    near = _nearest_udf(models)(F.col(by), F.col("features"))
+    cols = points.columns
+    return (points.where(F.col(by).isin(groups))
+            .select(*cols, near.alias("_near"))
+            .select(*cols, F.col("_near.cluster").alias("cluster"),
+                    F.col("_near.sq_dist").alias("sq_dist")))
+
+
+def models_from_table(centroids: DataFrame, by: str = "point_set") -> Models:
+    """Given centres (<by>, cluster, center) as one model per group, clusters
+    sorted so that ties go to the lowest cluster."""
+    rows = collect_summary(centroids.select(by, "cluster", "center"), what="centroids")
+    per: dict = {}
+    for r in rows:
+        per.setdefault(r[by], []).append((r["cluster"], r["center"]))
+    out = {}
+    for g, cs in per.items():
+        cs.sort(key=lambda t: t[0])
+        out[g] = (g, np.array([c for c, _ in cs]), np.asarray([v for _, v in cs], dtype=float))
+    return out
+
+
+def assign(points: DataFrame, centroids: DataFrame, by: str = "point_set") -> DataFrame:
+    """Nearest given centre per point: adds cluster and sq_dist."""
+    return assign_models(points, models_from_table(centroids, by), by)
+
+
+# -- Lloyd rounds ----------------------------------------------------------------------
+
+def lloyd(points: DataFrame, models: Models, rounds: int, by: str = "point_set",
+          tolerance: float | None = None, width: int | None = None) -> tuple[Models, int]:
+    """Refine every model by up to ``rounds`` Lloyd rounds.
 
     A round assigns every point to its nearest centre and moves each centre
     to its points' mean; a centre without points stays. With a tolerance,
     rounds stop once no centre moves farther than it. ``points`` should be
-    persisted by the caller. Returns (centres, rounds run)."""
-    spark = points.sparkSession
+    persisted by the caller. Returns (models, rounds run)."""
     width = max_width(points) if width is None else width
-    centers = {g: [np.asarray(c, dtype=float) for c in cs] for g, cs in centers.items()}
+    models = dict(models)
     done = 0
     for _ in range(rounds):
-        stats = cluster_stats(assign(points, centers_frame(spark, centers, by), by), width, by)
-        rows = collect_summary(stats.select(by, "cluster", "n_points", "sums"),
-                               what="cluster statistics")
+        stats = model_stats(points, models, width, by)
         moved = 0.0
-        new = {g: list(cs) for g, cs in centers.items()}
-        for r in rows:
-            old = centers[r[by]][r["cluster"]]
-            mean = np.asarray(r["sums"][:len(old)], dtype=float) / r["n_points"]
-            moved = max(moved, float(np.sqrt(np.sum((mean - old) ** 2))))
-            new[r[by]][r["cluster"]] = mean
-        centers = new
+        new = {}
+        for key, (group, ids, cents) in models.items():
+            cents = cents.copy()
+            for i, cid in enumerate(ids):
+                s = stats.get((key, int(cid)))
+                if s is None:
+                    continue
+                mean = np.asarray(s[2][:cents.shape[1]], dtype=float) / s[0]
+                moved = max(moved, float(np.sqrt(np.sum((mean - cents[i]) ** 2))))
+                cents[i] = mean
+            new[key] = (group, ids, cents)
+        models = new
         done += 1
         if tolerance is not None and moved <= tolerance:
             break
-    return centers, done
+    return models, done
 
 
-def lloyd_from_table(points: DataFrame, centroids: DataFrame, rounds: int,
-                     by: str = "point_set") -> DataFrame:
-    """Exactly ``rounds`` Lloyd rounds from a centroid table, then the final
-    assignment statistics. One row per centroid row: <by>, cluster, center,
-    n_points, sse."""
-    spark = points.sparkSession
-    start = collect_summary(centroids.select(by, "cluster", "center"), what="centroids")
-    by_group: dict = {}
-    for r in start:
-        by_group.setdefault(r[by], {})[r["cluster"]] = r["center"]
-    # Clusters are indexed 0..m-1 within a group.
-    centers = {g: [cs[i] for i in sorted(cs)] for g, cs in by_group.items()}
-    points = points.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        width = max_width(points)
-        final, _ = lloyd(points, centers, rounds, by, None, width)
-        frame = centers_frame(spark, final, by)
-        stats = (cluster_stats(assign(points, frame, by), width, by)
-                 .select(by, "cluster", "n_points", "sse"))
-        listed = frame.select(by, F.explode("centers").alias("c")).select(
-            by, F.col("c.cluster").alias("cluster"), F.col("c.center").alias("center"))
-        result = (listed.join(stats, [by, "cluster"], "left")
-                  .select(by, "cluster", "center",
-                          F.coalesce("n_points", F.lit(0)).cast("long").alias("n_points"),
-                          F.coalesce("sse", F.lit(0.0)).alias("sse")))
-        return spark.createDataFrame(result.collect(), result.schema)
-    finally:
-        points.unpersist()
+def report_frame(spark: SparkSession, points: DataFrame, models: Models, by: str = "point_set",
+                 width: int | None = None) -> DataFrame:
+    """Per centre of every model: model, <by>, cluster, center, n_points, sse
+    and cost (the model's total squared error)."""
+    width = max_width(points) if width is None else width
+    stats = model_stats(points, models, width, by)
+    rows = []
+    for key, (group, ids, cents) in models.items():
+        cost = float(sum(stats.get((key, int(c)), (0, 0.0))[1] for c in ids))
+        for i, cid in enumerate(ids):
+            n, sse, _ = stats.get((key, int(cid)), (0, 0.0, None))
+            rows.append((key, group, int(cid), [float(v) for v in cents[i]], int(n), float(sse), cost))
+    schema = T.StructType([
+        T.StructField("model", T.StringType()), T.StructField(by, T.StringType()),
+        T.StructField("cluster", T.IntegerType()),
+        T.StructField("center", T.ArrayType(T.DoubleType())),
+        T.StructField("n_points", T.LongType()), T.StructField("sse", T.DoubleType()),
+        T.StructField("cost", T.DoubleType())])
+    return spark.createDataFrame(rows, schema)
 
 
 # -- k-means|| seeding -----------------------------------------------------------------
 
 def _weighted_kmeans_pp(cands: np.ndarray, weights: np.ndarray, k: int,
-                        rng: np.random.Generator, iterations: int = 30) -> list[np.ndarray]:
+                        rng: np.random.Generator, iterations: int = 30) -> np.ndarray:
     """k-means++ on a small weighted candidate set, then weighted Lloyd."""
     if len(cands) <= k:
-        return [c for c in cands]
+        return cands.copy()
     first = rng.choice(len(cands), p=weights / weights.sum())
     chosen = [cands[first]]
-    d2 = np.sum((cands - chosen[0]) ** 2, axis=1)
+    d2 = squared_distances(cands, cands[first:first + 1])[:, 0]
     while len(chosen) < k:
         p = weights * d2
         if p.sum() <= 0:
             break
         idx = rng.choice(len(cands), p=p / p.sum())
         chosen.append(cands[idx])
-        d2 = np.minimum(d2, np.sum((cands - cands[idx]) ** 2, axis=1))
+        d2 = np.minimum(d2, squared_distances(cands, cands[idx:idx + 1])[:, 0])
     centers = np.array(chosen)
     for _ in range(iterations):
-        dist = ((cands[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
-        lab = dist.argmin(axis=1)
+        lab, _ = nearest(cands, centers)
         for j in range(len(centers)):
             m = lab == j
             if m.any():
                 centers[j] = np.average(cands[m], axis=0, weights=weights[m])
-    return [c for c in centers]
+    return centers
+
+
+def _splitmix(ids: np.ndarray, seed: int) -> np.ndarray:
+    """Uniform [0, 1) draws fixed by (seed, id), independent of partitioning."""
+    z = ids.astype(np.uint64) ^ np.uint64((seed * 0x9E3779B97F4A7C15) & 0xFFFFFFFFFFFFFFFF)
+    z = z + np.uint64(0x9E3779B97F4A7C15)
+    z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    z = z ^ (z >> np.uint64(31))
+    return (z >> np.uint64(11)).astype(np.float64) / float(1 << 53)
+
 
+_SAMPLE_SCHEMA = T.StructType([T.StructField("model", T.StringType()),
+                               T.StructField("features", T.ArrayType(T.DoubleType()))])
 
-def init_parallel(points: DataFrame, k_of: dict, seed: int = DEFAULT_SEED,
-                  steps: int = INIT_STEPS, by: str = "point_set") -> dict:
-    """k-means|| seeding (Bahmani et al., 2012) for every group at once.
+
+def _sampler(models: Models, factors: dict, seed: int, by: str):
+    grouped = _by_group(models)
+
+    def run(batches):
+        out_m, out_f = [], []
+        for group, sub in _group_batches(batches, by):
+            specs = grouped.get(group)
+            if not specs:
+                continue
+            x = np.vstack(sub["features"].to_numpy())
+            u = _splitmix(sub["line_id"].to_numpy(), seed)
+            for key, _, cents in specs:
+                _, sq = nearest(x, cents)
+                keep = u < sq * factors.get(key, 0.0)
+                for row in x[keep]:
+                    out_m.append(key)
+                    out_f.append(row.tolist())
+        if out_m:
+            yield pd.DataFrame({"model": out_m, "features": out_f})
+    return run
+
+
+def init_parallel(points: DataFrame, k_of: dict, group_of: dict, seed: int = DEFAULT_SEED,
+                  steps: int = INIT_STEPS, by: str = "point_set") -> Models:
+    """k-means|| seeding (Bahmani et al., 2012) for every model at once.
 
     Starts from one random point per group; each step samples every point
-    with probability min(1, 2k * d^2 / cost), where d is its distance to the
-    current candidates. Candidates are then weighted by the points nearest
-    to them and reduced to k centres by k-means++ on the driver. Only the
-    candidates (about 2k per step and group) leave the executors."""
-    spark = points.sparkSession
-    key = F.col("line_id")
-    firsts = (points.groupBy(by)
-              .agg(F.min_by("features", uniform_draw(key, seed)).alias("f"))).collect()
-    cands = {r[by]: [np.asarray(r["f"], dtype=float)] for r in firsts if r[by] in k_of}
+    with probability min(1, 2k * d^2 / cost), d being its distance to the
+    model's current candidates. Candidates are then weighted by the points
+    nearest to them and reduced to k centres by k-means++ on the driver.
+    Only candidates (about 2k per step and model) leave the executors."""
+    width = max_width(points)
+    firsts = {r[by]: r["f"] for r in points.groupBy(by)
+              .agg(F.min_by("features", uniform_draw(F.col("line_id"), seed)).alias("f")).collect()}
+    cands = {key: np.asarray([firsts[group_of[key]]], dtype=float)
+             for key in k_of if group_of[key] in firsts}
     for step in range(steps):
-        assigned = assign(points, centers_frame(spark, cands, by), by)
-        costs = {r[by]: r["c"] for r in
-                 assigned.groupBy(by).agg(F.sum("sq_dist").alias("c")).collect()}
-        factor = F.create_map(*[x for g, c in costs.items() if c and c > 0
-                                for x in (F.lit(g), F.lit(2.0 * k_of[g] / c))])
-        if not any(c and c > 0 for c in costs.values()):
+        models = {key: (group_of[key], np.arange(len(c)), c) for key, c in cands.items()}
+        stats = model_stats(points, models, width, by)
+        cost: dict = {}
+        for (key, _), (_, sse, _) in stats.items():
+            cost[key] = cost.get(key, 0.0) + sse
+        factors = {key: 2.0 * k_of[key] / c for key, c in cost.items() if c > 0}
+        if not factors:
             break
-        picked = (assigned.where(uniform_draw(key, seed + step + 1)
-                                 < F.col("sq_dist") * F.coalesce(factor[F.col(by)], F.lit(0.0)))
-                  .select(by, "features"))
+        picked = points.select(by, "line_id", "features").mapInPandas(
+            _sampler(models, factors, seed + step + 1, by), _SAMPLE_SCHEMA)
         for r in collect_summary(picked, what="k-means|| candidates"):
-            cands[r[by]].append(np.asarray(r["features"], dtype=float))
-    for g in cands:  # distinct candidates only
-        uniq = {tuple(c): c for c in cands[g]}
-        cands[g] = list(uniq.values())
-    weights = (assign(points, centers_frame(spark, cands, by), by)
-               .groupBy(by, "cluster").agg(F.count(F.lit(1)).alias("w")).collect())
-    wmap: dict = {}
-    for r in weights:
-        wmap[(r[by], r["cluster"])] = r["w"]
+            cands[r["model"]] = np.vstack([cands[r["model"]], np.asarray(r["features"], dtype=float)])
+    for key in cands:
+        cands[key] = np.unique(cands[key], axis=0)
+    models = {key: (group_of[key], np.arange(len(c)), c) for key, c in cands.items()}
+    stats = model_stats(points, models, width, by)
     rng = np.random.default_rng(seed)
     out = {}
-    for g, cs in sorted(cands.items()):
-        arr = np.array(cs)
-        w = np.array([wmap.get((g, i), 0) for i in range(len(cs))], dtype=float)
+    for key in sorted(cands):
+        c = cands[key]
+        w = np.array([stats.get((key, i), (0, 0.0, None))[0] for i in range(len(c))], dtype=float)
         keep = w > 0
-        out[g] = _weighted_kmeans_pp(arr[keep], w[keep], k_of[g], rng)
+        cents = _weighted_kmeans_pp(c[keep], w[keep], k_of[key], rng)
+        out[key] = (group_of[key], np.arange(len(cents)), cents)
     return out
 
 
-def fit(points: DataFrame, k: int, max_iterations: int = MAX_ITERATIONS,
-        seed: int = DEFAULT_SEED, tolerance: float = TOLERANCE,
-        init_steps: int = INIT_STEPS, by: str = "point_set") -> dict:
-    """Fit k-means with at most k centres on each group of ``points``.
-
-    Returns {group: [center, ...]}; a group can get fewer than k centres when
-    it has fewer distinct points. ``points`` should be persisted by the
-    caller."""
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    groups = [r[by] for r in points.select(by).distinct().collect()]
-    return fit_many(points, {g: k for g in groups}, max_iterations, seed, tolerance, init_steps, by)
-
-
-def fit_many(points: DataFrame, k_of: dict, max_iterations: int = MAX_ITERATIONS,
-             seed: int = DEFAULT_SEED, tolerance: float = TOLERANCE,
-             init_steps: int = INIT_STEPS, by: str = "point_set") -> dict:
-    """Fit one k-means model per group with its own k (``k_of``), all groups
-    sharing every pass over the data."""
+def fit_models(points: DataFrame, k_of: dict, group_of: dict,
+               max_iterations: int = MAX_ITERATIONS, seed: int = DEFAULT_SEED,
+               tolerance: float = TOLERANCE, init_steps: int = INIT_STEPS,
+               by: str = "point_set") -> Models:
+    """Fit one k-means model per key of ``k_of`` on the points of its group
+    (``group_of``); all models share every pass over the data. A model can
+    end with fewer than k centres when its group has fewer distinct points.
+    ``points`` should be persisted by the caller."""
     if any(k < 1 for k in k_of.values()):
         raise ValueError("k must be at least 1")
-    start = init_parallel(points, k_of, seed, init_steps, by)
-    centers, _ = lloyd(points, start, max_iterations, by, tolerance)
-    return centers
+    start = init_parallel(points, k_of, group_of, seed, init_steps, by)
+    models, _ = lloyd(points, start, max_iterations, by, tolerance)
+    return models
 
 
-def fit_report(points: DataFrame, centers: dict, by: str = "point_set") -> DataFrame:
-    """Per centre: <by>, cluster, center, n_points, cost (the group's total)."""
-    spark = points.sparkSession
-    frame = centers_frame(spark, centers, by)
-    width = max_width(points)
-    stats = cluster_stats(assign(points, frame, by), width, by).select(by, "cluster", "n_points", "sse")
-    listed = frame.select(by, F.explode("centers").alias("c")).select(
-        by, F.col("c.cluster").alias("cluster"), F.col("c.center").alias("center"))
-    joined = (listed.join(stats, [by, "cluster"], "left")
-              .select(by, "cluster", "center",
-                      F.coalesce("n_points", F.lit(0)).cast("long").alias("n_points"),
-                      F.coalesce("sse", F.lit(0.0)).alias("sse")))
-    rows = joined.collect()  # one row per centre
-    cost: dict = {}
-    for r in rows:
-        cost[r[by]] = cost.get(r[by], 0.0) + r["sse"]
-    schema = T.StructType(joined.schema.fields[:4] + [T.StructField("cost", T.DoubleType())])
-    return spark.createDataFrame([tuple(r)[:4] + (cost[r[by]],) for r in rows], schema)
+def fit(points: DataFrame, k: int, max_iterations: int = MAX_ITERATIONS,
+        seed: int = DEFAULT_SEED, tolerance: float = TOLERANCE,
+        init_steps: int = INIT_STEPS, by: str = "point_set") -> Models:
+    """Fit k-means with at most k centres on each group (one model per group,
+    keyed by the group)."""
+    groups = [r[by] for r in points.select(by).distinct().collect()]
+    return fit_models(points, {g: k for g in groups}, {g: g for g in groups},
+                      max_iterations, seed, tolerance, init_steps, by)
 
 
 def farthest(assigned: DataFrame, n: int = 20, by: str = "point_set") -> DataFrame:
@@ -276,3 +381,20 @@ def farthest(assigned: DataFrame, n: int = 20, by: str = "point_set") -> DataFra
     w = Window.partitionBy(by).orderBy(F.desc("sq_dist"), F.asc("line_id"))
     return (assigned.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= n).select(by, "rank", "line_id", "sq_dist"))
+
+
+def lloyd_from_table(points: DataFrame, centroids: DataFrame, rounds: int,
+                     by: str = "point_set") -> DataFrame:
+    """Exactly ``rounds`` Lloyd rounds from a centroid table, then the final
+    assignment statistics. One row per centroid row: <by>, cluster, center,
+    n_points, sse."""
+    spark = points.sparkSession
+    models = models_from_table(centroids, by)
+    points = points.select("line_id", by, "features").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        width = max_width(points)
+        final, _ = lloyd(points, models, rounds, by, None, width)
+        return report_frame(spark, points, final, by, width).select(
+            by, "cluster", "center", "n_points", "sse")
+    finally:
+        points.unpersist()

@@ -21,8 +21,8 @@ def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_vectors(read_table(spark, tables_dir, "point_lines"))
 
 
-def _given_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kmeans.centers_from_table(read_table(spark, tables_dir, "centroids"))
+def _centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "centroids")
 
 
 def vector_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,13 +68,13 @@ def point_set_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kmeans_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nearest given centre of every valid point."""
-    return (kmeans.assign(_points(spark, tables_dir), _given_centers(spark, tables_dir))
+    return (kmeans.assign(_points(spark, tables_dir), _centroids(spark, tables_dir))
             .select("line_id", "point_set", "cluster", "sq_dist"))
 
 
 def kmeans_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per point set with centres: n_points and cost to the given centres."""
-    assigned = kmeans.assign(_points(spark, tables_dir), _given_centers(spark, tables_dir))
+    assigned = kmeans.assign(_points(spark, tables_dir), _centroids(spark, tables_dir))
     costs = assigned.groupBy("point_set").agg(F.count(F.lit(1)).alias("n_points"),
                                               F.sum("sq_dist").alias("cost"))
     sets = read_table(spark, tables_dir, "centroids").select("point_set").distinct()
@@ -85,7 +85,7 @@ def kmeans_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kmeans_cluster_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per given centre: n_points and sse, empty clusters included."""
-    assigned = kmeans.assign(_points(spark, tables_dir), _given_centers(spark, tables_dir))
+    assigned = kmeans.assign(_points(spark, tables_dir), _centroids(spark, tables_dir))
     stats = assigned.groupBy("point_set", "cluster").agg(
         F.count(F.lit(1)).alias("n_points"), F.sum("sq_dist").alias("sse"))
     given = read_table(spark, tables_dir, "centroids").select("point_set", "cluster")
@@ -97,7 +97,7 @@ def kmeans_cluster_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kmeans_farthest_points(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The n valid points of each set farthest from their nearest centre."""
-    assigned = kmeans.assign(_points(spark, tables_dir), _given_centers(spark, tables_dir))
+    assigned = kmeans.assign(_points(spark, tables_dir), _centroids(spark, tables_dir))
     return kmeans.farthest(assigned, n)
 
 
@@ -111,10 +111,12 @@ def kmeans_fit(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K,
                max_iterations: int = kmeans.MAX_ITERATIONS,
                seed: int = kmeans.DEFAULT_SEED) -> DataFrame:
     """k-means per point set: centres found, their sizes and the set's cost."""
-    points = _points(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    points = _points(spark, tables_dir).select("line_id", "point_set", "features") \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        centers = kmeans.fit(points, k, max_iterations, seed)
-        return kmeans.fit_report(points, centers)
+        models = kmeans.fit(points, k, max_iterations, seed)
+        return kmeans.report_frame(spark, points, models).select(
+            "point_set", "cluster", "center", "n_points", "cost")
     finally:
         points.unpersist()
 
@@ -126,27 +128,22 @@ def kmeans_cost_by_k(spark: SparkSession, tables_dir: str, k_max: int = 10,
     cost, to help choose k (look for the elbow).
 
     Every (point set, k) pair is its own model and all models advance in
-    the same passes: each point is repeated once per k, so one Lloyd round
-    costs one scan for all k values instead of one per k."""
-    points = _points(spark, tables_dir)
-    sets = [r["point_set"] for r in points.select("point_set").distinct().collect()]
-    model = F.concat(F.col("k").cast("string"), F.lit("|"), F.col("point_set"))
-    per_k = (points.select("line_id", "point_set", "features",
-                           F.explode(F.sequence(F.lit(1), F.lit(k_max))).alias("k"))
-             .select(F.concat(F.col("line_id").cast("string"), F.lit("|"), F.col("k").cast("string"))
-                     .alias("line_key"), model.alias("model"), "features")
-             .withColumn("line_id", F.xxhash64("line_key"))
-             .persist(StorageLevel.MEMORY_AND_DISK))
+    the same passes over the points: one Lloyd round costs one scan for all
+    k values and sets."""
+    points = _points(spark, tables_dir).select("line_id", "point_set", "features") \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        sets = [r["point_set"] for r in points.select("point_set").distinct().collect()]
         k_of = {f"{k}|{s}": k for s in sets for k in range(1, k_max + 1)}
-        centers = kmeans.fit_many(per_k, k_of, max_iterations, seed, by="model")
-        report = kmeans.fit_report(per_k, centers, by="model").collect()
+        group_of = {key: key.split("|", 1)[1] for key in k_of}
+        models = kmeans.fit_models(points, k_of, group_of, max_iterations, seed)
+        report = kmeans.report_frame(spark, points, models).collect()
     finally:
-        per_k.unpersist()
+        points.unpersist()
     per: dict = {}
     for r in report:
-        per.setdefault(r["model"], [0, r["cost"]])[0] += 1
-    rows = [(m.split("|", 1)[1], int(m.split("|", 1)[0]), n, cost) for m, (n, cost) in per.items()]
+        per.setdefault(r["model"], [r["point_set"], 0, r["cost"]])[1] += 1
+    rows = [(s, k_of[m], n, cost) for m, (s, n, cost) in per.items()]
     schema = T.StructType([T.StructField("point_set", T.StringType()),
                            T.StructField("k", T.IntegerType()),
                            T.StructField("n_centers", T.IntegerType()),
@@ -156,7 +153,7 @@ def kmeans_cost_by_k(spark: SparkSession, tables_dir: str, k_max: int = 10,
 
 @dataclass
 class ClusteringResult:
-    """Outputs of :func:`clustering_job`."""
+    """Outputs of :func:`run_clustering`."""
     assignments: DataFrame   # line_id, point_set, cluster, center, sq_dist
     malformed: DataFrame     # line_id, point_set, path, line_no, value, reason
     centers: DataFrame       # point_set, cluster, center, n_points, cost
@@ -168,23 +165,32 @@ def run_clustering(spark: SparkSession, lines: DataFrame, k: int = DEFAULT_K,
                    max_iterations: int = kmeans.MAX_ITERATIONS,
                    seed: int = kmeans.DEFAULT_SEED) -> ClusteringResult:
     """Parse point lines, quarantine malformed ones, fit k-means per point
-    set, assign every valid point to a centre and report the cost."""
-    classified = classify_points(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    points = classified.where("valid").select("line_id", "point_set", "path", "line_no", "features")
+    set, assign every valid point to a centre and report the cost.
+
+    The valid points stay persisted for the returned assignments; call
+    ``spark.catalog.clearCache()`` or unpersist them when done."""
+    classified = classify_points(lines)
+    points = (classified.where("valid").select("line_id", "point_set", "features")
+              .persist(StorageLevel.MEMORY_AND_DISK))
     malformed = (classified.where(~F.col("valid"))
                  .select("line_id", "point_set", "path", "line_no", "value", "reason"))
-    centers = kmeans.fit(points, k, max_iterations, seed)
-    report = kmeans.fit_report(points, centers)
-    frame = kmeans.centers_frame(spark, centers)
-    assignments = (kmeans.assign_with_centers(points, frame)
-                   .select("line_id", "point_set", "cluster", "center", "sq_dist"))
+    models = kmeans.fit(points, k, max_iterations, seed)
+    report = kmeans.report_frame(spark, points, models)
     rows = report.collect()
+    centers = spark.createDataFrame(
+        [(r["point_set"], r["cluster"], r["center"]) for r in rows],
+        "point_set string, cluster int, center array<double>")
+    assignments = (kmeans.assign_models(points, models)
+                   .join(F.broadcast(centers), ["point_set", "cluster"])
+                   .select("line_id", "point_set", "cluster", "center", "sq_dist"))
     n_centers: dict = {}
     cost: dict = {}
     for r in rows:
         n_centers[r["point_set"]] = n_centers.get(r["point_set"], 0) + 1
         cost[r["point_set"]] = r["cost"]
-    return ClusteringResult(assignments, malformed, report, n_centers, cost)
+    return ClusteringResult(assignments, malformed,
+                            report.select("point_set", "cluster", "center", "n_points", "cost"),
+                            n_centers, cost)
 
 
 def clustering_job(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K,

@@ -31,9 +31,10 @@ def regression_pairs(spark: SparkSession, tables_dir: str,
 
 def cluster_pairs(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Every valid point with the cluster fitted for it (as the prediction)."""
-    points = _points(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    centers = kmeans.fit(points, k)
-    assigned = kmeans.assign(points, kmeans.centers_frame(spark, centers))
+    points = (_points(spark, tables_dir).select("line_id", "point_set", "features")
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    models = kmeans.fit(points, k)
+    assigned = kmeans.assign_models(points, models)
     return assigned.select(F.lit("clustering").alias("kind"), F.col("point_set").alias("source"),
                            F.col("line_id").alias("item"),
                            F.col("cluster").cast("double").alias("prediction"),

@@ -29,7 +29,9 @@ def build_session(app_name: str = "trellis", master: str | None = None,
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    ship_package(spark)
+    return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -52,3 +54,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_scratch(spark: SparkSession, name: str) -> str:
     """A new, unused folder path below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{SCRATCH_FOLDER}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``trellis`` importable in the session's Python workers.
+
+    Pandas UDFs and ``mapInPandas`` functions of this package are pickled by
+    reference, so executors must be able to import it. This zips the
+    installed package once per Spark context and adds it with
+    ``addPyFile``, which distributes it to every executor."""
+    import os
+    import shutil
+    import tempfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="trellis-package-")
+    archive = shutil.make_archive(os.path.join(out_dir, "trellis"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="trellis")
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trellis.operators.arrivals import PREVIEW_ROWS, batch_preview, first_rows
-from trellis.operators.keywords import matches_any, phrase_word_lists
+from trellis.operators.keywords import keyword_filter
 from trellis.sources.statuses import read_status_stream
 from trellis.streaming.runner import StreamPaths, read_batches, run_until_done, with_trigger
 
@@ -23,7 +23,7 @@ def start_preview(spark: SparkSession, paths: StreamPaths, phrases: list[str] |
     batch, keyed by its batch id."""
     stream = read_status_stream(spark, paths.source, paths.file_glob)
     if phrases is not None:
-        stream = stream.where(matches_any(F.col("text"), phrase_word_lists(spark, phrases)))
+        stream = keyword_filter(stream, phrases)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         first_rows(batch, n).write.mode("overwrite").parquet(f"{paths.output}/batch_id={batch_id}")

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trellis.functions.text import hashtag_tokens
 from trellis.operators import hashtags as H
-from trellis.operators.keywords import matches_any, phrase_word_lists
+from trellis.operators.keywords import keyword_filter
 from trellis.sources.statuses import read_status_stream
 from trellis.streaming.runner import StreamPaths, read_batches, run_until_done, with_trigger
 
@@ -74,7 +74,7 @@ def start_trending(spark: SparkSession, paths: StreamPaths, phrases: list[str] |
     to ``<output>/batch_id=<id>``."""
     stream = read_status_stream(spark, paths.source, paths.file_glob)
     if phrases is not None:
-        stream = stream.where(matches_any(F.col("text"), phrase_word_lists(spark, phrases)))
+        stream = keyword_filter(stream, phrases)
     counts = windowed_tag_counts(stream, time_col, delay)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
