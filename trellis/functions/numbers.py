@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 # A plain decimal: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent. Spark's string-to-double cast alone would also
 # accept 'NaN', 'Infinity', hex floats and a trailing 'd' or 'f'.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+DECIMAL_PATTERN = f"^{NUMBER}$"
 
 _INF = float("inf")
 
@@ -32,6 +33,13 @@ def parse_decimal(token: Column) -> Column:
     return finite_or_null(F.when(token.rlike(DECIMAL_PATTERN), token.cast("double")))
 
 
+def all_finite(values: Column) -> Column:
+    """True when an array of doubles parsed from plain decimals holds no
+    infinity (the only non-finite value such a parse can give, on
+    overflow). Uses array_min/array_max, which stay in generated code."""
+    return (F.array_max(values) < F.lit(_INF)) & (F.array_min(values) > F.lit(-_INF))
+
+
 def as_float32(x: Column) -> Column:
     """Round a double to the nearest 32-bit float and widen it back.
 

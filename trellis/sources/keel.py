@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trellis.functions.numbers import parse_decimal
+from trellis.functions.numbers import NUMBER, all_finite, parse_decimal
 from trellis.summaries import DEFAULT_MAX_ROWS, materialize_small
 
 ATTRIBUTE = "@attribute"
@@ -183,12 +183,19 @@ def _with_header(data: DataFrame, header: DataFrame) -> DataFrame:
 
 # -- data rows ----------------------------------------------------------------
 
+# A data row: plain decimals separated by commas, spaces around each allowed.
+_ROW = f"^ *{NUMBER} *(, *{NUMBER} *)*$"
+
+
 def parse_data_fields(value: Column) -> Column:
-    """ARRAY<DOUBLE> of a data line's fields: split on ',', trailing empty
-    fields dropped, each field trimmed of spaces; null elements where a
-    field is not a finite plain decimal."""
-    fields = F.split(F.regexp_replace(value, ",+$", ""), ",", -1)
-    return F.transform(fields, lambda s: parse_decimal(F.trim(s)))
+    """ARRAY<DOUBLE> of a data line's fields, or null when the line is not a
+    row of finite plain decimals. Fields are split on ',' with trailing
+    empty fields dropped and spaces around each field ignored. One anchored
+    regex validates the line and a plain array cast converts it."""
+    stripped = F.regexp_replace(value, ",+$", "")
+    vals = F.when(stripped.rlike(_ROW),
+                  F.split(F.regexp_replace(stripped, " ", ""), ",", -1).cast("array<double>"))
+    return F.when(all_finite(vals), vals)
 
 
 def data_lines(lines: DataFrame, header: DataFrame) -> DataFrame:
@@ -199,8 +206,7 @@ def data_lines(lines: DataFrame, header: DataFrame) -> DataFrame:
     parsed = (lines.where(~value.startswith("@"))
               .withColumn("vals", parse_data_fields(value)))
     joined = _with_header(parsed, header.select("path", "n_attributes", "usable", "ok", "lo", "hi"))
-    row_ok = (F.forall("vals", lambda x: x.isNotNull())
-              & (F.size("vals") == F.col("n_attributes")))
+    row_ok = F.coalesce(F.size("vals") == F.col("n_attributes"), F.lit(False))
     return joined.withColumn("row_ok", row_ok)
 
 

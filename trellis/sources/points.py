@@ -12,37 +12,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trellis.functions.numbers import DECIMAL_PATTERN, is_finite
+from trellis.functions.numbers import NUMBER, all_finite
 from trellis.summaries import attach_summary
 
 # Trailing spaces and one final carriage return, in either order.
 _LINE_END = r" *(\r *)?$"
+# A whole line of plain decimals separated by single spaces.
+_NUMBERS_LINE = f"^{NUMBER}( {NUMBER})*$"
 
 
 def tokenize_points(lines: DataFrame) -> DataFrame:
-    """Add the parse of each line: tokens, their doubles and a local verdict.
+    """Add the parse of each line: token count, coordinates and a verdict.
 
-    Adds ``n_tok`` (token count), ``features`` (ARRAY<DOUBLE>, null elements
-    where a token is not a finite number) and ``local_reason`` (null when all
-    tokens are finite decimals; otherwise why not).
+    Adds ``n_tok`` (token count), ``features`` (ARRAY<DOUBLE>, null unless
+    every token is a plain decimal) and ``local_reason`` (null when all
+    tokens are finite decimals; otherwise why not). One anchored regex
+    checks a whole line and a plain array cast converts it, both in
+    generated code; the reason is worked out only for lines that fail.
     """
     clean = F.regexp_replace("value", _LINE_END, "")
     tokens = F.split(clean, " ", -1)
+    numeric = clean.rlike(_NUMBERS_LINE)
+    features = F.when(numeric, tokens.cast("array<double>"))
     return (lines
             .withColumn("_clean", clean)
-            .withColumn("_tokens", tokens)
-            .withColumn("n_tok", F.size("_tokens"))
-            .withColumn("features", F.transform(
-                "_tokens", lambda t: F.when(t.rlike(DECIMAL_PATTERN), t.cast("double"))))
+            .withColumn("n_tok", F.size(tokens))
+            .withColumn("features", features)
             .withColumn("local_reason", F
+                        .when(F.col("features").isNotNull() & all_finite(F.col("features")), F.lit(None))
                         .when(F.col("_clean") == "", F.lit("empty_line"))
                         .when(F.col("_clean").startswith("#"), F.lit("comment"))
-                        .when(F.exists("_tokens", lambda t: t == ""), F.lit("bad_spacing"))
-                        .when(F.exists("_tokens", lambda t: ~t.rlike(DECIMAL_PATTERN)),
-                              F.lit("not_a_number"))
-                        .when(F.exists("features", lambda x: ~is_finite(x)),
-                              F.lit("not_finite")))
-            .drop("_clean", "_tokens"))
+                        .when(F.exists(F.split(F.col("_clean"), " ", -1), lambda t: t == ""),
+                              F.lit("bad_spacing"))
+                        .when(F.col("features").isNull(), F.lit("not_a_number"))
+                        .otherwise(F.lit("not_finite")).cast("string"))
+            .drop("_clean"))
 
 
 def set_widths(tokenized: DataFrame) -> DataFrame:

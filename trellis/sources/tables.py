@@ -71,10 +71,32 @@ SCHEMAS = {
 }
 
 
+# Tables whose rows carry CPU-heavy text work (regex parsing, tokenising),
+# with the column that spreads them evenly and deterministically.
+SPREAD_KEYS = {"statuses": "post_id", "point_lines": "line_id", "dataset_lines": "line_id"}
+
+
+def spread(df: DataFrame, key: str, parallelism: int | None = None) -> DataFrame:
+    """Hash-partition ``df`` over the session's cores when it arrives in
+    fewer splits than that (small or single-file inputs).
+
+    Large inputs already come in many splits and pass through unchanged.
+    Hashing a key (rather than round-robin) keeps row placement the same
+    when a lost task is recomputed."""
+    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key)
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """Read table ``name`` from ``folder`` with its declared schema; text
+    tables are spread over the cores when they arrive in few splits."""
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    if name in SPREAD_KEYS:
+        df = spread(df, SPREAD_KEYS[name])
+    return df
