@@ -25,11 +25,12 @@ def batch_volumes(posts: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataF
 def batch_preview(posts: DataFrame, n: int = PREVIEW_ROWS,
                   batch_seconds: int = BATCH_SECONDS) -> DataFrame:
     """The first ``n`` rows of each arrival batch ordered by received_at then
-    post_id: batch_start, position, post_id, text.
+    post_id (then text, nulls first, should two different rows tie):
+    batch_start, position, post_id, text.
 
     The position filter becomes a window group limit, so each task keeps at
     most n rows per batch before the shuffle, however bursty a batch is."""
-    w = Window.partitionBy("batch_start").orderBy("received_at", "post_id")
+    w = Window.partitionBy("batch_start").orderBy("received_at", "post_id", "text")
     return (posts.select(bucket_start(F.col("received_at"), batch_seconds).alias("batch_start"),
                          "received_at", "post_id", "text")
             .withColumn("position", F.row_number().over(w).cast("int"))
@@ -42,7 +43,7 @@ def first_rows(posts: DataFrame, n: int = PREVIEW_ROWS,
     """Rows among the first ``n`` of their arrival batch, with the columns
     needed to rank them again: received_at, post_id, text. Ranking the union
     of such candidate sets gives the same first n as ranking all rows."""
-    w = Window.partitionBy("batch_start").orderBy("received_at", "post_id")
+    w = Window.partitionBy("batch_start").orderBy("received_at", "post_id", "text")
     return (posts.select(bucket_start(F.col("received_at"), batch_seconds).alias("batch_start"),
                          "received_at", "post_id", "text")
             .withColumn("_pos", F.row_number().over(w))

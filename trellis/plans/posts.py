@@ -80,7 +80,7 @@ _PREVIEW_SQL = """
 SELECT batch_start, position, post_id, text FROM (
   SELECT make_timestamp(epoch_us(received_at) - epoch_us(received_at) % 2000000) AS batch_start,
          CAST(row_number() OVER (PARTITION BY epoch_us(received_at) - epoch_us(received_at) % 2000000
-                                 ORDER BY received_at, post_id) AS INTEGER) AS position,
+                                 ORDER BY received_at, post_id, text NULLS FIRST) AS INTEGER) AS position,
          post_id, text
   FROM {source}) WHERE position <= 10"""
 
@@ -93,6 +93,7 @@ POST_STREAM_SQL = f"SELECT {_STATUS_COLUMNS} FROM statuses"
 STATUS_DEDUP_SQL = f"""
 SELECT {_STATUS_COLUMNS} FROM (
   SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY received_at) AS k FROM statuses)
+-- copies of a post that share the earliest received_at may differ; any one of them is right
 WHERE k = 1"""
 
 TRENDING_JOB_SQL = "WITH" + _WORDS_SQL + """,

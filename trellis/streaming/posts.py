@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,14 +30,71 @@ def start_post_stream(spark: SparkSession, paths: StreamPaths,
     return with_trigger(writer, available_now).start()
 
 
-def first_deliveries(stream: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """Drop redelivered posts, keeping the first delivery of each post_id.
-
-    State per post_id lasts until the arrival-time watermark passes its
-    first delivery plus ``horizon``, so memory is bounded by the posts of
-    one horizon, not by the whole stream."""
-    return (stream.withWatermark("received_at", horizon)
-            .dropDuplicatesWithinWatermark(["post_id"]))
+# Posts are spread over this many state keys by a hash of post_id; each key
+# holds the ids of its posts seen within the horizon.
+DEDUP_BUCKETS = 256
+
+_SEEN_STATE = "ids array<bigint>, firsts array<bigint>"
+
+
+def _horizon_micros(horizon: str) -> int:
+    value, unit = horizon.split()
+    scale = {"second": 1, "minute": 60, "hour": 3600}[unit.rstrip("s")]
+    return int(float(value) * scale * 1_000_000)
+
+
+def _first_copies(horizon_us: int, session_tz: str):
+    """State function for one bucket of post_ids.
+
+    Keeps, per batch, the copy of each post with the smallest received_at
+    and emits it unless the post was seen in an earlier batch; remembers
+    the post until the watermark passes its first delivery by the horizon.
+    """
+    columns = STATUSES.names
+
+    def run(key, batches, state):
+        pdf = pd.concat(list(batches), ignore_index=True)
+        if state.exists:
+            seen_ids, seen_first = state.get
+            seen_ids = np.asarray(seen_ids, dtype=np.int64)
+            seen_first = np.asarray(seen_first, dtype=np.int64)
+        else:
+            seen_ids = np.empty(0, dtype=np.int64)
+            seen_first = np.empty(0, dtype=np.int64)
+        # Timestamps arrive as naive wall-clock values of the session zone.
+        ts = pd.to_datetime(pdf["received_at"])
+        if ts.dt.tz is None:
+            ts = ts.dt.tz_localize(session_tz)
+        arrived = ts.dt.tz_convert("UTC").dt.as_unit("us").astype("int64")
+        pdf = pdf.assign(_t=arrived.to_numpy()).sort_values("_t", kind="stable")
+        firsts = pdf.drop_duplicates("post_id", keep="first")
+        new = firsts[~firsts["post_id"].isin(seen_ids)]
+        ids = np.concatenate([seen_ids, new["post_id"].to_numpy(dtype=np.int64)])
+        first = np.concatenate([seen_first, new["_t"].to_numpy(dtype=np.int64)])
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        keep = first >= watermark_us - horizon_us
+        state.update((ids[keep].tolist(), first[keep].tolist()))
+        if len(new):
+            yield new[columns]
+    return run
+
+
+def first_deliveries(stream: DataFrame, horizon: str = DEDUP_HORIZON,
+                     buckets: int = DEDUP_BUCKETS) -> DataFrame:
+    """Drop redelivered posts, keeping the earliest-received copy of each
+    post_id.
+
+    Rows are grouped into ``buckets`` state keys by a hash of post_id, so a
+    micro-batch makes one vectorised call per bucket, not one per post. A
+    post is remembered until the arrival-time watermark passes its first
+    delivery plus ``horizon``: state is bounded by the posts of one horizon,
+    and the state store checkpoints it with the query."""
+    keyed = (stream.withWatermark("received_at", horizon)
+             .withColumn("_bucket", F.pmod(F.xxhash64("post_id"), F.lit(buckets))))
+    session_tz = stream.sparkSession.conf.get("spark.sql.session.timeZone")
+    return keyed.groupBy("_bucket").applyInPandasWithState(
+        _first_copies(_horizon_micros(horizon), session_tz), STATUSES, _SEEN_STATE,
+        "append", "NoTimeout")
 
 
 def start_status_dedup(spark: SparkSession, paths: StreamPaths, horizon: str = DEDUP_HORIZON,
