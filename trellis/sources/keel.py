@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trellis.functions.numbers import NUMBER, all_finite, parse_decimal
-from trellis.summaries import DEFAULT_MAX_ROWS, materialize_small
+from trellis.summaries import DEFAULT_MAX_ROWS, collect_summary
 
 ATTRIBUTE = "@attribute"
 INPUTS = "@inputs"
@@ -167,18 +167,18 @@ def header_summary(lines: DataFrame) -> DataFrame:
 
 
 def small_header(lines: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    """The header summary evaluated once as a local relation (one row per
-    file), ready to broadcast. Falls back to the lazy plan for huge file
-    counts."""
+    """The header summary evaluated once (one row per file, at most
+    ``max_rows`` files) and held as a small DataFrame that joins broadcast
+    onto the data lines."""
     summary = header_summary(lines)
-    small = materialize_small(summary, max_rows)
-    return summary if small is None else small
+    rows = collect_summary(summary, max_rows, "dataset header summary")
+    return lines.sparkSession.createDataFrame(rows, summary.schema)
 
 
 def _with_header(data: DataFrame, header: DataFrame) -> DataFrame:
-    if header.isLocal():
-        return data.join(F.broadcast(header), "path")
-    return data.join(header, "path")
+    # The header has one row per file: broadcast it so that a file holding
+    # a third of all lines is never gathered into one task.
+    return data.join(F.broadcast(header), "path")
 
 
 # -- data rows ----------------------------------------------------------------
