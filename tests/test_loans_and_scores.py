@@ -136,3 +136,16 @@ def test_empty_runs_give_nulls(spark):
     assert r["n_pairs"] == 0 and r["rmse"] is None
     q = E.error_quantiles(pairs).first()
     assert q["p50"] is None
+
+
+def test_generated_applicants(spark):
+    a = L.generate_applicants(spark, 20000, seed=7)
+    rows = a.collect()
+    assert len(rows) == 20000 and len({r["person_id"] for r in rows}) == 20000
+    assert {r["rating"] for r in rows} == {"A", "B", "C"}
+    assert all(0 <= r["income"] <= 99000 and r["income"] % 1000 == 0 for r in rows)
+    assert all(18 <= r["age"] <= 107 for r in rows)
+    again = L.generate_applicants(spark, 20000, seed=7).repartition(7).collect()
+    assert sorted(rows) == sorted(again)
+    share_a = sum(r["rating"] == "A" for r in rows) / len(rows)
+    assert abs(share_a - 1 / 3) < 0.02

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -78,7 +79,13 @@ def start_trending(spark: SparkSession, paths: StreamPaths, phrases: list[str] |
     counts = windowed_tag_counts(stream, time_col, delay)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        report(_flat(batch)).write.mode("overwrite").parquet(f"{paths.output}/batch_id={batch_id}")
+        # The report reads the emitted counts twice (ranks and totals);
+        # persisting them keeps the micro-batch's state-store work to one run.
+        counts = _flat(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            report(counts).write.mode("overwrite").parquet(f"{paths.output}/batch_id={batch_id}")
+        finally:
+            counts.unpersist()
 
     writer = (counts.writeStream.outputMode("append").foreachBatch(emit)
               .option("checkpointLocation", paths.checkpoint))
