@@ -57,6 +57,13 @@ def mid_dir():
     return data_dir("sf0.01")
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def sql_dir(request):
+    """Table sets compared with reference SQL: a regular one and one with
+    nulls, repeated rows and repeated keys."""
+    return data_dir(request.param)
+
+
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")

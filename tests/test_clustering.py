@@ -22,8 +22,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, mid_dir, name, sql):
-    assert_same_rows(getattr(clustering, name)(spark, mid_dir), sql, mid_dir) > 0
+def test_matches_reference_sql(spark, sql_dir, name, sql):
+    assert_same_rows(getattr(clustering, name)(spark, sql_dir), sql, sql_dir) > 0
 
 
 def test_malformed_lines_complement_valid(spark, mid_dir):

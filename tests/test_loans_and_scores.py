@@ -29,13 +29,13 @@ SCORE_CASES = [
 
 
 @pytest.mark.parametrize("name,sql", LOAN_CASES, ids=[c[0] for c in LOAN_CASES])
-def test_loans_match_reference_sql(spark, mid_dir, name, sql):
-    assert_same_rows(getattr(loans, name)(spark, mid_dir), sql, mid_dir, rel=1e-12, abs_tol=1e-15) > 0
+def test_loans_match_reference_sql(spark, sql_dir, name, sql):
+    assert_same_rows(getattr(loans, name)(spark, sql_dir), sql, sql_dir, rel=1e-12, abs_tol=1e-15) > 0
 
 
 @pytest.mark.parametrize("name,sql", SCORE_CASES, ids=[c[0] for c in SCORE_CASES])
-def test_scores_match_reference_sql(spark, mid_dir, name, sql):
-    assert_same_rows(getattr(evaluation, name)(spark, mid_dir), sql, mid_dir) > 0
+def test_scores_match_reference_sql(spark, sql_dir, name, sql):
+    assert_same_rows(getattr(evaluation, name)(spark, sql_dir), sql, sql_dir) > 0
 
 
 def _applicants(spark, rows):

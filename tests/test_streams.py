@@ -20,9 +20,9 @@ from trellis.streaming.runner import StreamPaths
     ("preview_job", posts.PREVIEW_JOB_SQL),
     ("trending_job", posts.TRENDING_JOB_SQL),
 ])
-def test_replay_matches_reference_sql(spark, mid_dir, scratch, name, sql):
-    df = getattr(streams, name)(spark, mid_dir, work_dir=scratch)
-    assert_same_rows(df, sql, mid_dir) > 0
+def test_replay_matches_reference_sql(spark, sql_dir, scratch, name, sql):
+    df = getattr(streams, name)(spark, sql_dir, work_dir=scratch)
+    assert_same_rows(df, sql, sql_dir) > 0
 
 
 def test_trending_sink_matches_batch(spark, mid_dir, scratch):
