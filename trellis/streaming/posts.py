@@ -23,7 +23,7 @@ def start_post_stream(spark: SparkSession, paths: StreamPaths,
     The file sink records committed files in its own log, so output from a
     batch that failed half-way is never read and a restarted query neither
     loses nor repeats rows."""
-    stream = read_status_stream(spark, paths.source, paths.file_glob)
+    stream = read_status_stream(spark, paths.source, paths.file_glob, paths.max_files_per_trigger)
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("path", paths.output)
               .option("checkpointLocation", paths.checkpoint))
@@ -99,7 +99,7 @@ def first_deliveries(stream: DataFrame, horizon: str = DEDUP_HORIZON,
 
 def start_status_dedup(spark: SparkSession, paths: StreamPaths, horizon: str = DEDUP_HORIZON,
                        available_now: bool = False) -> StreamingQuery:
-    stream = read_status_stream(spark, paths.source, paths.file_glob)
+    stream = read_status_stream(spark, paths.source, paths.file_glob, paths.max_files_per_trigger)
     writer = (first_deliveries(stream, horizon).writeStream.format("parquet")
               .outputMode("append").option("path", paths.output)
               .option("checkpointLocation", paths.checkpoint))

@@ -21,7 +21,7 @@ def start_preview(spark: SparkSession, paths: StreamPaths, phrases: list[str] |
     from each; :func:`read_preview` re-ranks them, which yields exactly the
     first n of the batch. Each micro-batch writes at most n rows per arrival
     batch, keyed by its batch id."""
-    stream = read_status_stream(spark, paths.source, paths.file_glob)
+    stream = read_status_stream(spark, paths.source, paths.file_glob, paths.max_files_per_trigger)
     if phrases is not None:
         stream = keyword_filter(stream, phrases)
 

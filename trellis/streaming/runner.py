@@ -22,6 +22,7 @@ class StreamPaths:
     output: str
     checkpoint: str
     file_glob: str | None = None
+    max_files_per_trigger: int | None = None
 
 
 def with_trigger(writer: DataStreamWriter, available_now: bool,

@@ -73,7 +73,7 @@ def start_trending(spark: SparkSession, paths: StreamPaths, phrases: list[str] |
     ``phrases`` are the tracked phrases (None keeps every post). Each
     micro-batch's completed windows go through ``report`` and are written
     to ``<output>/batch_id=<id>``."""
-    stream = read_status_stream(spark, paths.source, paths.file_glob)
+    stream = read_status_stream(spark, paths.source, paths.file_glob, paths.max_files_per_trigger)
     if phrases is not None:
         stream = keyword_filter(stream, phrases)
     counts = windowed_tag_counts(stream, time_col, delay)
