@@ -96,7 +96,7 @@ def test_lloyd_steps_match_numpy(spark, mid_dir):
 
 def test_equidistant_point_takes_lower_cluster(spark):
     points = load_vectors(_lines(spark, ["6 6", "0 0"]))
-    models = {"s": ("s", np.array([0, 1]), np.array([[1.0, 1.0], [11.0, 11.0]]))}
+    models = kmeans.make_models({"s": [[1.0, 1.0], [11.0, 11.0]]})
     got = {r["line_id"]: r["cluster"] for r in kmeans.assign_models(points, models).collect()}
     assert got == {0: 0, 1: 0}
 

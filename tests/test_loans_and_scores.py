@@ -149,3 +149,15 @@ def test_generated_applicants(spark):
     assert sorted(rows) == sorted(again)
     share_a = sum(r["rating"] == "A" for r in rows) / len(rows)
     assert abs(share_a - 1 / 3) < 0.02
+
+
+def test_split_is_disjoint_complete_and_stable(spark):
+    from trellis.operators.splits import split_by_key
+    df = spark.range(5000).withColumnRenamed("id", "k")
+    train, test = split_by_key(df, F.col("k"), seed=3)
+    a = {r["k"] for r in train.collect()}
+    b = {r["k"] for r in test.repartition(5).collect()}
+    assert not a & b and len(a | b) == 5000
+    assert abs(len(b) / 5000 - 0.2) < 4 * (0.2 * 0.8 / 5000) ** 0.5
+    again = {r["k"] for r in split_by_key(df.repartition(3), F.col("k"), seed=3)[0].collect()}
+    assert again == a

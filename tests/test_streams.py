@@ -56,3 +56,30 @@ def test_schema_is_declared_and_checked(spark, scratch):
     spark.createDataFrame([(1, "x")], "post_id string, text string").write.parquet(bad)
     with pytest.raises(SchemaMismatch):
         check_status_files(spark, bad)
+
+
+def test_post_stream_and_dedup_resume_after_new_input(spark, small_dir, scratch):
+    statuses = spark.read.parquet(os.path.join(small_dir, "statuses.parquet"))
+    cut = statuses.agg(F.expr("percentile_approx(unix_micros(received_at), 0.5)")).first()[0]
+    early = statuses.where(F.unix_micros("received_at") <= cut)
+    late = statuses.where(F.unix_micros("received_at") > cut)
+    source = os.path.join(scratch, "source")
+    early.coalesce(1).write.mode("append").parquet(source)
+    from trellis.streaming import posts as P
+    from trellis.streaming.runner import run_until_done
+    raw = StreamPaths(source=source, output=os.path.join(scratch, "raw"),
+                      checkpoint=os.path.join(scratch, "raw-cp"), file_glob="*.parquet")
+    dedup = StreamPaths(source=source, output=os.path.join(scratch, "dedup"),
+                        checkpoint=os.path.join(scratch, "dedup-cp"), file_glob="*.parquet")
+    run_until_done(P.start_post_stream(spark, raw, available_now=True))
+    run_until_done(P.start_status_dedup(spark, dedup, available_now=True))
+    assert P.read_table_output(spark, raw.output).count() == early.count()
+    late.coalesce(1).write.mode("append").parquet(source)
+    run_until_done(P.start_post_stream(spark, raw, available_now=True))
+    run_until_done(P.start_status_dedup(spark, dedup, available_now=True))
+    got = P.read_table_output(spark, raw.output)
+    assert got.count() == statuses.count()
+    assert got.exceptAll(statuses).count() == 0 and statuses.exceptAll(got).count() == 0
+    firsts = P.read_table_output(spark, dedup.output)
+    assert firsts.count() == statuses.select("post_id").distinct().count()
+    assert firsts.groupBy("post_id").count().where("count > 1").count() == 0

@@ -85,9 +85,3 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     line_id, point_set, path, line_no, value, reason."""
     return (classify_points(lines).where(~F.col("valid"))
             .select("line_id", "point_set", "path", "line_no", "value", "reason"))
-
-
-def parse_point_text(lines: DataFrame) -> DataFrame:
-    """Points from raw text lines with no set information (one file, one set):
-    adds ``point_set`` = '' and keeps only valid lines."""
-    return load_vectors(lines.withColumn("point_set", F.lit("")))
