@@ -6,12 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def squared_distance(a: Column, b: Column) -> Column:
-    """Sum of squared element differences of two equal-width arrays."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)),
-                       F.lit(0.0), lambda acc, v: acc + v)
-
-
 def dot(a: Column, b: Column) -> Column:
     """Dot product of two equal-width arrays."""
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y),
