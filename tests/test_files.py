@@ -18,6 +18,7 @@ def _write(root, rel, text):
 
 
 def test_scan_keeps_lines_and_paths(spark, scratch):
+    # Made-up files for the test.
     src = os.path.join(scratch, "src")
     _write(src, "points/a/part-0.txt", "1 2\n\n3 4\r\n 5 6 \n")
     _write(src, "keel/x.dat", "@relation x\n1, 2\n")
@@ -29,6 +30,7 @@ def test_scan_keeps_lines_and_paths(spark, scratch):
 
 @pytest.mark.parametrize("n", [1, 3])
 def test_compaction_writes_n_files_and_keeps_lines(spark, scratch, n):
+    # Made-up files for the test.
     src = os.path.join(scratch, "src")
     for i in range(5):
         _write(src, f"s/part-{i}.txt", "".join(f"{i} {j}\n" for j in range(4)) + "tail\r\n")

@@ -10,7 +10,7 @@ group with numpy (distances summed dimension by dimension, ties to the
 lowest cluster index) and emits only per-cluster partial statistics: count,
 squared error and coordinate sums. Spark shuffles and merges those partials
 (a few rows per task), so a set holding a third of the points never lands
-in one task, and only centres and their statistics reach the driver.
+in one task, and only centres and their statistics reach the Spark driver.
 """
 
 from __future__ import annotations
@@ -313,7 +313,7 @@ def init_parallel(points: DataFrame, k_of: dict, group_of: dict, seed: int = DEF
     Starts from one random point per group; each step samples every point
     with probability min(1, 2k * d^2 / cost), d being its distance to the
     model's current candidates. Candidates are then weighted by the points
-    nearest to them and reduced to k centres by k-means++ on the driver.
+    nearest to them and reduced to k centres by k-means++ on the Spark driver.
     Only candidates (about 2k per step and model) leave the executors."""
     width = max_width(points)
     firsts = {r[by]: r["f"] for r in points.groupBy(by)

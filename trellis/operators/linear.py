@@ -93,7 +93,7 @@ def fit_groups(df: DataFrame, by: str, width: int, iterations: int = ITERATIONS,
                label: str = "label") -> dict:
     """Weights per group, fitted on all rows of ``df``: {group: ndarray}.
 
-    Only the per-group moments (d*d + d numbers) reach the driver."""
+    Only the per-group moments (d*d + d numbers) reach the Spark driver."""
     rows = collect_summary(moments(df, by, width, features, label), what="regression moments")
     out = {}
     for r in rows:

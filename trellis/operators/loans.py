@@ -32,7 +32,7 @@ def column_maxima(applicants: DataFrame) -> DataFrame:
 
 
 def observed_maxima(applicants: DataFrame) -> tuple[float | None, int | None]:
-    """The two maxima as driver values (one aggregate, one row)."""
+    """The two maxima as Python values on the Spark driver (one aggregate, one row)."""
     row = column_maxima(applicants).first()
     return row["max_income"], row["max_age"]
 

@@ -38,7 +38,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that need scratch space (stream checkpoints, exported files)
-    write below it, so every executor and the driver see the same files.
+    write below it, so every executor and the Spark driver see the same files.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:

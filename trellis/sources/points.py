@@ -22,7 +22,7 @@ _NUMBERS_LINE = f"^{NUMBER}( {NUMBER})*$"
 
 
 def tokenize_points(lines: DataFrame) -> DataFrame:
-    """Add the parse of each line: token count, coordinates and a verdict.
+    """Add the parse of each line: token count, coordinates and a reason code.
 
     Adds ``n_tok`` (token count), ``features`` (ARRAY<DOUBLE>, null unless
     every token is a plain decimal) and ``local_reason`` (null when all

@@ -28,7 +28,7 @@ def collect_summary(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS,
     Summaries are one row per group of a grouping whose groups are bounded
     by design (files, point sets, clusters). They are collected in one job;
     ``spark.driver.maxResultSize`` aborts the job before an unexpectedly
-    large result can reach the driver, and the row count is checked after.
+    large result can reach the Spark driver, and the row count is checked after.
     """
     rows = df.collect()
     if len(rows) > max_rows:
