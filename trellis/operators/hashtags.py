@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from trellis.functions.text import hashtag_tokens
 from trellis.functions.timebuckets import bucket_start, sliding_window_starts
+from trellis.session import ship_package
 
 WINDOW_SECONDS = 10
 SLIDE_SECONDS = 2
@@ -63,6 +64,7 @@ def casefold_counts(posts: DataFrame) -> DataFrame:
     Exact tags are counted first in the JVM, so the Python normalisation
     runs once per distinct tag, not once per occurrence.
     """
+    ship_package(posts.sparkSession)
     exact = extract_hashtags(posts, []).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
     keyed = exact.withColumn("tag_key", casefold_key(F.col("tag")))
     return keyed.groupBy("tag_key").agg(F.sum("n").alias("n"),
@@ -205,6 +207,7 @@ def heavy_hitters(posts: DataFrame, support: float = 0.005,
     undercount by at most epsilon * N, so every tag at or above the support
     is reported and none below support - epsilon is.
     """
+    ship_package(posts.sparkSession)
     counters = int(-(-1 // epsilon))
     tags = extract_hashtags(posts, [])
     schema = T.StructType([T.StructField("tag", T.StringType()),

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from trellis.functions.draws import uniform_draw
 from trellis.operators.vectors import grouped_vector_sums
 from trellis.summaries import collect_summary
+from trellis.session import ship_package
 
 MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
@@ -116,6 +117,7 @@ def _partial_stats(models: Models, by: str):
 
 def model_stats(points: DataFrame, models: Models, width: int, by: str = "point_set") -> dict:
     """{(model, cluster): (n_points, sse, sums)} for clusters with points."""
+    ship_package(points.sparkSession)
     partial = points.select(by, "features").mapInPandas(_partial_stats(models, by), _STATS_SCHEMA)
     merged = grouped_vector_sums(partial, ["model", "cluster"], "sums", width,
                                  [F.sum("n_points").alias("n_points"), F.sum("sse").alias("sse")])
@@ -160,6 +162,7 @@ def _nearest_udf(models: Models):
 def assign_models(points: DataFrame, models: Models, by: str = "point_set") -> DataFrame:
     """Adds cluster and sq_dist to the nearest centre of the row's group
     (one model per group). Points of groups without centres are dropped."""
+    ship_package(points.sparkSession)
     groups = sorted({g for g, _, _ in models.values()})
     near = _nearest_udf(models)(F.col(by), F.col("features"))
     cols = points.columns
@@ -315,6 +318,7 @@ def init_parallel(points: DataFrame, k_of: dict, group_of: dict, seed: int = DEF
     model's current candidates. Candidates are then weighted by the points
     nearest to them and reduced to k centres by k-means++ on the Spark driver.
     Only candidates (about 2k per step and model) leave the executors."""
+    ship_package(points.sparkSession)
     width = max_width(points)
     firsts = {r[by]: r["f"] for r in points.groupBy(by)
               .agg(F.min_by("features", uniform_draw(F.col("line_id"), seed)).alias("f")).collect()}

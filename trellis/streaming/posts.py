@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trellis.sources.statuses import read_status_stream
 from trellis.sources.tables import STATUSES
 from trellis.streaming.runner import StreamPaths, run_until_done, with_trigger
+from trellis.session import ship_package
 
 # How long a post_id is remembered after its first delivery.
 DEDUP_HORIZON = "10 minutes"
@@ -89,6 +90,7 @@ def first_deliveries(stream: DataFrame, horizon: str = DEDUP_HORIZON,
     post is remembered until the arrival-time watermark passes its first
     delivery plus ``horizon``: state is bounded by the posts of one horizon,
     and the state store checkpoints it with the query."""
+    ship_package(stream.sparkSession)
     keyed = (stream.withWatermark("received_at", horizon)
              .withColumn("_bucket", F.pmod(F.xxhash64("post_id"), F.lit(buckets))))
     session_tz = stream.sparkSession.conf.get("spark.sql.session.timeZone")
