@@ -119,3 +119,33 @@ def test_fit_laws(spark, small_dir):
         assert 1 <= len(mine) <= 3
         assert sum(r["n_points"] for r in mine) == v["count"]
         assert len({r["cost"] for r in mine}) == 1
+
+
+def test_fit_recovers_planted_groups(spark, mid_dir):
+    # Four well-separated groups built from the embeddings table: the label
+    # shifts the first two coordinates by 10 along each axis.
+    emb = spark.read.parquet(f"{mid_dir}/embeddings.parquet")
+    blobs = emb.select(
+        F.col("vec_id").alias("line_id"), F.lit("blobs").alias("point_set"),
+        (F.col("label") % 4).alias("truth"),
+        F.array(F.col("embedding")[0].cast("double") + 10 * (F.col("label") % 2),
+                F.col("embedding")[1].cast("double") + 10 * (F.floor(F.col("label") / 2) % 2),
+                F.col("embedding")[2].cast("double")).alias("features"))
+    models = kmeans.fit(blobs, 4, 20, seed=1)
+    assigned = kmeans.assign_models(blobs, models)
+    pairs = {(r["truth"], r["cluster"]) for r in assigned.select("truth", "cluster").distinct().collect()}
+    assert len(pairs) == 4
+    assert len({t for t, _ in pairs}) == 4 and len({c for _, c in pairs}) == 4
+
+
+def test_prediction_pairs(spark, small_dir):
+    from trellis.plans import datasets, pairs
+    got = pairs.prediction_pairs(spark, small_dir)
+    reg = got.where("kind = 'regression'").select(
+        F.col("source").alias("path"), F.col("item").cast("int").alias("line_no"), "prediction", "label")
+    want = datasets.linear_predict(spark, small_dir)
+    assert reg.count() == want.count()
+    assert reg.exceptAll(want.select(*reg.columns)).count() == 0
+    clusters = got.where("kind = 'clustering'")
+    assert clusters.count() == clustering.vector_load(spark, small_dir).count()
+    assert clusters.where(F.col("prediction").isNull() | F.col("label").isNotNull()).count() == 0
