@@ -115,10 +115,26 @@ def _partial_stats(models: Models, by: str):
     return run
 
 
+# Per-task partial statistics are collected directly (one stage) while
+# tasks x clusters stays below this many rows; above it they are merged by
+# a shuffle first.
+DIRECT_PARTIALS = 50_000
+
+
 def model_stats(points: DataFrame, models: Models, width: int, by: str = "point_set") -> dict:
     """{(model, cluster): (n_points, sse, sums)} for clusters with points."""
     ship_package(points.sparkSession)
     partial = points.select(by, "features").mapInPandas(_partial_stats(models, by), _STATS_SCHEMA)
+    clusters = sum(len(ids) for _, ids, _ in models.values())
+    if points.rdd.getNumPartitions() * clusters <= DIRECT_PARTIALS:
+        out: dict = {}
+        for r in partial.collect():
+            key = (r["model"], r["cluster"])
+            sums = np.asarray(r["sums"], dtype=float)
+            prev = out.get(key)
+            out[key] = (r["n_points"], r["sse"], sums) if prev is None else \
+                (prev[0] + r["n_points"], prev[1] + r["sse"], prev[2] + sums)
+        return {k: (n, sse, list(v)) for k, (n, sse, v) in out.items()}
     merged = grouped_vector_sums(partial, ["model", "cluster"], "sums", width,
                                  [F.sum("n_points").alias("n_points"), F.sum("sse").alias("sse")])
     rows = collect_summary(merged, what="cluster statistics")
