@@ -83,3 +83,36 @@ def test_post_stream_and_dedup_resume_after_new_input(spark, small_dir, scratch)
     firsts = P.read_table_output(spark, dedup.output)
     assert firsts.count() == statuses.select("post_id").distinct().count()
     assert firsts.groupBy("post_id").count().where("count > 1").count() == 0
+
+
+def test_windows_emitted_once_complete_and_late_posts_dropped(spark, scratch):
+    # Made-up posts for the test: (file, second after 2024-01-01 00:00 UTC, text).
+    posts = [(0, 0, "#a #b #a"), (0, 1, "#A #b, mid#x #"), (0, 2, "#b  #c"), (0, 9, "#a\n#z"),
+             (0, 10, "#a"), (1, 60, "no tags"), (2, 120, "#flush"), (3, 3, "#late1")]
+    source = os.path.join(scratch, "source")
+    for f in range(4):
+        rows = [(i, 1, s, t) for i, (ff, s, t) in enumerate(posts) if ff == f]
+        df = spark.createDataFrame(rows, "post_id long, user_id long, s long, text string").select(
+            "post_id", "user_id",
+            F.timestamp_seconds(F.lit(1704067200) + F.col("s")).alias("created_at"),
+            F.timestamp_seconds(F.lit(1704067200) + F.col("s")).alias("received_at"),
+            F.lit("en").alias("lang"), "text")
+        df.coalesce(1).write.mode("append").parquet(source)
+    paths = StreamPaths(source=source, output=os.path.join(scratch, "out"),
+                        checkpoint=os.path.join(scratch, "cp"), file_glob="*.parquet",
+                        max_files_per_trigger=1)
+    from trellis.streaming.runner import run_until_done
+    run_until_done(trending.start_trending(spark, paths, None, trending.array_report(),
+                                           delay="0 seconds", available_now=True))
+    got = {int(r["window_start"].timestamp()) - 1704067200: (r["total_tags"], [tuple(t) for t in r["top_tags"]])
+           for r in trending.read_batches(spark, paths.output).collect()}
+    first = [("#a", 2), ("#", 1), ("#A", 1), ("#b", 1), ("#b,", 1)]
+    middle = [("#a", 2), ("#b", 2), ("#", 1), ("#A", 1), ("#b,", 1), ("#c", 1)]
+    assert got[-8] == (5, first)
+    assert got[-6] == got[-4] == got[-2] == (6, middle)
+    assert got[0] == (7, [("#a", 2), ("#b", 2), ("#", 1), ("#A", 1), ("#a\n#z", 1), ("#b,", 1), ("#c", 1)])
+    assert got[2] == (4, [("#a", 1), ("#a\n#z", 1), ("#b", 1), ("#c", 1)])
+    assert got[4] == got[6] == got[8] == (2, [("#a", 1), ("#a\n#z", 1)])
+    assert got[10] == (1, [("#a", 1)])
+    assert set(got) == {-8, -6, -4, -2, 0, 2, 4, 6, 8, 10}
+    assert trending.read_batches(spark, paths.output).count() == len(got)
