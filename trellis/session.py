@@ -40,9 +40,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs that need scratch space (stream checkpoints, exported files)
     write below it, so every executor and the Spark driver see the same files.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        # A single-machine session: its own temporary folder is shared by
+        # everything that runs in it.
+        import tempfile
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder "
