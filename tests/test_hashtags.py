@@ -61,7 +61,6 @@ def _posts(spark, rows):
         [(i, 7, s, t) for i, (s, t) in enumerate(rows)],
         "post_id long, user_id long, s long, text string",
     ).select("post_id", "user_id", F.timestamp_seconds(F.lit(1704067200) + F.col("s")).alias("received_at"),
-             F.col("received_at").alias("created_at") if False else
              F.timestamp_seconds(F.lit(1704067200) + F.col("s")).alias("created_at"), "text")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trellis.functions.draws import uniform_draw
 from trellis.functions.numbers import as_float32
 
 # Credit rating scores: exactly 'A', exactly 'B', anything else (null too).
@@ -77,10 +78,13 @@ def generate_applicants(spark, n: int, seed: int = 42):
     steps of 1,000; age uniform over 18..107. Each column takes its own
     salted draw from the row id, so the table is reproducible from the seed
     and independent of partitioning: person_id, rating, income, age."""
-    from trellis.functions.draws import uniform_draw
     ids = spark.range(n).withColumnRenamed("id", "person_id")
     key = F.col("person_id")
-    pick = lambda salt, k: F.floor(uniform_draw(key, seed * 1000 + salt) * F.lit(k)).cast("int")
+
+    def pick(salt: int, k: int) -> Column:
+        """A uniform integer in [0, k) from the column's own salted draw."""
+        return F.floor(uniform_draw(key, seed * 1000 + salt) * F.lit(k)).cast("int")
+
     return ids.select(
         "person_id",
         F.element_at(F.array(F.lit("A"), F.lit("B"), F.lit("C")), pick(1, 3) + 1).alias("rating"),

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -152,7 +154,6 @@ def run_regression(spark: SparkSession, lines: DataFrame, iterations: int = line
     width = feature_width(header)
     rows = collect_summary(linear.moments(labelled.where("train"), "path", width),
                            what="regression moments")
-    import numpy as np
     weights: dict = {}
     failed: dict = {}
     for r in rows:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,7 +48,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root and sc.master.startswith("local"):
         # A single-machine session: its own temporary folder is shared by
         # everything that runs in it.
-        import tempfile
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
         root = sc.getCheckpointDir()
     if not root:
@@ -71,10 +73,6 @@ def ship_package(spark: SparkSession) -> None:
     reference, so executors must be able to import it. This zips the
     installed package once per Spark context and adds it with
     ``addPyFile``, which distributes it to every executor."""
-    import os
-    import shutil
-    import tempfile
-
     sc = spark.sparkContext
     key = sc.applicationId
     if key in _SHIPPED:
