@@ -94,6 +94,13 @@ def test_loan_job(spark, mid_dir, scratch):
     assert any(f.startswith("part-") for f in os.listdir(f"{scratch}/csv"))
     again = loans.run_loan_job(spark, applicants, f"{scratch}/csv", f"{scratch}/merged2")
     assert spark.read.text(f"{scratch}/csv").count() == again.n_test
+    test_x = np.array([feats[p][0] for p in complete if sides[p] == "test"])
+    test_y = np.array([feats[p][1] for p in complete if sides[p] == "test"])
+    want_rmse = float(np.sqrt(np.mean((test_x @ w - test_y) ** 2)))
+    assert result.rmse == pytest.approx(want_rmse, rel=1e-9)
+    report = loans.loan_rmse(spark, mid_dir).first()
+    assert (report["n_train"], report["n_test"]) == (result.n_train, result.n_test)
+    assert report["rmse"] == pytest.approx(want_rmse, rel=1e-9)
 
 
 def test_predictions_csv_round_trip(spark, mid_dir, scratch):

@@ -83,12 +83,19 @@ class LoanResult:
     merged_dir: str
 
 
-def run_loan_job(spark: SparkSession, applicants: DataFrame, csv_dir: str, merged_dir: str,
-                 iterations: int = linear.ITERATIONS, seed: int = DEFAULT_SEED) -> LoanResult:
-    """Turn applicants into three features and a capped probability label,
-    fit a linear model on about 80%, predict the rest, export the test
-    predictions as headerless 'prediction,label' CSV (replacing earlier
-    output) and compact those part files into one file, keeping them.
+@dataclass
+class LoanModel:
+    """A fitted loan model and the labelled applicants it was fitted on."""
+    labelled: DataFrame       # person_id, ..., features, label, train (persisted)
+    weights: list
+    n_train: int
+    n_test: int
+
+
+def fit_loan_model(spark: SparkSession, applicants: DataFrame,
+                   iterations: int = linear.ITERATIONS, seed: int = DEFAULT_SEED) -> LoanModel:
+    """Label applicants, split them about 80/20 and fit the linear model on
+    the training part (one moments aggregation, then the recurrence).
 
     Scaling uses maxima over all rows, before the split. Rows with a null
     feature are left out."""
@@ -103,14 +110,42 @@ def run_loan_job(spark: SparkSession, applicants: DataFrame, csv_dir: str, merge
     m = linear.moments(labelled.where("train").withColumn("_g", F.lit("all")), "_g", 3).first()
     w = linear.gradient_descent(np.array(m["xtx"], dtype=float).reshape(3, 3),
                                 np.array(m["xty"], dtype=float), iterations)
-    predictions = (labelled.where(~F.col("train"))
-                   .select("person_id", linear.predict_with(F.col("features"), list(w)).alias("prediction"),
-                           "label"))
+    return LoanModel(labelled, [float(v) for v in w], n_train, n_test)
+
+
+def held_out_predictions(model: LoanModel) -> DataFrame:
+    """person_id, prediction, label for the test part."""
+    return (model.labelled.where(~F.col("train"))
+            .select("person_id", linear.predict_with(F.col("features"), model.weights).alias("prediction"),
+                    "label"))
+
+
+def run_loan_job(spark: SparkSession, applicants: DataFrame, csv_dir: str, merged_dir: str,
+                 iterations: int = linear.ITERATIONS, seed: int = DEFAULT_SEED) -> LoanResult:
+    """Turn applicants into three features and a capped probability label,
+    fit a linear model on about 80%, predict the rest, export the test
+    predictions as headerless 'prediction,label' CSV (replacing earlier
+    output) and compact those part files into one file, keeping them."""
+    model = fit_loan_model(spark, applicants, iterations, seed)
+    predictions = held_out_predictions(model)
     err = (F.col("prediction") - F.col("label"))
-    rmse = predictions.agg(F.sqrt(F.avg(err * err))).first()[0] if n_test else None
+    rmse = predictions.agg(F.sqrt(F.avg(err * err))).first()[0] if model.n_test else None
     write_pairs(predictions, csv_dir)
     compact_text(spark, csv_dir, merged_dir, 1)
-    return LoanResult(predictions, n_train, n_test, rmse, [float(v) for v in w], csv_dir, merged_dir)
+    return LoanResult(predictions, model.n_train, model.n_test, rmse, model.weights,
+                      csv_dir, merged_dir)
+
+
+def loan_rmse(spark: SparkSession, tables_dir: str,
+              iterations: int = linear.ITERATIONS, seed: int = DEFAULT_SEED) -> DataFrame:
+    """One row: n_train, n_test and the held-out RMSE of the loan model
+    (null when the test part is empty)."""
+    model = fit_loan_model(spark, _applicants(spark, tables_dir), iterations, seed)
+    err = F.col("prediction") - F.col("label")
+    return (held_out_predictions(model)
+            .agg(F.sqrt(F.avg(err * err)).alias("rmse"))
+            .select(F.lit(model.n_train).cast("long").alias("n_train"),
+                    F.lit(model.n_test).cast("long").alias("n_test"), "rmse"))
 
 
 def loan_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
