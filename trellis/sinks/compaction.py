@@ -11,7 +11,8 @@ from trellis.sources.text_files import read_lines
 def compact_text(spark: SparkSession, src: str, dst: str, n: int = 1) -> None:
     """Merge every line below ``src`` into exactly ``n`` files in ``dst``.
 
-    The source is left unchanged and the destination may not lie inside it.
+    The source is left unchanged and the destination may not lie inside it;
+    an existing destination is refused rather than overwritten.
     Lines are moved byte for byte (split on '\\n' only); their order is not
     kept. Rows are spread round-robin over n tasks, so all n files are
     written in parallel and none is empty unless there are fewer than n
@@ -21,7 +22,7 @@ def compact_text(spark: SparkSession, src: str, dst: str, n: int = 1) -> None:
         raise ValueError("n must be at least 1")
     check_not_inside(dst, src)
     lines = read_lines(spark, src)
-    (lines.repartition(n).write.mode("overwrite")
+    (lines.repartition(n).write.mode("errorifexists")
      .option("lineSep", "\n")
      .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
      .text(dst))

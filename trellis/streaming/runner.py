@@ -43,15 +43,6 @@ def run_until_done(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def batch_writer(output: str):
-    """A foreachBatch function writing each micro-batch's rows to
-    ``<output>/batch_id=<id>``, replacing whatever a failed attempt of the
-    same batch left there, so a retried batch writes nothing twice."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
-    return write
-
-
 def read_batches(spark: SparkSession, output: str, schema=None) -> DataFrame:
     """The union of all batches written by :func:`batch_writer`, without the
     batch_id column."""
