@@ -44,7 +44,7 @@ def run_until_done(query: StreamingQuery) -> StreamingQuery:
 
 
 def read_batches(spark: SparkSession, output: str, schema=None) -> DataFrame:
-    """The union of all batches written by :func:`batch_writer`, without the
+    """The union of all batches written under ``<output>/batch_id=<id>``, without the
     batch_id column."""
     reader = spark.read
     if schema is not None:
