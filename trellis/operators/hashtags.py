@@ -134,29 +134,38 @@ def top_k(counts: DataFrame, k: int = TOP_K) -> DataFrame:
     return rank_tags(counts).where(F.col("rank") <= k)
 
 
+def _ranked_with_totals(counts: DataFrame, k: int) -> DataFrame:
+    """Top-k rows of each window with the window's distinct-tag total.
+
+    Rank and total come from one window pass over the counts partitioned by
+    window_start, so the counts (and the text scan beneath them) are
+    computed once; a separate totals aggregate would plan the whole
+    tokenising pipeline a second time."""
+    w = Window.partitionBy("window_start")
+    ranked = (counts
+              .withColumn("rank", F.row_number().over(
+                  w.orderBy(F.desc("n"), F.asc("tag"))).cast("int"))
+              .withColumn("total_tags", F.count(F.lit(1)).over(w)))
+    return ranked.where(F.col("rank") <= k)
+
+
 def top_k_with_totals(counts: DataFrame, k: int = TOP_K) -> DataFrame:
     """Top-k rows of each window next to the window's distinct-tag total:
-    window_start, window_end, rank, tag, n, total_tags.
-
-    The total is a separate aggregate joined on the window, so the top-k cut
-    still happens before any shuffle of the ranked rows."""
-    top = top_k(counts, k)
-    totals = window_totals(counts).drop("window_end")
-    return (top.join(totals, "window_start")
-            .select("window_start", "window_end", "rank", "tag", "n", "total_tags"))
+    window_start, window_end, rank, tag, n, total_tags."""
+    return _ranked_with_totals(counts, k).select(
+        "window_start", "window_end", "rank", "tag", "n", "total_tags")
 
 
 def top_k_arrays(counts: DataFrame, k: int = TOP_K) -> DataFrame:
     """One row per window: window_start, window_end, total_tags and top_tags,
     the first k tags in rank order as ARRAY<STRUCT<tag, n>>."""
-    ranked = top_k(counts, k)
+    ranked = _ranked_with_totals(counts, k)
     tops = (ranked.groupBy("window_start", "window_end")
-            .agg(F.sort_array(F.collect_list(F.struct("rank", "tag", "n"))).alias("ranked")))
-    totals = window_totals(counts).drop("window_end")
-    return (tops.join(totals, "window_start")
-            .select("window_start", "window_end", "total_tags",
-                    F.transform("ranked", lambda r: F.struct(r["tag"].alias("tag"), r["n"].alias("n")))
-                    .alias("top_tags")))
+            .agg(F.first("total_tags").alias("total_tags"),
+                 F.sort_array(F.collect_list(F.struct("rank", "tag", "n"))).alias("ranked")))
+    return tops.select("window_start", "window_end", "total_tags",
+                       F.transform("ranked", lambda r: F.struct(r["tag"].alias("tag"), r["n"].alias("n")))
+                       .alias("top_tags"))
 
 
 # -- sketches ----------------------------------------------------------------------
