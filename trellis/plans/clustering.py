@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trellis.operators import kmeans
-from trellis.sources.points import classify_points, load_vectors, malformed_lines
+from trellis.sources.points import (classify_points, load_vectors, malformed_lines,
+                                    set_widths, tokenize_points)
+from trellis.summaries import materialize_small
 from trellis.sources.tables import read_table
 
 DEFAULT_K = 5
@@ -36,20 +38,24 @@ def malformed_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def point_set_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per point set: line counts, width and per-dimension min, max, mean."""
-    classified = classify_points(read_table(spark, tables_dir, "point_lines"))
-    counts = classified.groupBy("point_set").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.count_if("valid").alias("n_valid"))
-    valid = classified.where("valid").select("point_set", "features", "width")
-    # Widths are small integers; the widest set fixes how many per-dimension
-    # aggregates are needed (one small aggregate).
-    wmax = valid.agg(F.max("width")).first()[0] or 0
+    """Per point set: line counts, width and per-dimension min, max, mean.
+
+    The widths are collected once (one row per set) and fix how many
+    per-dimension aggregates are needed; counts and statistics then come
+    from a single aggregation over the classified lines."""
+    lines = read_table(spark, tables_dir, "point_lines")
+    widths = materialize_small(set_widths(tokenize_points(lines)))
+    classified = classify_points(lines, widths)
+    wmax = max([r["width"] for r in widths.collect()], default=0) if widths is not None else \
+        classified.agg(F.max("width")).first()[0] or 0
+    valid = F.col("valid")
     x = F.col("features")
-    aggs = [F.max("width").alias("width")]
+    aggs = [F.count(F.lit(1)).alias("n_lines"), F.count_if(valid).alias("n_valid"),
+            F.max(F.when(valid, F.col("width"))).alias("width")]
     for i in range(wmax):
-        xi = F.try_element_at(x, F.lit(i + 1))
+        xi = F.when(valid, F.try_element_at(x, F.lit(i + 1)))
         aggs += [F.min(xi).alias(f"_mn{i}"), F.max(xi).alias(f"_mx{i}"), F.avg(xi).alias(f"_av{i}")]
-    stats = valid.groupBy("point_set").agg(*aggs)
+    stats = classified.groupBy("point_set").agg(*aggs)
     w = F.col("width")
 
     def arr(prefix: str):
@@ -57,13 +63,11 @@ def point_set_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
             return F.lit(None).cast("array<double>")
         return F.slice(F.array(*[F.col(f"{prefix}{i}") for i in range(wmax)]), 1, w)
 
-    stats = stats.select("point_set", w.cast("int").alias("width"),
-                         arr("_mn").alias("min_values"), arr("_mx").alias("max_values"),
-                         arr("_av").alias("mean_values"))
-    return (counts.join(stats, "point_set", "left")
-            .select("point_set", "n_lines", "n_valid",
-                    (F.col("n_lines") - F.col("n_valid")).alias("n_malformed"),
-                    "width", "min_values", "max_values", "mean_values"))
+    return stats.select("point_set", "n_lines", "n_valid",
+                        (F.col("n_lines") - F.col("n_valid")).alias("n_malformed"),
+                        w.cast("int").alias("width"),
+                        arr("_mn").alias("min_values"), arr("_mx").alias("max_values"),
+                        arr("_av").alias("mean_values"))
 
 
 def kmeans_assign(spark: SparkSession, tables_dir: str) -> DataFrame:

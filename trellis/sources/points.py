@@ -58,14 +58,15 @@ def set_widths(tokenized: DataFrame) -> DataFrame:
             .agg(F.max_by("n_tok", F.struct(F.col("count"), -F.col("n_tok"))).alias("width")))
 
 
-def classify_points(lines: DataFrame) -> DataFrame:
+def classify_points(lines: DataFrame, widths: DataFrame | None = None) -> DataFrame:
     """Every line with ``valid``, ``width`` and ``reason`` (null when valid).
 
     The per-set widths are a tiny summary; they are broadcast to the lines,
     so a set holding most of the lines is not funnelled into one task.
+    ``widths`` may be given when the caller has already computed them.
     """
     tok = tokenize_points(lines)
-    widths = set_widths(tok)
+    widths = set_widths(tok) if widths is None else widths
     joined = attach_summary(tok, widths, "point_set", how="left")
     reason = (F.when(F.col("local_reason").isNotNull(), F.col("local_reason"))
               .when(F.col("n_tok") != F.col("width"), F.lit("width_mismatch")))
