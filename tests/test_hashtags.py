@@ -95,3 +95,13 @@ def test_cooccurrence_ignores_redeliveries(spark):
     posts = posts.withColumn("post_id", F.lit(5).cast("long"))
     rows = H.cooccurrence(posts).collect()
     assert [(r["tag_a"], r["tag_b"], r["n_posts"]) for r in rows] == [("#x", "#y", 1)]
+
+
+def test_casefold_laws(spark):
+    # Made-up tags: composed and decomposed e-acute, case variants, sharp s.
+    texts = ["#Café #CAFÉ", "#Café", "#straße #STRASSE", "#İz"]
+    posts = _posts(spark, [(i, t) for i, t in enumerate(texts)])
+    got = {r["tag_key"]: (r["n"], r["n_variants"]) for r in H.casefold_counts(posts).collect()}
+    assert got["#café"] == (3, 3)
+    assert got["#straße"] == (1, 1) and got["#strasse"] == (1, 1)
+    assert got["#i̇z"] == (1, 1)

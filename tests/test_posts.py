@@ -63,3 +63,13 @@ def test_preview_positions_are_dense(spark, mid_dir):
     df = posts.stream_preview(spark, mid_dir)
     per = df.groupBy("batch_start").agg(F.max("position").alias("m"), F.count("*").alias("c"))
     assert per.where("m != c").count() == 0
+
+
+def test_preview_ties_order_by_text_nulls_first(spark):
+    from trellis.operators.arrivals import batch_preview
+    # Made-up rows: two different rows share received_at and post_id.
+    rows = [(1, 0, "b"), (1, 0, None), (2, 0, "a"), (0, 1, "z")]
+    df = spark.createDataFrame(rows, "post_id long, s long, text string").select(
+        "post_id", F.timestamp_seconds(F.lit(1704067200) + F.col("s")).alias("received_at"), "text")
+    got = [(r["position"], r["post_id"], r["text"]) for r in batch_preview(df).orderBy("position").collect()]
+    assert got == [(1, 1, None), (2, 1, "b"), (3, 2, "a"), (4, 0, "z")]
