@@ -99,9 +99,9 @@ def test_cooccurrence_ignores_redeliveries(spark):
 
 def test_casefold_laws(spark):
     # Made-up tags: composed and decomposed e-acute, case variants, sharp s.
-    texts = ["#Café #CAFÉ", "#Café", "#straße #STRASSE", "#İz"]
+    texts = ["#Caf\u00e9 #CAF\u00c9", "#Cafe\u0301", "#stra\u00dfe #STRASSE", "#\u0130z"]
     posts = _posts(spark, [(i, t) for i, t in enumerate(texts)])
     got = {r["tag_key"]: (r["n"], r["n_variants"]) for r in H.casefold_counts(posts).collect()}
-    assert got["#café"] == (3, 3)
-    assert got["#straße"] == (1, 1) and got["#strasse"] == (1, 1)
-    assert got["#i̇z"] == (1, 1)
+    assert got["#caf\u00e9"] == (3, 3)
+    assert got["#stra\u00dfe"] == (1, 1) and got["#strasse"] == (1, 1)
+    assert got["#i\u0307z"] == (1, 1)
