@@ -141,10 +141,10 @@ def model_stats(points: DataFrame, models: Models, width: int, by: str = "point_
     return {(r["model"], r["cluster"]): (r["n_points"], r["sse"], r["sums"]) for r in rows}
 
 
-def max_width(points: DataFrame) -> int:
-    """Widest feature vector (one small aggregate)."""
-    w = points.agg(F.max(F.size("features"))).first()[0]
-    return int(w or 0)
+def models_width(models: Models) -> int:
+    """Widest centre of any model; centres have their group's point width,
+    so this bounds every point the models see without a pass over them."""
+    return max((c.shape[1] for _, _, c in models.values()), default=0)
 
 
 # -- per-row assignment ----------------------------------------------------------------
@@ -217,7 +217,7 @@ def lloyd(points: DataFrame, models: Models, rounds: int, by: str = "point_set",
     to its points' mean; a centre without points stays. With a tolerance,
     rounds stop once no centre moves farther than it. ``points`` should be
     persisted by the caller. Returns (models, rounds run)."""
-    width = max_width(points) if width is None else width
+    width = models_width(models) if width is None else width
     models = dict(models)
     done = 0
     for _ in range(rounds):
@@ -245,7 +245,7 @@ def report_frame(spark: SparkSession, points: DataFrame, models: Models, by: str
                  width: int | None = None) -> DataFrame:
     """Per centre of every model: model, <by>, cluster, center, n_points, sse
     and cost (the model's total squared error)."""
-    width = max_width(points) if width is None else width
+    width = models_width(models) if width is None else width
     stats = model_stats(points, models, width, by)
     rows = []
     for key, (group, ids, cents) in models.items():
@@ -335,9 +335,9 @@ def init_parallel(points: DataFrame, k_of: dict, group_of: dict, seed: int = DEF
     nearest to them and reduced to k centres by k-means++ on the Spark driver.
     Only candidates (about 2k per step and model) leave the executors."""
     ship_package(points.sparkSession)
-    width = max_width(points)
     firsts = {r[by]: r["f"] for r in points.groupBy(by)
               .agg(F.min_by("features", uniform_draw(F.col("line_id"), seed)).alias("f")).collect()}
+    width = max((len(f) for f in firsts.values()), default=0)
     cands = {key: np.asarray([firsts[group_of[key]]], dtype=float)
              for key in k_of if group_of[key] in firsts}
     for step in range(steps):
@@ -412,7 +412,7 @@ def lloyd_from_table(points: DataFrame, centroids: DataFrame, rounds: int,
     models = models_from_table(centroids, by)
     points = points.select("line_id", by, "features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        width = max_width(points)
+        width = models_width(models)
         final, _ = lloyd(points, models, rounds, by, None, width)
         return report_frame(spark, points, final, by, width).select(
             by, "cluster", "center", "n_points", "sse")
