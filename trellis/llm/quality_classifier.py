@@ -27,6 +27,7 @@ MAX_TRAINING_TEXTS = 20_000
 LEARNERS = 4
 PASSES = 4
 KEEP_SCORE = 0.7
+SAME_WORD_AGAIN = 1
 
 
 class Ftrl(NamedTuple):
@@ -44,9 +45,11 @@ class Ftrl(NamedTuple):
 
 def features(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     """Slots of all words and word pairs, grouped by document, and the offset
-    of each document's first. Slot 0 is the constant term, once a document."""
+    of each document's first. Slot 0 is the constant term, once a document. All
+    pairs that repeat a word share a slot, so that stuttering is one feature."""
     found = words(chunk, fold_case=False)
     pairs, first = word_ngrams(found, 2)
+    pairs[found.hash[first] == found.hash[first + 1]] = SAME_WORD_AGAIN
     every = np.arange(chunk.n_docs)
     slots = np.concatenate((np.zeros(chunk.n_docs, np.int64),
                             (found.hash % np.uint64(SLOTS - 1)).astype(np.int64) + 1,
