@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from trellis.llm.matching import matching_components
 from trellis.llm.scratch import stored
-from trellis.llm.wordhash import chunks, mix, shingle_sets
+from trellis.llm.wordhash import chunks, mix, parity_sketches, shingle_sets
 from trellis.session import ship_package
 
 SIMILARITY_PERCENT = 80
@@ -62,7 +62,7 @@ def shingle_counts(docs: DataFrame, text: str, buckets: int = COUNT_BUCKETS) ->
 
 def shingle_prefixes(docs: DataFrame, doc_id: str, text: str, percent: int) -> DataFrame:
     """Per document: set size ``n``, set hash, prefix shingles from rare to
-    common, and the hash of that prefix."""
+    common, the hash of that prefix, and a sketch of the set."""
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, text))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +70,8 @@ def shingle_prefixes(docs: DataFrame, doc_id: str, text: str, percent: int) -> D
         for batch in batches:
             for chunk in chunks(batch.column(1)):
                 size, whole, front, kept = [], [], [], []
-                for own in shingle_sets(chunk):
+                sets = shingle_sets(chunk)
+                for own in sets:
                     n = len(own)
                     commonness = table[(own % np.uint64(len(table))).astype(np.int64)]
                     own_front = own[np.lexsort((own, commonness))][:n - -(-percent * n // 100) + 1]
@@ -80,6 +81,7 @@ def shingle_prefixes(docs: DataFrame, doc_id: str, text: str, percent: int) -> D
                     kept.append(own_front if n else own)
                 whole = np.array(whole, dtype=np.uint64).reshape(-1, 2)
                 lengths = np.cumsum([0, *map(len, kept)])
+                owner = np.repeat(np.arange(chunk.n_docs), size)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(chunk.first, chunk.n_docs),
                     pa.array(size, pa.int64()),
@@ -88,10 +90,12 @@ def shingle_prefixes(docs: DataFrame, doc_id: str, text: str, percent: int) -> D
                     pa.array(_as_signed(np.array(front, dtype=np.uint64))),
                     pa.ListArray.from_arrays(pa.array(lengths, pa.int32()),
                                              pa.array(_as_signed(np.concatenate(kept)))),
-                ], ["doc_id", "n", "set_a", "set_b", "prefix_hash", "prefix"])
+                    parity_sketches(owner, np.concatenate(sets), chunk.n_docs),
+                ], ["doc_id", "n", "set_a", "set_b", "prefix_hash", "prefix", "sketch"])
 
     return docs.select(F.col(doc_id).cast("long"), text).mapInArrow(
-        prefixes, "doc_id long, n long, set_a long, set_b long, prefix_hash long, prefix array<long>")
+        prefixes, "doc_id long, n long, set_a long, set_b long, prefix_hash long, prefix array<long>,"
+        "sketch array<long>")
 
 
 def _shared_only(tokens: DataFrame) -> DataFrame:
@@ -142,11 +146,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
              .select(F.lit(0).alias("place"), F.col("prefix_hash").alias("shingle"), *group))
     rows = stored(shared.unionByName(alike).join(classes.select(*group, "rep"), group)
                   .select(F.col("shingle").alias("key"), "place", "n", F.col("rep").alias("node")), "shared-shingles")
-    texts = stored(docs.select(F.col(doc_id).cast("long").alias("node"), F.col(text).alias("text"))
-                   .join(rows.select("node").distinct(), "node").groupBy("node").agg(F.min("text").alias("text")),
-                   "candidate-texts")
+    sketches = sets.select(F.col("doc_id").alias("node"), "sketch")
+    texts = docs.select(F.col(doc_id).cast("long").alias("node"), F.col(text).alias("text"))
+    reached = matching_components(rows, sketches, lambda nodes: texts.join(nodes, "node"), percent)
 
-    reached = matching_components(rows, texts, percent)
     placed = (classes.join(reached.withColumnRenamed("node", "rep"), "rep", "left")
               .select(*key, F.coalesce("component", "rep").alias("component")))
     return (sets.select("doc_id", *key).join(placed, key, "left")

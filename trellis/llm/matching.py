@@ -10,7 +10,7 @@ of similar texts share.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,54 +18,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trellis.llm.components import connected_components
-from trellis.llm.scratch import checkpointed
+from trellis.llm.scratch import checkpointed, stored
 from trellis.llm.wordhash import chunks, common, shingle_sets
 
 
-def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs whose sizes, and the places of the key they share,
-    leave room for enough common shingles."""
+def _candidates(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs that can be similar: their sizes, the places of the key they
+    share and the bits in which their sketches differ leave room for it."""
     enough = F.expr(f"({percent} * (n_a + n_b) + {99 + percent}) div {100 + percent}")
-    return (pairs.where("node_a <> node_b")
+    near = (pairs.where("node_a <> node_b")
             .where(F.greatest("n_a", "n_b") * percent <= F.least("n_a", "n_b") * 100)
             .where(F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b")) >= enough)
-            .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
-            .distinct())
+            .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"),
+                    (F.col("n_a") + F.col("n_b") - 2 * enough).alias("may_differ")).distinct())
+    for side in "ab":
+        near = near.join(sketches.select(F.col("node").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
+    differ = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
+                         lambda total, bits: total + bits)
+    return near.where(differ <= F.col("may_differ")).select("a", "b")
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, texts: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose whole texts reach the threshold."""
 
+    def sets(column: pa.Array) -> Iterator[np.ndarray]:
+        return (found for chunk in chunks(column) for found in shingle_sets(chunk))
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = np.zeros(batch.num_rows, dtype=bool)
-            both = zip(chunks(batch.column(2), 1 << 40), chunks(batch.column(3), 1 << 40))
-            for left, right in both:
-                for i, (x, y) in enumerate(zip(shingle_sets(left), shingle_sets(right))):
-                    shared = common(x, y)
-                    keep[i] = 100 * shared >= percent * (len(x) + len(y) - shared)
+            for i, (x, y) in enumerate(zip(sets(batch.column(2)), sets(batch.column(3)))):
+                shared = common(x, y)
+                keep[i] = 100 * shared >= percent * (len(x) + len(y) - shared)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
-    left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    return (pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
-            .mapInArrow(compare, "a long, b long"))
+    pairs = stored(pairs, "candidate-pairs")
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    found = stored(texts(nodes).groupBy("node").agg(F.min("text").alias("text")), "candidate-texts")
+    for side in "ab":
+        pairs = pairs.join(found.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}")), side)
+    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
-def matching_components(rows: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def matching_components(rows: DataFrame, sketches: DataFrame, texts: Callable[[DataFrame], DataFrame],
+                        percent: int) -> DataFrame:
     """``node`` and ``component`` (its smallest node) of every node that links.
 
     ``rows`` has a row for each ``key`` of a ``node``, with the size ``n`` of the
     node's shingle set and how many of its shingles cannot be shared before
-    this key (``place``). ``texts`` has the ``text`` of each node. Two nodes link
-    if they share a key and the Jaccard similarity of their 5-word shingles
+    this key (``place``). ``sketches`` has the parity ``sketch`` of each node's set,
+    and ``texts`` gives ``node`` and ``text`` for a table of nodes. Two nodes link if
+    they share a key and the Jaccard similarity of their 5-word shingles
     reaches ``percent``.
     """
     front = rows.groupBy("key").agg(F.min(F.struct("place", "node", "n")).alias("front"))
     nearest = rows.join(front, "key").select(
         F.col("front.node").alias("node_a"), F.col("front.n").alias("n_a"), F.col("front.place").alias("place_a"),
         F.col("node").alias("node_b"), F.col("n").alias("n_b"), F.col("place").alias("place_b"))
-    links = checkpointed(_similar(_candidates(nearest, percent), texts, percent))
+    links = checkpointed(_similar(_candidates(nearest, sketches, percent), texts, percent))
 
     placed = (rows.join(connected_components(links), "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
@@ -75,5 +85,5 @@ def matching_components(rows: DataFrame, texts: DataFrame, percent: int) -> Data
     left, right = (placed.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "place", "component")))
                    for side in "ab")
     unconnected = left.join(right, "key").where("component_a < component_b")
-    more = _similar(_candidates(unconnected, percent), texts, percent)
+    more = _similar(_candidates(unconnected, sketches, percent), texts, percent)
     return connected_components(links.unionByName(more))

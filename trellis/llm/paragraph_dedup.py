@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from trellis.llm.matching import matching_components
 from trellis.llm.scratch import stored
-from trellis.llm.wordhash import chunks, lines, mix, word_ngrams, words
+from trellis.llm.wordhash import chunks, lines, mix, parity_sketches, word_ngrams, words
 from trellis.session import ship_package
 
 MIN_WORDS = 40
@@ -44,7 +44,8 @@ def _band_keys(grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def paragraphs(docs: DataFrame, doc_id: str, text: str, min_words: int = MIN_WORDS) -> DataFrame:
     """Every paragraph: ``doc_id``, ``line`` (from 0), ``start`` and ``length`` in
-    UTF-8 bytes, number of shingles ``n``, hash of its text, and band keys."""
+    UTF-8 bytes, number of shingles ``n``, hash of its text, band keys, and a sketch of
+    its shingles."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,7 +63,9 @@ def paragraphs(docs: DataFrame, doc_id: str, text: str, min_words: int = MIN_WOR
                 order = np.lexsort((grams, owner))
                 fresh = np.ones(len(order), dtype=bool)
                 fresh[1:] = (grams[order][1:] != grams[order][:-1]) | (owner[order][1:] != owner[order][:-1])
-                size = np.bincount(owner[order][fresh], minlength=len(rows.start))[long]
+                fresh = order[fresh]
+                size = np.bincount(owner[fresh], minlength=len(rows.start))[long]
+                sketches = parity_sketches(np.searchsorted(long, owner[fresh]), grams[fresh], len(long))
                 doc = rows.doc[long]
                 first_line = np.searchsorted(rows.doc, doc)
                 yield pa.RecordBatch.from_arrays([
@@ -74,10 +77,12 @@ def paragraphs(docs: DataFrame, doc_id: str, text: str, min_words: int = MIN_WOR
                     pa.array(rows.hash[long].view(np.int64)),
                     pa.ListArray.from_arrays(pa.array(np.arange(len(long) + 1) * BANDS, pa.int32()),
                                              pa.array(keys.reshape(-1).view(np.int64))),
-                ], ["doc_id", "line", "start", "length", "n", "hash", "bands"])
+                    sketches,
+                ], ["doc_id", "line", "start", "length", "n", "hash", "bands", "sketch"])
 
     return docs.select(F.col(doc_id).cast("long"), text).mapInArrow(
-        scan, "doc_id long, line int, start long, length long, n long, hash long, bands array<long>")
+        scan, "doc_id long, line int, start long, length long, n long, hash long,"
+              "bands array<long>, sketch array<long>")
 
 
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -95,16 +100,21 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     found = stored(paragraphs(docs.where(F.col(doc_id).isNotNull()), doc_id, text, min_words), "paragraphs")
     place = F.struct("doc_id", "line", "start", "length")
     classes = stored(found.groupBy("hash").agg(F.min("n").alias("n"), F.min(place).alias("first"),
-                                               F.first("bands").alias("bands")), "paragraph-classes")
+                                               F.first("bands").alias("bands"), F.first("sketch").alias("sketch")),
+                     "paragraph-classes")
     keys = classes.select(F.explode("bands").alias("key"), F.lit(0).alias("place"), "n", F.col("hash").alias("node"))
     shared = keys.groupBy("key").agg(F.count("*").alias("classes")).where("classes > 1").select("key")
     keys = stored(keys.join(shared, "key", "left_semi"), "colliding-paragraphs")
-    wanted = classes.join(keys.select(F.col("node").alias("hash")).distinct(), "hash", "left_semi").select("hash", "first.*")
     line = F.decode(F.substring(F.encode(F.col(text), "UTF-8"), F.col("start").cast("int") + 1,
                                 F.col("length").cast("int")), "UTF-8")
-    texts = stored(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text)).join(wanted, "doc_id")
-                   .groupBy(F.col("hash").alias("node")).agg(F.min(line).alias("text")), "paragraph-texts")
-    reached = matching_components(keys, texts, SIMILARITY_PERCENT)
+
+    def texts(nodes: DataFrame) -> DataFrame:
+        wanted = classes.join(nodes, F.col("hash") == F.col("node"), "left_semi").select("hash", "first.*")
+        return (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text)).join(wanted, "doc_id")
+                .select(F.col("hash").alias("node"), line.alias("text")))
+
+    sketches = classes.select(F.col("hash").alias("node"), "sketch")
+    reached = matching_components(keys, sketches, texts, SIMILARITY_PERCENT)
     classes = (classes.select("hash", "first").join(reached.withColumnRenamed("node", "hash"), "hash", "left")
                .select("hash", "first", F.coalesce("component", "hash").alias("passage_id")))
     occurrences = found.select("doc_id", "line", "start", "length", "hash").distinct()

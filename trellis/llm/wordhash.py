@@ -183,3 +183,17 @@ def has_word(chunk: Chunk, found: Spans) -> np.ndarray:
     if not len(found.start):
         return np.zeros(0, dtype=bool)
     return np.add.reduceat((~_SPACE[chunk.data]).astype(np.int64), found.start) > 0
+
+
+SKETCH_BITS = 512
+
+
+def parity_sketches(owner: np.ndarray, elements: np.ndarray, count: int) -> pa.Array:
+    """A 512-bit sketch of each set, as a list of eight longs.
+
+    Bit i tells whether an odd number of the set's distinct elements fall on i. So
+    two sets differ in at least as many elements as their sketches do in bits."""
+    slots = owner * SKETCH_BITS + (elements % np.uint64(SKETCH_BITS)).astype(np.int64)
+    odd = (np.bincount(slots, minlength=count * SKETCH_BITS) & 1).astype(np.uint8)
+    longs = np.packbits(odd).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(count + 1) * (SKETCH_BITS // 64), pa.int32()), pa.array(longs))
