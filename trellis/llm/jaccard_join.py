@@ -148,7 +148,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   .select(F.col("shingle").alias("key"), "place", "n", F.col("rep").alias("node")), "shared-shingles")
     sketches = sets.select(F.col("doc_id").alias("node"), "sketch")
     texts = docs.select(F.col(doc_id).cast("long").alias("node"), F.col(text).alias("text"))
-    reached = matching_components(rows, sketches, lambda nodes: texts.join(nodes, "node"), percent)
+    reached = matching_components(rows, texts, percent, sketches)
 
     placed = (classes.join(reached.withColumnRenamed("node", "rep"), "rep", "left")
               .select(*key, F.coalesce("component", "rep").alias("component")))

@@ -10,7 +10,7 @@ of similar texts share.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,26 +19,52 @@ from pyspark.sql import functions as F
 
 from trellis.llm.components import connected_components
 from trellis.llm.scratch import checkpointed, stored
-from trellis.llm.wordhash import chunks, common, shingle_sets
+from trellis.llm.wordhash import SKETCH_BITS, chunks, common, shingle_sets
 
+FILTER_BITS = 1 << 23
 
-def _candidates(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+
+def _candidates(pairs: DataFrame, sketches: DataFrame | None, percent: int) -> DataFrame:
     """Distinct pairs that can be similar: their sizes, the places of the key they
     share and the bits in which their sketches differ leave room for it."""
     enough = F.expr(f"({percent} * (n_a + n_b) + {99 + percent}) div {100 + percent}")
+    # Spelled out for each long of the sketch, this runs as compiled code.
+    differ = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_BITS // 64))
     near = (pairs.where("node_a <> node_b")
             .where(F.greatest("n_a", "n_b") * percent <= F.least("n_a", "n_b") * 100)
             .where(F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b")) >= enough)
-            .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"),
-                    (F.col("n_a") + F.col("n_b") - 2 * enough).alias("may_differ")).distinct())
+            .withColumn("may_differ", F.col("n_a") + F.col("n_b") - 2 * enough))
+    ends = F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")
+    if sketches is None:
+        return near.where(differ <= F.col("may_differ")).select(*ends).distinct()
+    near = near.select(*ends, "may_differ").distinct()
     for side in "ab":
         near = near.join(sketches.select(F.col("node").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
-    differ = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
-                         lambda total, bits: total + bits)
     return near.where(differ <= F.col("may_differ")).select("a", "b")
 
 
-def _similar(pairs: DataFrame, texts: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+def _only(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose node is in ``nodes``.
+
+    A bitmap of hashed nodes, of one megabyte at any size, first leaves out most
+    other rows, so that their texts need not be shuffled for the join."""
+    slot = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS)) + 1
+    parts = (nodes.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())
+    bitmap = np.zeros((FILTER_BITS // (1 << 15), 1 << 12), dtype=np.uint8)
+    for row in parts:
+        bitmap[row["part"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
+    shared = texts.sparkSession.sparkContext.broadcast(bitmap.reshape(-1))
+
+    @F.arrow_udf("boolean")
+    def wanted(slots: pa.Array) -> pa.Array:
+        at = slots.to_numpy() - 1
+        return pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return texts.where(wanted(slot)).join(nodes, "node")
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose whole texts reach the threshold."""
 
     def sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -54,27 +80,27 @@ def _similar(pairs: DataFrame, texts: Callable[[DataFrame], DataFrame], percent:
 
     pairs = stored(pairs, "candidate-pairs")
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    found = stored(texts(nodes).groupBy("node").agg(F.min("text").alias("text")), "candidate-texts")
+    found = stored(_only(texts, nodes).groupBy("node").agg(F.min("text").alias("text")), "candidate-texts")
     for side in "ab":
         pairs = pairs.join(found.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}")), side)
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
-def matching_components(rows: DataFrame, sketches: DataFrame, texts: Callable[[DataFrame], DataFrame],
-                        percent: int) -> DataFrame:
+def matching_components(rows: DataFrame, texts: DataFrame, percent: int,
+                        sketches: DataFrame | None = None) -> DataFrame:
     """``node`` and ``component`` (its smallest node) of every node that links.
 
     ``rows`` has a row for each ``key`` of a ``node``, with the size ``n`` of the
     node's shingle set and how many of its shingles cannot be shared before
-    this key (``place``). ``sketches`` has the parity ``sketch`` of each node's set,
-    and ``texts`` gives ``node`` and ``text`` for a table of nodes. Two nodes link if
-    they share a key and the Jaccard similarity of their 5-word shingles
-    reaches ``percent``.
+    this key (``place``). The parity ``sketch`` of a node's set stands in its rows
+    or, where a node has many, in ``sketches``. ``texts`` has the ``text`` of at
+    least the nodes in ``rows``. Two nodes link if they share a key and the
+    Jaccard similarity of their 5-word shingles reaches ``percent``.
     """
-    front = rows.groupBy("key").agg(F.min(F.struct("place", "node", "n")).alias("front"))
-    nearest = rows.join(front, "key").select(
-        F.col("front.node").alias("node_a"), F.col("front.n").alias("n_a"), F.col("front.place").alias("place_a"),
-        F.col("node").alias("node_b"), F.col("n").alias("n_b"), F.col("place").alias("place_b"))
+    columns = ["node", "n", "place"] + ["sketch"] * (sketches is None)
+    front = rows.groupBy("key").agg(F.min(F.struct("place", *(c for c in columns if c != "place"))).alias("front"))
+    nearest = rows.join(front, "key").select(*(F.col(f"front.{c}").alias(f"{c}_a") for c in columns),
+                                             *(F.col(c).alias(f"{c}_b") for c in columns))
     links = checkpointed(_similar(_candidates(nearest, sketches, percent), texts, percent))
 
     placed = (rows.join(connected_components(links), "node", "left")
@@ -82,7 +108,7 @@ def matching_components(rows: DataFrame, sketches: DataFrame, texts: Callable[[D
     apart = (placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
              .where("least < most").select("key"))
     placed = placed.join(apart, "key", "left_semi")
-    left, right = (placed.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "place", "component")))
+    left, right = (placed.select("key", *(F.col(c).alias(f"{c}_{side}") for c in (*columns, "component")))
                    for side in "ab")
     unconnected = left.join(right, "key").where("component_a < component_b")
     more = _similar(_candidates(unconnected, sketches, percent), texts, percent)

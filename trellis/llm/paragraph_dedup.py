@@ -102,19 +102,16 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     classes = stored(found.groupBy("hash").agg(F.min("n").alias("n"), F.min(place).alias("first"),
                                                F.first("bands").alias("bands"), F.first("sketch").alias("sketch")),
                      "paragraph-classes")
-    keys = classes.select(F.explode("bands").alias("key"), F.lit(0).alias("place"), "n", F.col("hash").alias("node"))
+    keys = classes.select(F.explode("bands").alias("key"), F.lit(0).alias("place"), "n", F.col("hash").alias("node"),
+                          "sketch")
     shared = keys.groupBy("key").agg(F.count("*").alias("classes")).where("classes > 1").select("key")
     keys = stored(keys.join(shared, "key", "left_semi"), "colliding-paragraphs")
     line = F.decode(F.substring(F.encode(F.col(text), "UTF-8"), F.col("start").cast("int") + 1,
                                 F.col("length").cast("int")), "UTF-8")
-
-    def texts(nodes: DataFrame) -> DataFrame:
-        wanted = classes.join(nodes, F.col("hash") == F.col("node"), "left_semi").select("hash", "first.*")
-        return (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text)).join(wanted, "doc_id")
-                .select(F.col("hash").alias("node"), line.alias("text")))
-
-    sketches = classes.select(F.col("hash").alias("node"), "sketch")
-    reached = matching_components(keys, sketches, texts, SIMILARITY_PERCENT)
+    wanted = keys.select(F.col("node").alias("hash")).distinct().join(classes, "hash").select("hash", "first.*")
+    texts = stored(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text)).join(wanted, "doc_id")
+                   .select(F.col("hash").alias("node"), line.alias("text")), "paragraph-texts")
+    reached = matching_components(keys, texts, SIMILARITY_PERCENT)
     classes = (classes.select("hash", "first").join(reached.withColumnRenamed("node", "hash"), "hash", "left")
                .select("hash", "first", F.coalesce("component", "hash").alias("passage_id")))
     occurrences = found.select("doc_id", "line", "start", "length", "hash").distinct()
