@@ -123,6 +123,8 @@ def lines(chunk: Chunk) -> Spans:
     start = np.union1d(filled, cuts + 1)
     # A newline that ends its document is followed by an empty line, which has no bytes.
     start = start[start < len(chunk.data)]
+    if not len(start):
+        return Spans(start, start, start, np.zeros(0, np.uint64))
     end = np.append(start[1:], len(chunk.data))
     end = end - newline[end - 1]
     codes = chunk.data.astype(np.uint16) + 1
