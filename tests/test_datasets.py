@@ -53,7 +53,7 @@ def test_toy_weights(spark):
     assert got[8] == ([0.0, 0.0], pytest.approx(0.1))
     assert got[11][0] == [1.0, 0.5]
     for n, want in ((1, [0.325, 0.275]), (2, [0.420017, 0.351235]), (100, [0.588582, 0.412929])):
-        w = linear.fit_groups(rows, "path", 2, n)["keel/toy.dat"]
+        w = linear.fit_groups(rows, "path", n).first()["w"]
         assert np.allclose(w, want, atol=1e-6)
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 # fraction), optional exponent. Spark's string-to-double cast alone would also
 # accept 'NaN', 'Infinity', hex floats and a trailing 'd' or 'f'.
 NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
-DECIMAL_PATTERN = f"^{NUMBER}$"
+# "\\z" is the very end; "$" would also match before a final line break.
+DECIMAL_PATTERN = rf"^{NUMBER}\z"
 
 _INF = float("inf")
 

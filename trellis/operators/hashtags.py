@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from trellis.functions.text import hashtag_tokens
 from trellis.functions.timebuckets import bucket_start, sliding_window_starts
-from trellis.session import ship_package
+from trellis.session import fresh_scratch, ship_package
 
 WINDOW_SECONDS = 10
 SLIDE_SECONDS = 2
@@ -222,15 +222,14 @@ def heavy_hitters(posts: DataFrame, support: float = 0.005,
     schema = T.StructType([T.StructField("tag", T.StringType()),
                            T.StructField("n_est", T.LongType())])
     summaries = tags.mapInPandas(_misra_gries(counters), schema)
-    merged = summaries.groupBy("tag").agg(F.sum("n_est").alias("n_est"))
-    # The grand total is exactly one row (the null-tag group); it is attached
-    # to every summary row by a broadcast join on a constant key.
-    total = (merged.where(F.col("tag").isNull())
-             .select(F.lit(1).alias("_one"), F.col("n_est").alias("n_total")))
-    return (merged.where(F.col("tag").isNotNull()).withColumn("_one", F.lit(1))
-            .join(F.broadcast(total), "_one")
-            .where(F.col("n_est") >= F.lit(support - epsilon) * F.col("n_total"))
-            .select("tag", "n_est"))
+    # The summaries are stored, so that the total (the rows without a tag) and
+    # the tags above it come from one pass over the posts.
+    spark, path = posts.sparkSession, fresh_scratch(posts.sparkSession, "tag-summaries")
+    summaries.write.parquet(path)
+    merged = spark.read.schema(schema).parquet(path).groupBy("tag").agg(F.sum("n_est").alias("n_est"))
+    total = merged.where(F.col("tag").isNull()).first()
+    least = (support - epsilon) * (total["n_est"] if total else 0)
+    return merged.where(F.col("tag").isNotNull() & (F.col("n_est") >= F.lit(least)))
 
 
 # -- co-occurrence -------------------------------------------------------------------

@@ -15,16 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trellis.functions.text import word_set
-from trellis.summaries import collect_summary
-
-# A tracked-phrase list is configuration; refuse anything that is not.
-MAX_PHRASES = 10_000
 
 
 def phrase_word_lists(spark: SparkSession, phrases: list[str | None]) -> list[list[str]]:
     """Distinct lower-cased words of each phrase, in phrase order."""
-    if len(phrases) > MAX_PHRASES:
-        raise ValueError(f"more than {MAX_PHRASES} tracked phrases")
     schema = T.StructType([T.StructField("i", T.IntegerType()),
                            T.StructField("phrase", T.StringType())])
     df = spark.createDataFrame(list(enumerate(phrases)), schema)
@@ -84,10 +78,9 @@ def keyword_filter(posts: DataFrame, phrases: list[str | None]) -> DataFrame:
 
 
 def phrases_from_table(phrases: DataFrame) -> list[tuple[int, str | None]]:
-    """(phrase_id, phrase) pairs of a tracked-phrase table, collected under a
-    size cap (the table is a job's argument list)."""
-    rows = collect_summary(phrases.select("phrase_id", "phrase").orderBy("phrase_id"),
-                           MAX_PHRASES, "tracked phrase table")
+    """(phrase_id, phrase) pairs of a tracked-phrase table, in order
+    (the table is a job's argument list)."""
+    rows = phrases.select("phrase_id", "phrase").orderBy("phrase_id").collect()
     return [(r["phrase_id"], r["phrase"]) for r in rows]
 
 

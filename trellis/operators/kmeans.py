@@ -25,13 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trellis.functions.draws import uniform_draw
-from trellis.operators.vectors import grouped_vector_sums
-from trellis.summaries import collect_summary
+from trellis.operators.vectors import merge_partials
 from trellis.session import ship_package
 
 MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
-INIT_STEPS = 2
+INIT_STEPS = 5
 DEFAULT_SEED = 42
 
 # model key -> (group, cluster ids sorted ascending, centres as an m x w array)
@@ -115,36 +114,12 @@ def _partial_stats(models: Models, by: str):
     return run
 
 
-# Per-task partial statistics are collected directly (one stage) while
-# tasks x clusters stays below this many rows; above it they are merged by
-# a shuffle first.
-DIRECT_PARTIALS = 50_000
-
-
-def model_stats(points: DataFrame, models: Models, width: int, by: str = "point_set") -> dict:
+def model_stats(points: DataFrame, models: Models, by: str = "point_set") -> dict:
     """{(model, cluster): (n_points, sse, sums)} for clusters with points."""
     ship_package(points.sparkSession)
     partial = points.select(by, "features").mapInPandas(_partial_stats(models, by), _STATS_SCHEMA)
-    clusters = sum(len(ids) for _, ids, _ in models.values())
-    if points.rdd.getNumPartitions() * clusters <= DIRECT_PARTIALS:
-        out: dict = {}
-        for r in partial.collect():
-            key = (r["model"], r["cluster"])
-            sums = np.asarray(r["sums"], dtype=float)
-            prev = out.get(key)
-            out[key] = (r["n_points"], r["sse"], sums) if prev is None else \
-                (prev[0] + r["n_points"], prev[1] + r["sse"], prev[2] + sums)
-        return {k: (n, sse, list(v)) for k, (n, sse, v) in out.items()}
-    merged = grouped_vector_sums(partial, ["model", "cluster"], "sums", width,
-                                 [F.sum("n_points").alias("n_points"), F.sum("sse").alias("sse")])
-    rows = collect_summary(merged, what="cluster statistics")
-    return {(r["model"], r["cluster"]): (r["n_points"], r["sse"], r["sums"]) for r in rows}
-
-
-def models_width(models: Models) -> int:
-    """Widest centre of any model; centres have their group's point width,
-    so this bounds every point the models see without a pass over them."""
-    return max((c.shape[1] for _, _, c in models.values()), default=0)
+    merged = merge_partials(partial, ["model", "cluster"], "sums", ["n_points", "sse"])
+    return {(r["model"], r["cluster"]): (r["n_points"], r["sse"], r["sums"]) for r in merged.collect()}
 
 
 # -- per-row assignment ----------------------------------------------------------------
@@ -191,7 +166,7 @@ def assign_models(points: DataFrame, models: Models, by: str = "point_set") -> D
 def models_from_table(centroids: DataFrame, by: str = "point_set") -> Models:
     """Given centres (<by>, cluster, center) as one model per group, clusters
     sorted so that ties go to the lowest cluster."""
-    rows = collect_summary(centroids.select(by, "cluster", "center"), what="centroids")
+    rows = centroids.select(by, "cluster", "center").collect()
     per: dict = {}
     for r in rows:
         per.setdefault(r[by], []).append((r["cluster"], r["center"]))
@@ -210,18 +185,17 @@ def assign(points: DataFrame, centroids: DataFrame, by: str = "point_set") -> Da
 # -- Lloyd rounds ----------------------------------------------------------------------
 
 def lloyd(points: DataFrame, models: Models, rounds: int, by: str = "point_set",
-          tolerance: float | None = None, width: int | None = None) -> tuple[Models, int]:
+          tolerance: float | None = None) -> tuple[Models, int]:
     """Refine every model by up to ``rounds`` Lloyd rounds.
 
     A round assigns every point to its nearest centre and moves each centre
     to its points' mean; a centre without points stays. With a tolerance,
     rounds stop once no centre moves farther than it. ``points`` should be
     persisted by the caller. Returns (models, rounds run)."""
-    width = models_width(models) if width is None else width
     models = dict(models)
     done = 0
     for _ in range(rounds):
-        stats = model_stats(points, models, width, by)
+        stats = model_stats(points, models, by)
         moved = 0.0
         new = {}
         for key, (group, ids, cents) in models.items():
@@ -241,12 +215,10 @@ def lloyd(points: DataFrame, models: Models, rounds: int, by: str = "point_set",
     return models, done
 
 
-def report_frame(spark: SparkSession, points: DataFrame, models: Models, by: str = "point_set",
-                 width: int | None = None) -> DataFrame:
+def report_frame(spark: SparkSession, points: DataFrame, models: Models, by: str = "point_set") -> DataFrame:
     """Per centre of every model: model, <by>, cluster, center, n_points, sse
     and cost (the model's total squared error)."""
-    width = models_width(models) if width is None else width
-    stats = model_stats(points, models, width, by)
+    stats = model_stats(points, models, by)
     rows = []
     for key, (group, ids, cents) in models.items():
         cost = float(sum(stats.get((key, int(c)), (0, 0.0))[1] for c in ids))
@@ -337,12 +309,11 @@ def init_parallel(points: DataFrame, k_of: dict, group_of: dict, seed: int = DEF
     ship_package(points.sparkSession)
     firsts = {r[by]: r["f"] for r in points.groupBy(by)
               .agg(F.min_by("features", uniform_draw(F.col("line_id"), seed)).alias("f")).collect()}
-    width = max((len(f) for f in firsts.values()), default=0)
     cands = {key: np.asarray([firsts[group_of[key]]], dtype=float)
              for key in k_of if group_of[key] in firsts}
     for step in range(steps):
         models = {key: (group_of[key], np.arange(len(c)), c) for key, c in cands.items()}
-        stats = model_stats(points, models, width, by)
+        stats = model_stats(points, models, by)
         cost: dict = {}
         for (key, _), (_, sse, _) in stats.items():
             cost[key] = cost.get(key, 0.0) + sse
@@ -351,12 +322,12 @@ def init_parallel(points: DataFrame, k_of: dict, group_of: dict, seed: int = DEF
             break
         picked = points.select(by, "line_id", "features").mapInPandas(
             _sampler(models, factors, seed + step + 1, by), _SAMPLE_SCHEMA)
-        for r in collect_summary(picked, what="k-means|| candidates"):
+        for r in picked.collect():
             cands[r["model"]] = np.vstack([cands[r["model"]], np.asarray(r["features"], dtype=float)])
     for key in cands:
         cands[key] = np.unique(cands[key], axis=0)
     models = {key: (group_of[key], np.arange(len(c)), c) for key, c in cands.items()}
-    stats = model_stats(points, models, width, by)
+    stats = model_stats(points, models, by)
     rng = np.random.default_rng(seed)
     out = {}
     for key in sorted(cands):
@@ -412,9 +383,8 @@ def lloyd_from_table(points: DataFrame, centroids: DataFrame, rounds: int,
     models = models_from_table(centroids, by)
     points = points.select("line_id", by, "features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        width = models_width(models)
-        final, _ = lloyd(points, models, rounds, by, None, width)
-        return report_frame(spark, points, final, by, width).select(
+        final, _ = lloyd(points, models, rounds, by, None)
+        return report_frame(spark, points, final, by).select(
             by, "cluster", "center", "n_points", "sse")
     finally:
         points.unpersist()

@@ -10,15 +10,16 @@ data (per dataset) and the recurrence runs on the d x d moments.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from trellis.functions.vectors import dot
-from trellis.operators.vectors import UNROLL_LIMIT, element
-from trellis.summaries import attach_summary, collect_summary
+from trellis.operators.vectors import element, merge_partials
+from trellis.session import ship_package
 
 ITERATIONS = 100
 STEP = 1.0
@@ -28,49 +29,35 @@ class DivergedError(ArithmeticError):
     """Gradient descent produced a NaN or infinite weight."""
 
 
-def moment_sums(df: DataFrame, by: str, width: int,
-                features: str = "features", label: str = "label") -> DataFrame:
+def moment_sums(df: DataFrame, by: str, features: str = "features", label: str = "label") -> DataFrame:
     """Per group: n, d (feature count), sxx (d*d sums of x_i x_j, row-major)
     and sxy (d sums of x_i y).
 
-    ``width`` is the largest feature count of any group. Up to the unroll
-    limit every product sum is its own aggregate (one code-generated hash
-    aggregation); beyond it the products are exploded by index.
-    """
-    x, y = F.col(features), F.col(label)
-    if width <= UNROLL_LIMIT:
-        aggs = [F.count(F.lit(1)).alias("n"), F.max(F.size(x)).alias("d")]
-        for i in range(width):
-            for j in range(i, width):
-                aggs.append(F.sum(element(x, i) * element(x, j)).alias(f"_g{i}_{j}"))
-            aggs.append(F.sum(element(x, i) * y).alias(f"_b{i}"))
-        out = df.groupBy(by).agg(*aggs)
-        full = [F.col(f"_g{min(i, j)}_{max(i, j)}") for i in range(width) for j in range(width)]
-        sxx = F.filter(F.array(*full) if full else F.array().cast("array<double>"),
-                       lambda v, k: ((k % width) < F.col("d")) & ((k / width).cast("int") < F.col("d"))
-                       ) if width else F.array().cast("array<double>")
-        sxy = (F.slice(F.array(*[F.col(f"_b{i}") for i in range(width)]), 1, F.col("d"))
-               if width else F.array().cast("array<double>"))
-        return out.select(by, "n", "d", sxx.alias("sxx"), sxy.alias("sxy"))
-    products = df.select(
-        by, F.size(x).alias("d"),
-        F.posexplode(F.concat(
-            F.flatten(F.transform(x, lambda xi: F.transform(x, lambda xj: xi * xj))),
-            F.transform(x, lambda xi: xi * y))).alias("k", "v"))
-    sums = products.groupBy(by, "k").agg(F.sum("v").alias("s"), F.max("d").alias("d"))
-    counts = df.groupBy(by).agg(F.count(F.lit(1)).alias("n"))
-    per = (sums.groupBy(by).agg(F.max("d").alias("d"),
-                                F.sort_array(F.collect_list(F.struct("k", "s"))).alias("l")))
-    vals = F.transform("l", lambda e: e["s"])
-    d2 = F.col("d") * F.col("d")
-    return (counts.join(per, by).select(by, "n", "d", F.slice(vals, 1, d2).alias("sxx"),
-                                        F.slice(vals, d2 + 1, F.col("d")).alias("sxy")))
-
-
-def moments(df: DataFrame, by: str, width: int,
-            features: str = "features", label: str = "label") -> DataFrame:
+    Each task multiplies its rows as one matrix per group and emits only the
+    products' sums, so a group holding most rows is spread over all tasks."""
+    ship_package(df.sparkSession)
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total: dict = {}
+        for batch in batches:
+            for key, rows in batch.groupby(by, sort=False):
+                x, y = np.vstack(rows[features].to_numpy()), rows[label].to_numpy()
+                n, sums = total.get(key, (0, 0.0))
+                total[key] = n + len(y), sums + np.concatenate(((x.T @ x).ravel(), x.T @ y))
+        if total:
+            yield pd.DataFrame([(key, n, sums) for key, (n, sums) in total.items()], columns=[by, "n", "sums"])
+
+    partials = df.select(by, features, label).mapInPandas(partial, f"{by} string, n long, sums array<double>")
+    # d features give d * d + d sums.
+    d = F.floor(F.sqrt(F.size("sums"))).cast("int")
+    return (merge_partials(partials, [by], "sums", ["n"]).withColumn("d", d)
+            .select(by, "n", "d", F.slice("sums", 1, F.col("d") * F.col("d")).alias("sxx"),
+                    F.slice("sums", F.col("d") * F.col("d") + 1, F.col("d")).alias("sxy")))
+
+
+def moments(df: DataFrame, by: str, features: str = "features", label: str = "label") -> DataFrame:
     """Per group: n, xtx (mean x_i x_j, row-major) and xty (mean x_i y)."""
-    sums = moment_sums(df, by, width, features, label)
+    sums = moment_sums(df, by, features, label)
     n = F.col("n")
     return sums.select(by, "n",
                        F.transform("sxx", lambda v: v / n).alias("xtx"),
@@ -88,43 +75,41 @@ def gradient_descent(xtx: np.ndarray, xty: np.ndarray, iterations: int = ITERATI
     return w
 
 
-def fit_groups(df: DataFrame, by: str, width: int, iterations: int = ITERATIONS,
-               step: float = STEP, features: str = "features",
-               label: str = "label") -> dict:
-    """Weights per group, fitted on all rows of ``df``: {group: ndarray}.
+def fit_groups(df: DataFrame, by: str, iterations: int = ITERATIONS, step: float = STEP,
+               features: str = "features", label: str = "label", tolerate: bool = False) -> DataFrame:
+    """Weights fitted on all rows of each group: <by>, w, problem.
 
-    Only the per-group moments (d*d + d numbers) reach the Spark driver."""
-    rows = collect_summary(moments(df, by, width, features, label), what="regression moments")
-    out = {}
-    for r in rows:
-        d = len(r["xty"])
-        g = np.array(r["xtx"], dtype=float).reshape(d, d)
-        out[r[by]] = gradient_descent(g, np.array(r["xty"], dtype=float), iterations, step)
-    return out
+    The recurrence runs on the executors, on one row of moments per group. A
+    group whose weights diverge fails the job; with ``tolerate`` it gets null
+    weights and the problem instead."""
+
+    def descend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for key, xtx, xty in zip(batch[by], batch["xtx"], batch["xty"]):
+                try:
+                    w = gradient_descent(np.reshape(xtx, (len(xty), len(xty))), xty, iterations, step)
+                    rows.append((key, w, None))
+                except DivergedError as e:
+                    if not tolerate:
+                        raise
+                    rows.append((key, None, f"training diverged: {e}"))
+            yield pd.DataFrame(rows, columns=[by, "w", "problem"])
+
+    return (moments(df, by, features, label).select(by, "xtx", "xty")
+            .mapInPandas(descend, f"{by} string, w array<double>, problem string"))
 
 
-def weights_frame(spark: SparkSession, by: str, weights: dict) -> DataFrame:
+def weights_frame(weights: DataFrame, by: str) -> DataFrame:
     """Weights as rows: <by>, position (from 1), weight."""
-    schema = T.StructType([T.StructField(by, T.StringType()),
-                           T.StructField("position", T.IntegerType()),
-                           T.StructField("weight", T.DoubleType())])
-    rows = [(str(g), i + 1, float(v)) for g, w in weights.items() for i, v in enumerate(w)]
-    return spark.createDataFrame(rows, schema)
-
-
-def weight_arrays(spark: SparkSession, by: str, weights: dict) -> DataFrame:
-    """Weights as one array per group: <by>, w."""
-    schema = T.StructType([T.StructField(by, T.StringType()),
-                           T.StructField("w", T.ArrayType(T.DoubleType()))])
-    return spark.createDataFrame([(str(g), [float(v) for v in w]) for g, w in weights.items()],
-                                 schema)
-
-
-def predict(df: DataFrame, by: str, weights: dict, features: str = "features") -> DataFrame:
-    """Adds ``prediction`` = w . features with the weights of each row's group
-    (broadcast; groups without weights are dropped)."""
-    spark = df.sparkSession
-    return (attach_summary(df, weight_arrays(spark, by, weights), by)
+    return weights.select(by, F.posexplode("w").alias("_i", "weight")).select(
+        by, (F.col("_i") + 1).alias("position"), "weight")
+
+
+def predict(df: DataFrame, by: str, weights: DataFrame, features: str = "features") -> DataFrame:
+    """Adds ``prediction`` = w . features with the weights of each row's group;
+    groups without weights are dropped."""
+    return (df.join(weights.where(F.col("w").isNotNull()).select(by, "w"), by)
             .withColumn("prediction", dot(F.col("w"), F.col(features))).drop("w"))
 
 

@@ -5,30 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Up to this width the per-element sums are unrolled into one hash
-# aggregation (code-generated, combined map-side); wider vectors are
-# exploded into (index, value) rows instead.
-UNROLL_LIMIT = 64
-
 
 def element(vec: Column, i: int) -> Column:
     """Element i (0-based) or null when the array is shorter."""
     return F.try_element_at(vec, F.lit(i + 1))
 
 
-def grouped_vector_sums(df: DataFrame, by: list[str], vec: str, width: int,
-                        extra: list[Column] | None = None) -> DataFrame:
-    """Per group: ``sums`` (ARRAY<DOUBLE> of element sums, ``width`` long)
-    plus the ``extra`` aggregate columns."""
-    extra = extra or []
-    if width <= UNROLL_LIMIT:
-        sums = F.expr("array(" + ", ".join(
-            f"sum(try_element_at({vec}, {i + 1}))" for i in range(width)) + ")") if width else \
-            F.array().cast("array<double>")
-        return df.groupBy(*by).agg(*extra, sums.alias("sums"))
-    base = df.groupBy(*by).agg(*extra) if extra else df.select(*by).distinct()
-    parts = (df.select(*by, F.posexplode(vec).alias("_i", "_v"))
-             .groupBy(*by, "_i").agg(F.sum("_v").alias("_s"))
-             .groupBy(*by).agg(F.sort_array(F.collect_list(F.struct("_i", "_s"))).alias("_l")))
-    return (base.join(parts, by, "left")
-            .withColumn("sums", F.transform("_l", lambda s: s["_s"])).drop("_l"))
+def merge_partials(partials: DataFrame, by: list[str], vec: str, counts: list[str]) -> DataFrame:
+    """Merge the partial sums that tasks have made: per group the sums of the
+    ``counts`` columns and the element-wise sum of the arrays in ``vec``."""
+    parts = (partials.select(*by, *counts, F.posexplode(vec).alias("_i", "_v"))
+             .groupBy(*by, "_i").agg(F.sum("_v").alias("_s"), *(F.sum(c).alias(c) for c in counts)))
+    return (parts.groupBy(*by).agg(*(F.max(c).alias(c) for c in counts),
+                                   F.sort_array(F.collect_list(F.struct("_i", "_s"))).alias("_l"))
+            .select(*by, *counts, F.transform("_l", lambda s: s["_s"]).alias(vec)))

@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 from trellis.operators import kmeans
 from trellis.sources.points import (classify_points, load_vectors, malformed_lines,
                                     set_widths, tokenize_points)
-from trellis.summaries import materialize_small
 from trellis.sources.tables import read_table
 
 DEFAULT_K = 5
@@ -40,14 +39,13 @@ def malformed_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 def point_set_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per point set: line counts, width and per-dimension min, max, mean.
 
-    The widths are collected once (one row per set) and fix how many
+    The largest width fixes how many
     per-dimension aggregates are needed; counts and statistics then come
     from a single aggregation over the classified lines."""
     lines = read_table(spark, tables_dir, "point_lines")
-    widths = materialize_small(set_widths(tokenize_points(lines)))
+    widths = set_widths(tokenize_points(lines))
     classified = classify_points(lines, widths)
-    wmax = max([r["width"] for r in widths.collect()], default=0) if widths is not None else \
-        classified.agg(F.max("width")).first()[0] or 0
+    wmax = widths.agg(F.max("width")).first()[0] or 0
     valid = F.col("valid")
     x = F.col("features")
     aggs = [F.count(F.lit(1)).alias("n_lines"), F.count_if(valid).alias("n_valid"),

@@ -5,18 +5,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from trellis.operators import linear
 from trellis.operators.splits import DEFAULT_SEED, is_training, split_counts as count_split
 from trellis.sources import keel
 from trellis.sources.tables import read_table
-from trellis.summaries import collect_summary
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,12 +23,6 @@ def row_key():
     return F.concat_ws(":", F.col("path"), F.col("line_no").cast("string"))
 
 
-def feature_width(header: DataFrame) -> int:
-    """Largest feature count of the files whose header is ok."""
-    rows = collect_summary(header.where("ok").select("n_attributes"), what="dataset headers")
-    return max([r["n_attributes"] - 1 for r in rows], default=0)
-
-
 def dataset_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keel.route_sections(_lines(spark, tables_dir))
 
@@ -70,9 +59,9 @@ def feature_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dataset with an ok header: n, xtx (mean x_i x_j, row-major) and
     xty (mean x_i y) of the normalised rows; null moments when n = 0."""
     lines = _lines(spark, tables_dir)
-    header = keel.small_header(lines)
+    header = keel.header_summary(lines)
     rows = keel.labelled_rows(lines, header)
-    m = linear.moments(rows, "path", feature_width(header))
+    m = linear.moments(rows, "path")
     ok = header.where("ok").select("path")
     return (ok.join(m, "path", "left")
             .select("path", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "xtx", "xty"))
@@ -82,10 +71,10 @@ def linear_fit(spark: SparkSession, tables_dir: str,
                iterations: int = linear.ITERATIONS) -> DataFrame:
     """Weights per dataset fitted on all its valid rows: path, position, weight."""
     lines = _lines(spark, tables_dir)
-    header = keel.small_header(lines)
+    header = keel.header_summary(lines)
     rows = keel.labelled_rows(lines, header)
-    weights = linear.fit_groups(rows, "path", feature_width(header), iterations)
-    return linear.weights_frame(spark, "path", weights)
+    weights = linear.fit_groups(rows, "path", iterations)
+    return linear.weights_frame(weights, "path")
 
 
 def linear_predict(spark: SparkSession, tables_dir: str,
@@ -93,16 +82,16 @@ def linear_predict(spark: SparkSession, tables_dir: str,
     """Every valid row scored with its file's weights: path, line_no,
     prediction, label."""
     lines = _lines(spark, tables_dir)
-    header = keel.small_header(lines)
+    header = keel.header_summary(lines)
     rows = keel.labelled_rows(lines, header)
-    weights = linear.fit_groups(rows, "path", feature_width(header), iterations)
+    weights = linear.fit_groups(rows, "path", iterations)
     return linear.predict(rows, "path", weights).select("path", "line_no", "prediction", "label")
 
 
 def split_counts(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Per dataset with an ok header: rows sent to training and to test."""
     lines = _lines(spark, tables_dir)
-    header = keel.small_header(lines)
+    header = keel.header_summary(lines)
     rows = keel.labelled_rows(lines, header)
     counts = count_split(rows, row_key(), "path", seed)
     return (header.where("ok").select("path").join(counts, "path", "left")
@@ -114,19 +103,9 @@ def split_counts(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED)
 class RegressionResult:
     """Outputs of :func:`run_regression`."""
     predictions: DataFrame   # path, line_no, prediction, label, difference (test rows)
-    files: DataFrame         # path, ok, problem, n_train, n_test, rmse
+    files: DataFrame         # path, ok, problem, n_train, n_test, rmse, header_ok
     malformed: DataFrame     # path, line_no, line_id, value: data lines that are not rows
-    weights: dict            # path -> weight vector
-
-
-_FILES_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("ok", T.BooleanType()),
-    T.StructField("problem", T.StringType()),
-    T.StructField("n_train", T.LongType()),
-    T.StructField("n_test", T.LongType()),
-    T.StructField("rmse", T.DoubleType()),
-])
+    weights: DataFrame       # path, w, problem
 
 
 def run_regression(spark: SparkSession, lines: DataFrame, iterations: int = linear.ITERATIONS,
@@ -138,53 +117,27 @@ def run_regression(spark: SparkSession, lines: DataFrame, iterations: int = line
     Files with header errors are rejected with the reason; malformed data
     lines are set aside; a file without training rows, or whose weights
     diverge, fails on its own while the others complete."""
-    header = keel.small_header(lines)
-    data = keel.data_lines(lines, header).persist(StorageLevel.MEMORY_AND_DISK)
+    header = keel.header_summary(lines)
+    data = keel.data_lines(lines, header)
     malformed = data.where(~F.col("row_ok")).select("path", "line_no", "line_id", "value")
-    ok_rows = data.where(F.col("ok") & F.col("row_ok"))
-    normalized = F.transform("vals", lambda v, i: (v - F.col("lo")[i]) / (F.col("hi")[i] - F.col("lo")[i]))
-    labelled = (ok_rows.withColumn("_n", normalized)
-                .select("path", "line_no", "line_id",
-                        F.slice("_n", 1, F.size("_n") - 1).alias("features"),
-                        F.element_at("_n", -1).alias("label"),
-                        is_training(row_key(), seed).alias("train")))
-    counts = {r["path"]: (r["n_train"], r["n_test"]) for r in
-              labelled.groupBy("path").agg(F.count_if("train").alias("n_train"),
-                                           F.count_if(~F.col("train")).alias("n_test")).collect()}
-    width = feature_width(header)
-    rows = collect_summary(linear.moments(labelled.where("train"), "path", width),
-                           what="regression moments")
-    weights: dict = {}
-    failed: dict = {}
-    for r in rows:
-        d = len(r["xty"])
-        try:
-            weights[r["path"]] = linear.gradient_descent(
-                np.array(r["xtx"], dtype=float).reshape(d, d), np.array(r["xty"], dtype=float),
-                iterations)
-        except linear.DivergedError as e:
-            failed[r["path"]] = f"training diverged: {e}"
+    labelled = keel.labelled_rows(lines, header).withColumn("train", is_training(row_key(), seed))
+    weights = linear.fit_groups(labelled.where("train"), "path", iterations, tolerate=True)
     test = labelled.where(~F.col("train"))
-    predictions = (linear.predict(test, "path", weights) if weights else
-                   test.withColumn("prediction", F.lit(None).cast("double")).limit(0))
-    predictions = predictions.select("path", "line_no", "prediction", "label",
-                                     (F.col("label") - F.col("prediction")).alias("difference"))
-    sq = {r["path"]: r["rmse"] for r in
-          predictions.groupBy("path").agg(F.sqrt(F.avg(F.col("difference") ** 2)).alias("rmse")).collect()}
-    files = []
-    for h in header.collect():
-        p = h["path"]
-        if not h["ok"]:
-            files.append((p, False, h["problem"], 0, 0, None))
-            continue
-        n_train, n_test = counts.get(p, (0, 0))
-        problem = failed.get(p)
-        if n_train == 0:
-            problem = "no training rows"
-        files.append((p, problem is None, problem, n_train, n_test,
-                      sq.get(p) if problem is None else None))
-    return RegressionResult(predictions, spark.createDataFrame(files, _FILES_SCHEMA),
-                            malformed, weights)
+    predictions = linear.predict(test, "path", weights).select(
+        "path", "line_no", "prediction", "label", (F.col("label") - F.col("prediction")).alias("difference"))
+    counts = labelled.groupBy("path").agg(F.count_if("train").alias("n_train"),
+                                          F.count_if(~F.col("train")).alias("n_test"))
+    errors = predictions.groupBy("path").agg(F.sqrt(F.avg(F.col("difference") ** 2)).alias("rmse"))
+    n_train = F.coalesce("n_train", F.lit(0)).cast("long")
+    problem = (F.when(~F.col("ok"), F.col("header_problem")).when(n_train == 0, F.lit("no training rows"))
+               .otherwise(F.col("problem")))
+    files = (header.select("path", "ok", F.col("problem").alias("header_problem"))
+             .join(counts, "path", "left").join(weights.select("path", "problem"), "path", "left")
+             .join(errors, "path", "left")
+             .select("path", problem.isNull().alias("ok"), problem.alias("problem"), n_train.alias("n_train"),
+                     F.coalesce("n_test", F.lit(0)).cast("long").alias("n_test"), "rmse",
+                     F.col("ok").alias("header_ok")))
+    return RegressionResult(predictions, files, malformed, weights)
 
 
 def regression_job(spark: SparkSession, tables_dir: str,
@@ -197,14 +150,8 @@ def dataset_rmse_report(spark: SparkSession, tables_dir: str,
                         iterations: int = linear.ITERATIONS) -> DataFrame:
     """Per dataset file: whether its header is ok, training and test counts
     and the held-out RMSE."""
-    lines = _lines(spark, tables_dir)
-    files = run_regression(spark, lines, iterations).files
-    header_ok = keel.small_header(lines).select("path", F.col("ok").alias("header_ok"))
-    return (files.join(header_ok, "path")
-            .select("path", F.col("header_ok").alias("ok"),
-                    F.when(F.col("header_ok"), F.col("n_train")).otherwise(0).cast("long").alias("n_train"),
-                    F.when(F.col("header_ok"), F.col("n_test")).otherwise(0).cast("long").alias("n_test"),
-                    "rmse"))
+    files = run_regression(spark, _lines(spark, tables_dir), iterations).files
+    return files.select("path", F.col("header_ok").alias("ok"), "n_train", "n_test", "rmse")
 
 
 # -- reference SQL (DuckDB, over a `dataset_lines` view) --------------------------

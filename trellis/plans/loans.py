@@ -107,7 +107,7 @@ def fit_loan_model(spark: SparkSession, applicants: DataFrame,
     n_train, n_test = int(counts["tr"]), int(counts["te"])
     if n_train == 0:
         raise ValueError("the training part is empty")
-    m = linear.moments(labelled.where("train").withColumn("_g", F.lit("all")), "_g", 3).first()
+    m = linear.moments(labelled.where("train").withColumn("_g", F.lit("all")), "_g").first()
     w = linear.gradient_descent(np.array(m["xtx"], dtype=float).reshape(3, 3),
                                 np.array(m["xty"], dtype=float), iterations)
     return LoanModel(labelled, [float(v) for v in w], n_train, n_test)
@@ -131,7 +131,7 @@ def run_loan_job(spark: SparkSession, applicants: DataFrame, csv_dir: str, merge
     err = (F.col("prediction") - F.col("label"))
     rmse = predictions.agg(F.sqrt(F.avg(err * err))).first()[0] if model.n_test else None
     write_pairs(predictions, csv_dir)
-    compact_text(spark, csv_dir, merged_dir, 1)
+    compact_text(spark, csv_dir, merged_dir, 1, replace=True)
     return LoanResult(predictions, model.n_train, model.n_test, rmse, model.weights,
                       csv_dir, merged_dir)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trellis.operators import kmeans, linear
 from trellis.plans.clustering import DEFAULT_K, _points
-from trellis.plans.datasets import _lines, feature_width
+from trellis.plans.datasets import _lines
 from trellis.sources import keel
 
 
@@ -21,9 +21,9 @@ def regression_pairs(spark: SparkSession, tables_dir: str,
                      iterations: int = linear.ITERATIONS) -> DataFrame:
     """Every valid dataset row scored with its file's weights."""
     lines = _lines(spark, tables_dir)
-    header = keel.small_header(lines)
+    header = keel.header_summary(lines)
     rows = keel.labelled_rows(lines, header)
-    weights = linear.fit_groups(rows, "path", feature_width(header), iterations)
+    weights = linear.fit_groups(rows, "path", iterations)
     scored = linear.predict(rows, "path", weights)
     return scored.select(F.lit("regression").alias("kind"), F.col("path").alias("source"),
                          F.col("line_no").cast("long").alias("item"), "prediction", "label", "features")

@@ -20,9 +20,10 @@ from trellis.streaming.runner import StreamPaths
 def status_paths(spark: SparkSession, tables_dir: str, name: str,
                  work_dir: str | None = None) -> StreamPaths:
     work = work_dir or fresh_scratch(spark, name)
-    glob = table_path("", "statuses").lstrip("/")
-    return StreamPaths(source=tables_dir, output=f"{work}/output",
-                       checkpoint=f"{work}/checkpoint", file_glob=glob)
+    # As a pattern, the path may be that of a folder or of a single file.
+    table = table_path(tables_dir, "statuses")
+    return StreamPaths(source=f"{table[:-1]}[{table[-1]}]", output=f"{work}/output",
+                       checkpoint=f"{work}/checkpoint")
 
 
 def post_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -44,13 +45,6 @@ def trending_sink(spark: SparkSession, tables_dir: str, work_dir: str | None = N
                            None, trending.array_report())
 
 
-def trending_event_time(spark: SparkSession, tables_dir: str,
-                        work_dir: str | None = None) -> DataFrame:
-    phrases = [p for _, p in tracked_phrases(spark, tables_dir)]
-    return trending.replay(spark, status_paths(spark, tables_dir, "trending-event-time", work_dir),
-                           phrases, trending.top_report(), "created_at", trending.EVENT_DELAY)
-
-
 def preview_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     phrases = [p for _, p in tracked_phrases(spark, tables_dir)]
     return preview.replay(spark, status_paths(spark, tables_dir, "preview", work_dir), phrases)

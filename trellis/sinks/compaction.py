@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from trellis.sinks.paths import check_not_inside
 from trellis.sources.text_files import read_lines
 
 
-def compact_text(spark: SparkSession, src: str, dst: str, n: int = 1) -> None:
+def compact_text(spark: SparkSession, src: str, dst: str, n: int = 1,
+                 replace: bool = False) -> None:
     """Merge every line below ``src`` into exactly ``n`` files in ``dst``.
 
     The source is left unchanged and the destination may not lie inside it;
-    an existing destination is refused rather than overwritten.
+    an existing destination is refused, unless ``replace`` is set.
     Lines are moved byte for byte (split on '\\n' only); their order is not
-    kept. Rows are spread round-robin over n tasks, so all n files are
+    kept. Lines are numbered and dealt to n tasks in turn, so all n files are
     written in parallel and none is empty unless there are fewer than n
     lines.
     """
@@ -22,7 +24,15 @@ def compact_text(spark: SparkSession, src: str, dst: str, n: int = 1) -> None:
         raise ValueError("n must be at least 1")
     check_not_inside(dst, src)
     lines = read_lines(spark, src)
-    (lines.repartition(n).write.mode("errorifexists")
+    place = F.monotonically_increasing_id()
+    numbered = lines.select("value", F.shiftright(place, 33).alias("part"), place.bitwiseAND((1 << 33) - 1).alias("line"))
+    before, starts = 0, {}
+    for part, count in sorted(numbered.groupBy("part").count().collect()):
+        starts[part] = before
+        before += count
+    start = F.element_at(F.create_map(*(F.lit(x) for pair in starts.items() for x in pair)), F.col("part")) if starts else F.lit(0)
+    (numbered.repartitionById(n, F.pmod(start + F.col("line"), F.lit(n)).cast("int")).select("value")
+     .write.mode("overwrite" if replace else "errorifexists")
      .option("lineSep", "\n")
      .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
      .text(dst))

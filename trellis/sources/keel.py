@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trellis.functions.numbers import NUMBER, all_finite, parse_decimal
-from trellis.summaries import DEFAULT_MAX_ROWS, collect_summary
 
 ATTRIBUTE = "@attribute"
 INPUTS = "@inputs"
@@ -166,25 +165,16 @@ def header_summary(lines: DataFrame) -> DataFrame:
     )
 
 
-def small_header(lines: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    """The header summary evaluated once (one row per file, at most
-    ``max_rows`` files) and held as a small DataFrame that joins broadcast
-    onto the data lines."""
-    summary = header_summary(lines)
-    rows = collect_summary(summary, max_rows, "dataset header summary")
-    return lines.sparkSession.createDataFrame(rows, summary.schema)
-
-
 def _with_header(data: DataFrame, header: DataFrame) -> DataFrame:
-    # The header has one row per file: broadcast it so that a file holding
-    # a third of all lines is never gathered into one task.
-    return data.join(F.broadcast(header), "path")
+    # One row per file: Spark broadcasts it while it is small, and splits the
+    # lines of a file that holds a third of all when it is not.
+    return data.join(header, "path")
 
 
 # -- data rows ----------------------------------------------------------------
 
 # A data row: plain decimals separated by commas, spaces around each allowed.
-_ROW = f"^ *{NUMBER} *(, *{NUMBER} *)*$"
+_ROW = rf"^ *{NUMBER} *(, *{NUMBER} *)*\z"
 
 
 def parse_data_fields(value: Column) -> Column:
@@ -192,7 +182,7 @@ def parse_data_fields(value: Column) -> Column:
     row of finite plain decimals. Fields are split on ',' with trailing
     empty fields dropped and spaces around each field ignored. One anchored
     regex validates the line and a plain array cast converts it."""
-    stripped = F.regexp_replace(value, ",+$", "")
+    stripped = F.regexp_replace(value, r",+\z", "")
     vals = F.when(stripped.rlike(_ROW),
                   F.split(F.regexp_replace(stripped, " ", ""), ",", -1).cast("array<double>"))
     return F.when(all_finite(vals), vals)
@@ -212,7 +202,7 @@ def data_lines(lines: DataFrame, header: DataFrame) -> DataFrame:
 
 def dataset_rows(lines: DataFrame, header: DataFrame | None = None) -> DataFrame:
     """Valid data rows of files with a usable header: path, line_no, vals."""
-    header = small_header(lines) if header is None else header
+    header = header_summary(lines) if header is None else header
     return (data_lines(lines, header).where(F.col("usable") & F.col("row_ok"))
             .select("path", "line_no", "vals"))
 
@@ -221,10 +211,11 @@ def normalize_rows(lines: DataFrame, header: DataFrame | None = None) -> DataFra
     """Valid rows of files whose header is ok, each value mapped to
     (v - lo) / (hi - lo) by the declared bounds of its column, unclamped:
     path, line_no, line_id, normalized."""
-    header = small_header(lines) if header is None else header
+    header = header_summary(lines) if header is None else header
     rows = data_lines(lines, header).where(F.col("ok") & F.col("row_ok"))
+    # Spark may work this out before it drops the rows that have no such bounds.
     normalized = F.transform(
-        "vals", lambda v, i: (v - F.col("lo")[i]) / (F.col("hi")[i] - F.col("lo")[i]))
+        "vals", lambda v, i: F.try_divide(v - F.get("lo", i), F.get("hi", i) - F.get("lo", i)))
     return rows.select("path", "line_no", "line_id", normalized.alias("normalized"))
 
 
@@ -241,7 +232,7 @@ def catalog(lines: DataFrame) -> DataFrame:
     """One row per file: path, relation, n_attributes, n_inputs, n_outputs,
     n_data_lines, n_valid_rows, n_malformed. Row validity only needs the
     attribute count, so it does not depend on the header being usable."""
-    header = small_header(lines)
+    header = header_summary(lines)
     valid = (data_lines(lines, header).groupBy("path")
              .agg(F.count_if("row_ok").alias("n_valid_rows")))
     out = (header.join(valid, "path", "left")
@@ -253,5 +244,5 @@ def catalog(lines: DataFrame) -> DataFrame:
 
 def header_check(lines: DataFrame) -> DataFrame:
     """One row per file: path, n_attributes, ok, problem."""
-    return small_header(lines).select(
+    return header_summary(lines).select(
         "path", F.col("n_attributes").cast("int").alias("n_attributes"), "ok", "problem")

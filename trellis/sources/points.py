@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trellis.functions.numbers import NUMBER, all_finite
-from trellis.summaries import attach_summary
 
 # Trailing spaces and one final carriage return, in either order.
-_LINE_END = r" *(\r *)?$"
+_LINE_END = r" *(\r *)?\z"
 # A whole line of plain decimals separated by single spaces.
-_NUMBERS_LINE = f"^{NUMBER}( {NUMBER})*$"
+_NUMBERS_LINE = rf"^{NUMBER}( {NUMBER})*\z"
 
 
 def tokenize_points(lines: DataFrame) -> DataFrame:
@@ -61,13 +60,13 @@ def set_widths(tokenized: DataFrame) -> DataFrame:
 def classify_points(lines: DataFrame, widths: DataFrame | None = None) -> DataFrame:
     """Every line with ``valid``, ``width`` and ``reason`` (null when valid).
 
-    The per-set widths are a tiny summary; they are broadcast to the lines,
-    so a set holding most of the lines is not funnelled into one task.
+    There is one width per set. Spark broadcasts them while they are few and
+    otherwise splits the lines of a set that holds most of them.
     ``widths`` may be given when the caller has already computed them.
     """
     tok = tokenize_points(lines)
     widths = set_widths(tok) if widths is None else widths
-    joined = attach_summary(tok, widths, "point_set", how="left")
+    joined = tok.join(widths, "point_set", "left")
     reason = (F.when(F.col("local_reason").isNotNull(), F.col("local_reason"))
               .when(F.col("n_tok") != F.col("width"), F.lit("width_mismatch")))
     return (joined.withColumn("reason", reason)

@@ -34,4 +34,4 @@ def scan_text(spark: SparkSession, folder: str) -> DataFrame:
     rel = F.substring_index(F.col("_metadata.file_path"), root, -1)
     return (read_lines(spark, folder)
             .select(rel.alias("path"),
-                    F.regexp_replace("value", "\r$", "").alias("value")))
+                    F.regexp_replace("value", r"\r\z", "").alias("value")))

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from trellis.sources.statuses import read_status_stream
@@ -33,7 +34,7 @@ def start_post_stream(spark: SparkSession, paths: StreamPaths,
 
 # Posts are spread over this many state keys by a hash of post_id; each key
 # holds the ids of its posts seen within the horizon.
-DEDUP_BUCKETS = 256
+DEDUP_BUCKETS = 2048
 
 _SEEN_STATE = "ids array<bigint>, firsts array<bigint>"
 
@@ -44,15 +45,13 @@ def _horizon_micros(horizon: str) -> int:
     return int(float(value) * scale * 1_000_000)
 
 
-def _first_copies(horizon_us: int, session_tz: str):
+def _first_copies(horizon_us: int):
     """State function for one bucket of post_ids.
 
     Keeps, per batch, the copy of each post with the smallest received_at
     and emits it unless the post was seen in an earlier batch; remembers
     the post until the watermark passes its first delivery by the horizon.
     """
-    columns = STATUSES.names
-
     def run(key, batches, state):
         pdf = pd.concat(list(batches), ignore_index=True)
         if state.exists:
@@ -62,21 +61,16 @@ def _first_copies(horizon_us: int, session_tz: str):
         else:
             seen_ids = np.empty(0, dtype=np.int64)
             seen_first = np.empty(0, dtype=np.int64)
-        # Timestamps arrive as naive wall-clock values of the session zone.
-        ts = pd.to_datetime(pdf["received_at"])
-        if ts.dt.tz is None:
-            ts = ts.dt.tz_localize(session_tz)
-        arrived = ts.dt.tz_convert("UTC").dt.as_unit("us").astype("int64")
-        pdf = pdf.assign(_t=arrived.to_numpy()).sort_values("_t", kind="stable")
+        pdf = pdf.sort_values("received_at", kind="stable")
         firsts = pdf.drop_duplicates("post_id", keep="first")
         new = firsts[~firsts["post_id"].isin(seen_ids)]
         ids = np.concatenate([seen_ids, new["post_id"].to_numpy(dtype=np.int64)])
-        first = np.concatenate([seen_first, new["_t"].to_numpy(dtype=np.int64)])
+        first = np.concatenate([seen_first, new["received_at"].to_numpy(dtype=np.int64)])
         watermark_us = state.getCurrentWatermarkMs() * 1000
         keep = first >= watermark_us - horizon_us
         state.update((ids[keep].tolist(), first[keep].tolist()))
         if len(new):
-            yield new[columns]
+            yield new.drop(columns=["_bucket", "_watermarked"])
     return run
 
 
@@ -91,12 +85,18 @@ def first_deliveries(stream: DataFrame, horizon: str = DEDUP_HORIZON,
     delivery plus ``horizon``: state is bounded by the posts of one horizon,
     and the state store checkpoints it with the query."""
     ship_package(stream.sparkSession)
+    # Times travel as microseconds: pandas would read them as wall-clock times of
+    # the session's zone, of which one hour a year occurs twice.
+    times = [f.name for f in STATUSES.fields if f.dataType == T.TimestampType()]
     keyed = (stream.withWatermark("received_at", horizon)
-             .withColumn("_bucket", F.pmod(F.xxhash64("post_id"), F.lit(buckets))))
-    session_tz = stream.sparkSession.conf.get("spark.sql.session.timeZone")
-    return keyed.groupBy("_bucket").applyInPandasWithState(
-        _first_copies(_horizon_micros(horizon), session_tz), STATUSES, _SEEN_STATE,
-        "append", "NoTimeout")
+             .select(*(F.unix_micros(c).alias(c) if c in times else F.col(c) for c in STATUSES.names),
+                     F.col("received_at").alias("_watermarked"),
+                     F.pmod(F.xxhash64("post_id"), F.lit(buckets)).alias("_bucket")))
+    passed = T.StructType([T.StructField(f.name, T.LongType() if f.name in times else f.dataType)
+                           for f in STATUSES.fields])
+    found = keyed.groupBy("_bucket").applyInPandasWithState(
+        _first_copies(_horizon_micros(horizon)), passed, _SEEN_STATE, "append", "NoTimeout")
+    return found.select(*(F.timestamp_micros(c).alias(c) if c in times else F.col(c) for c in STATUSES.names))
 
 
 def start_status_dedup(spark: SparkSession, paths: StreamPaths, horizon: str = DEDUP_HORIZON,

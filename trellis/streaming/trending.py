@@ -9,8 +9,8 @@ ordinary batch job inside ``foreachBatch``. Writes are keyed by batch id, so
 a retried batch replaces its own output instead of adding to it.
 
 A finite replay leaves the last windows open (no later post advances the
-watermark past them). :func:`drain_open_windows` reads those counts from the
-checkpoint's state store once the input has ended for good.
+watermark past them). :func:`open_windows` reads those counts from the
+checkpoint's state store.
 """
 
 from __future__ import annotations
@@ -92,26 +92,21 @@ def start_trending(spark: SparkSession, paths: StreamPaths, phrases: list[str] |
     return with_trigger(writer, available_now).start()
 
 
-def drain_open_windows(spark: SparkSession, paths: StreamPaths, report: Report,
-                       final_batch_id: int) -> None:
-    """Rank the windows still open in the checkpoint's state and write them
-    as batch ``final_batch_id``. Only for input that has ended for good:
-    the stream would emit these windows itself once later posts close them.
-    """
+def open_windows(spark: SparkSession, paths: StreamPaths, report: Report) -> DataFrame:
+    """The report on the windows still open in the checkpoint's state.
+
+    The stream writes these windows itself once later posts close them, so
+    they are only read here and never stored."""
     state = spark.read.format("statestore").load(paths.checkpoint)
-    counts = state.select(F.col("key.window.start").alias("window_start"),
-                          F.col("key.window.end").alias("window_end"),
-                          F.col("key.tag").alias("tag"),
-                          F.col("value.count").alias("n"))
-    report(counts).write.mode("overwrite").parquet(f"{paths.output}/batch_id={final_batch_id}")
+    return report(state.select(F.col("key.window.start").alias("window_start"),
+                               F.col("key.window.end").alias("window_end"),
+                               F.col("key.tag").alias("tag"),
+                               F.col("value.count").alias("n")))
 
 
 def replay(spark: SparkSession, paths: StreamPaths, phrases: list[str] | None, report: Report,
            time_col: str = "received_at", delay: str = ARRIVAL_DELAY) -> DataFrame:
-    """Run the trending query over everything in the source, drain the open
-    windows and return the whole output table."""
-    query = run_until_done(start_trending(spark, paths, phrases, report, time_col, delay,
-                                          available_now=True))
-    last = max([p["batchId"] for p in query.recentProgress], default=-1)
-    drain_open_windows(spark, paths, report, last + 1)
-    return read_batches(spark, paths.output)
+    """Run the trending query over everything new in the source. Returns all
+    closed windows of this and earlier runs, and those still open."""
+    run_until_done(start_trending(spark, paths, phrases, report, time_col, delay, available_now=True))
+    return read_batches(spark, paths.output).unionByName(open_windows(spark, paths, report))
