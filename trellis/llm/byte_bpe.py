@@ -34,7 +34,7 @@ SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 # Long pieces are looked up from the front in steps, to keep the recursion flat.
 FILL_STEP = 64
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 700_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
