@@ -15,10 +15,13 @@ from trellis.llm.byte_bpe import encode_texts
 from trellis.llm.jaccard_join import near_duplicates
 from trellis.llm.line_dedup import remove_repeated_lines
 from trellis.llm.quality_classifier import KEEP_SCORE, quality_score, train_quality_model
-from trellis.llm.queries import DOMAIN_WEIGHTS, document_domains, held_out, read, tokenizer_ranks
+from trellis.llm.queries import document_domains, held_out, read, tokenizer_ranks
 from trellis.llm.scratch import stored
 from trellis.llm.source_mixing import mix, mixing_rates
 
+# The quality classifier has taken out rough documents; none are sought after that.
+DOMAIN_WEIGHTS = {"clean": 0.95, "toxic": 0.05}
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
@@ -41,9 +44,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin out documents so that domains have their token shares."""
+    """Repeat or thin out documents so that domains have their token shares. A
+    document that is more likely clean than not is used at least once."""
     domains = document_domains(read(spark, sf_dir, "labels"))
-    return mix(docs, mixing_rates(docs, domains, DOMAIN_WEIGHTS))
+    rates = mixing_rates(docs, domains, DOMAIN_WEIGHTS)
+    once = F.when(F.col("domains")["clean"] >= 0.5, 1).otherwise(0)
+    return mix(docs, rates.withColumn("copies", F.greatest("copies", once)))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
