@@ -45,10 +45,13 @@ def test_restart_resumes_without_repeating(spark, small_dir, scratch):
     paths = streams.status_paths(spark, small_dir, "unused", scratch)
     first = trending.replay(spark, paths, None, trending.top_report())
     n_first = first.count()
+    # Windows still open are part of the result, but not yet of the output.
+    n_closed = trending.read_batches(spark, paths.output).count()
     q = trending.start_trending(spark, paths, None, trending.top_report(), available_now=True)
     q.awaitTermination()
     assert all(p["numInputRows"] == 0 for p in q.recentProgress)
-    assert trending.read_batches(spark, paths.output).count() == n_first
+    assert trending.read_batches(spark, paths.output).count() == n_closed
+    assert trending.replay(spark, paths, None, trending.top_report()).count() == n_first
 
 
 def test_schema_is_declared_and_checked(spark, scratch):
