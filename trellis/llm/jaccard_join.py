@@ -145,7 +145,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     alike = (classes.groupBy(*group).agg(F.count("*").alias("classes")).where("classes > 1")
              .select(F.lit(0).alias("place"), F.col("prefix_hash").alias("shingle"), *group))
     rows = stored(shared.unionByName(alike).join(classes.select(*group, "rep"), group)
-                  .select(F.col("shingle").alias("key"), "place", "n", F.col("rep").alias("node")), "shared-shingles")
+                  .select(F.col("shingle").alias("key"), "place", F.col("place").alias("order"), "n",
+                          F.col("rep").alias("node")), "shared-shingles")
     sketches = sets.select(F.col("doc_id").alias("node"), "sketch")
     texts = docs.select(F.col(doc_id).cast("long").alias("node"), F.col(text).alias("text"))
     reached = matching_components(rows, texts, percent, sketches)

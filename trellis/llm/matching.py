@@ -1,8 +1,8 @@
 """Components of similar texts, from texts that share a key.
 
 Only links between texts that are not yet connected matter for components. So
-the texts of each key are first compared with one of them, the one that has
-the key nearest its front. What that connects needs no more comparisons; every
+the texts of each key are first compared with one of them, the one that comes
+first in an order the caller gives. What that connects needs no more comparisons; every
 remaining pair of a key's texts from different components follows. The result
 is that of comparing all pairs, without making them for a key that thousands
 of similar texts share.
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trellis.llm.components import connected_components
@@ -24,6 +24,13 @@ from trellis.llm.wordhash import SKETCH_BITS, chunks, common, shingle_sets
 FILTER_BITS = 1 << 23
 
 
+def _first_shared_key(n_keys: int) -> Column:
+    """Whether the key that made a pair is the first of those the two nodes share,
+    so that nodes alike in many keys meet once."""
+    shared = (F.when(F.col("keys_a")[i] == F.col("keys_b")[i], F.col("keys_a")[i]) for i in range(n_keys))
+    return F.col("key") == F.coalesce(*shared)
+
+
 def _candidates(pairs: DataFrame, sketches: DataFrame | None, percent: int) -> DataFrame:
     """Distinct pairs that can be similar: their sizes, the places of the key they
     share and the bits in which their sketches differ leave room for it."""
@@ -87,18 +94,20 @@ def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
 
 def matching_components(rows: DataFrame, texts: DataFrame, percent: int,
-                        sketches: DataFrame | None = None) -> DataFrame:
+                        sketches: DataFrame | None = None, n_keys: int = 0) -> DataFrame:
     """``node`` and ``component`` (its smallest node) of every node that links.
 
     ``rows`` has a row for each ``key`` of a ``node``, with the size ``n`` of the
     node's shingle set and how many of its shingles cannot be shared before
-    this key (``place``). The parity ``sketch`` of a node's set stands in its rows
-    or, where a node has many, in ``sketches``. ``texts`` has the ``text`` of at
-    least the nodes in ``rows``. Two nodes link if they share a key and the
-    Jaccard similarity of their 5-word shingles reaches ``percent``.
+    this key (``place``). The node with the least ``order`` is the one that a key's
+    other nodes are compared with first. The parity ``sketch`` of a node's set
+    stands in its rows or, where a node has many, in ``sketches``. If every node
+    has ``n_keys`` keys, ``keys`` lists them in a fixed order. ``texts`` has the
+    ``text`` of at least the nodes in ``rows``. Two nodes link if they share a key
+    and the Jaccard similarity of their 5-word shingles reaches ``percent``.
     """
     columns = ["node", "n", "place"] + ["sketch"] * (sketches is None)
-    front = rows.groupBy("key").agg(F.min(F.struct("place", *(c for c in columns if c != "place"))).alias("front"))
+    front = rows.groupBy("key").agg(F.min(F.struct("order", *columns)).alias("front"))
     nearest = rows.join(front, "key").select(*(F.col(f"front.{c}").alias(f"{c}_a") for c in columns),
                                              *(F.col(c).alias(f"{c}_b") for c in columns))
     links = checkpointed(_similar(_candidates(nearest, sketches, percent), texts, percent))
@@ -108,8 +117,10 @@ def matching_components(rows: DataFrame, texts: DataFrame, percent: int,
     apart = (placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
              .where("least < most").select("key"))
     placed = placed.join(apart, "key", "left_semi")
-    left, right = (placed.select("key", *(F.col(c).alias(f"{c}_{side}") for c in (*columns, "component")))
-                   for side in "ab")
+    columns += ["component"] + ["keys"] * (n_keys > 0)
+    left, right = (placed.select("key", *(F.col(c).alias(f"{c}_{side}") for c in columns)) for side in "ab")
     unconnected = left.join(right, "key").where("component_a < component_b")
+    if n_keys:
+        unconnected = unconnected.where(_first_shared_key(n_keys))
     more = _similar(_candidates(unconnected, sketches, percent), texts, percent)
     return connected_components(links.unionByName(more))

@@ -35,7 +35,7 @@ def _band_keys(grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
     keys = np.zeros((BANDS, len(starts)), dtype=np.uint64)
     for band in range(BANDS):
         for value in range(BAND_VALUES):
-            seed = np.uint64(band * BAND_VALUES + value + 1) * np.uint64(0x9E3779B97F4A7C15)
+            seed = np.uint64((band * BAND_VALUES + value + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
             permuted = (grams ^ seed) * np.uint64(0xD6E8FEB86659FD93 + 2 * int(band * BAND_VALUES + value))
             least = np.minimum.reduceat(permuted ^ (permuted >> np.uint64(32)), starts)
             keys[band] = mix(keys[band] + least + np.uint64(band + 1))
@@ -102,16 +102,22 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     classes = stored(found.groupBy("hash").agg(F.min("n").alias("n"), F.min(place).alias("first"),
                                                F.first("bands").alias("bands"), F.first("sketch").alias("sketch")),
                      "paragraph-classes")
-    keys = classes.select(F.explode("bands").alias("key"), F.lit(0).alias("place"), "n", F.col("hash").alias("node"),
-                          "sketch")
-    shared = keys.groupBy("key").agg(F.count("*").alias("classes")).where("classes > 1").select("key")
-    keys = stored(keys.join(shared, "key", "left_semi"), "colliding-paragraphs")
+    keys = classes.select(F.explode("bands").alias("key"), F.col("hash").alias("node"))
+    shared = keys.groupBy("key").agg(F.count("*").alias("classes")).where("classes > 1")
+    # The paragraph that collides most is likely the original of its near copies,
+    # so the others are compared with it first.
+    colliding = stored(keys.join(shared, "key").groupBy("node")
+                       .agg(F.collect_set("key").alias("shared"), (-F.sum("classes")).alias("order")),
+                       "colliding-paragraphs")
+    keys = stored(colliding.join(classes.withColumnRenamed("hash", "node"), "node")
+                  .select(F.explode("shared").alias("key"), F.lit(0).alias("place"), "order", "n", "node", "sketch",
+                          F.col("bands").alias("keys")), "colliding-bands")
     line = F.decode(F.substring(F.encode(F.col(text), "UTF-8"), F.col("start").cast("int") + 1,
                                 F.col("length").cast("int")), "UTF-8")
-    wanted = keys.select(F.col("node").alias("hash")).distinct().join(classes, "hash").select("hash", "first.*")
+    wanted = colliding.select(F.col("node").alias("hash")).join(classes, "hash").select("hash", "first.*")
     texts = stored(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text)).join(wanted, "doc_id")
                    .select(F.col("hash").alias("node"), line.alias("text")), "paragraph-texts")
-    reached = matching_components(keys, texts, SIMILARITY_PERCENT)
+    reached = matching_components(keys, texts, SIMILARITY_PERCENT, n_keys=BANDS)
     classes = (classes.select("hash", "first").join(reached.withColumnRenamed("node", "hash"), "hash", "left")
                .select("hash", "first", F.coalesce("component", "hash").alias("passage_id")))
     occurrences = found.select("doc_id", "line", "start", "length", "hash").distinct()
