@@ -7,7 +7,10 @@ import os
 import pytest
 
 from trellis.plans.files import compact_files, text_scan
+from trellis.plans.clustering import cluster_text_files
+from trellis.plans.datasets import regress_text_files
 from trellis.sinks.compaction import compact_text
+from trellis.sources.text_files import numbered_lines
 
 
 def _write(root, rel, text):
@@ -52,3 +55,53 @@ def test_compaction_refuses_destination_inside_source(spark, scratch):
         compact_text(spark, src, os.path.join(src, "inner"), 1)
     with pytest.raises(ValueError):
         compact_text(spark, src, src + "/", 1)
+
+
+def test_lines_are_numbered_across_blocks(spark, scratch):
+    # Made-up files, one of them read in many blocks.
+    src = os.path.join(scratch, "src")
+    _write(src, "b.txt", "".join(f"line {i}\n" for i in range(1, 2001)))
+    _write(src, "a/x.txt", "line 1\r\nline 2")
+    _write(src, "a/empty.txt", "")
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    before = [spark.conf.get(n) for n in names]
+    try:
+        for n in names:
+            spark.conf.set(n, "1000")
+        rows = sorted(tuple(r) for r in numbered_lines(spark, src).collect())
+    finally:
+        for n, value in zip(names, before):
+            spark.conf.set(n, value)
+    assert rows == [(i, path, no, f"line {no}") for i, (path, no) in enumerate(
+        [("a/x.txt", 1), ("a/x.txt", 2), *(("b.txt", no) for no in range(1, 2001))])]
+
+
+def test_cluster_text_files(spark, scratch):
+    # Made-up points: two far groups in one set, a single point in the other.
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    _write(src, "a/1.txt", "0 0\n0 1\nnot a point\n")
+    _write(src, "a/2.txt", "9 9\r\n9 8\n")
+    _write(src, "b/1.txt", "5\n")
+    rows = {r["line_id"]: r for r in cluster_text_files(spark, src, out, k=2).collect()}
+    assert {i: (r["point_set"], r["center"]) for i, r in rows.items()} == {
+        0: ("a", [0.0, 0.5]), 1: ("a", [0.0, 0.5]), 3: ("a", [9.0, 8.5]), 4: ("a", [9.0, 8.5]), 5: ("b", [5.0])}
+    bad = spark.read.parquet(f"{out}/malformed").collect()
+    assert [(r["path"], r["line_no"], r["value"]) for r in bad] == [("a/1.txt", 3, "not a point")]
+    costs = {r["point_set"]: r["cost"] for r in spark.read.parquet(f"{out}/centers").collect()}
+    assert costs == {"a": pytest.approx(1.0), "b": 0.0}
+
+
+def test_regress_text_files(spark, scratch):
+    # Made-up dataset files: y = x / 2 after normalising, and one without attributes.
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    head = "@relation r\n@attribute x real [0, 100]\n@attribute y real [0, 200]\n@inputs x\n@outputs y\n@data\n"
+    _write(src, "ok.dat", head + "".join(f"{i}, {i}\n" for i in range(100)) + "1, two\n")
+    _write(src, "bad.dat", "@relation r\n@data\n1, 2\n")
+    rows = regress_text_files(spark, src, out).collect()
+    files = {r["path"]: r for r in spark.read.parquet(f"{out}/files").collect()}
+    assert files["ok.dat"]["ok"] and not files["bad.dat"]["ok"] and files["bad.dat"]["problem"]
+    assert files["ok.dat"]["n_test"] == len(rows) > 0
+    assert files["ok.dat"]["n_train"] + len(rows) == 100
+    assert all(r["path"] == "ok.dat" and abs(r["label"] - (r["line_no"] - 7) / 200) < 1e-9 for r in rows)
+    assert files["ok.dat"]["rmse"] == pytest.approx((sum(r["difference"] ** 2 for r in rows) / len(rows)) ** 0.5)
+    assert ("ok.dat", "1, two") in {(r["path"], r["value"]) for r in spark.read.parquet(f"{out}/malformed").collect()}

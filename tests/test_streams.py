@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from trellis.plans import hashtags, posts, streams
 from trellis.sources.statuses import SchemaMismatch, check_status_files
-from trellis.streaming import trending
-from trellis.streaming.runner import StreamPaths
+from trellis.streaming import posts as P, trending
+from trellis.streaming.runner import StreamPaths, run_until_done
 
 
 @pytest.mark.parametrize("name,sql", [
@@ -54,6 +54,29 @@ def test_restart_resumes_without_repeating(spark, small_dir, scratch):
     assert trending.replay(spark, paths, None, trending.top_report()).count() == n_first
 
 
+def test_jobs_accept_any_streaming_dataframe(spark, small_dir, scratch):
+    table = os.path.join(small_dir, "statuses.parquet")
+    statuses = spark.read.parquet(table)
+    folder = os.path.join(scratch, "statuses")
+    # Three files, written in the order of arrival and read one at a time.
+    cuts = statuses.select(F.percentile_approx(F.unix_micros("received_at"), [0.33, 0.67])).first()[0]
+    part = sum((F.unix_micros("received_at") > cut).cast("int") for cut in cuts)
+    for i in range(3):
+        statuses.where(part == i).coalesce(1).write.mode("append").parquet(folder)
+    stream = (spark.readStream.schema(statuses.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+              .withColumn("partition", F.lit(0)))
+    got = {}
+    for name, start in (("raw", P.start_post_stream), ("dedup", P.start_status_dedup)):
+        paths = StreamPaths(source=stream, output=os.path.join(scratch, name),
+                            checkpoint=os.path.join(scratch, f"{name}-cp"))
+        run_until_done(start(spark, paths, available_now=True))
+        got[name] = P.read_table_output(spark, paths.output)
+    assert got["raw"].exceptAll(statuses).count() == 0 and got["raw"].count() == statuses.count()
+    assert got["dedup"].count() == statuses.select("post_id").distinct().count()
+    with pytest.raises(SchemaMismatch):
+        P.start_post_stream(spark, StreamPaths(stream.drop("text"), folder, folder))
+
+
 def test_schema_is_declared_and_checked(spark, scratch):
     bad = os.path.join(scratch, "bad")
     spark.createDataFrame([(1, "x")], "post_id string, text string").write.parquet(bad)
@@ -68,8 +91,6 @@ def test_post_stream_and_dedup_resume_after_new_input(spark, small_dir, scratch)
     late = statuses.where(F.unix_micros("received_at") > cut)
     source = os.path.join(scratch, "source")
     early.coalesce(1).write.mode("append").parquet(source)
-    from trellis.streaming import posts as P
-    from trellis.streaming.runner import run_until_done
     raw = StreamPaths(source=source, output=os.path.join(scratch, "raw"),
                       checkpoint=os.path.join(scratch, "raw-cp"), file_glob="*.parquet")
     dedup = StreamPaths(source=source, output=os.path.join(scratch, "dedup"),
@@ -104,7 +125,6 @@ def test_windows_emitted_once_complete_and_late_posts_dropped(spark, scratch):
     paths = StreamPaths(source=source, output=os.path.join(scratch, "out"),
                         checkpoint=os.path.join(scratch, "cp"), file_glob="*.parquet",
                         max_files_per_trigger=1)
-    from trellis.streaming.runner import run_until_done
     run_until_done(trending.start_trending(spark, paths, None, trending.array_report(),
                                            delay="0 seconds", available_now=True))
     got = {int(r["window_start"].timestamp()) - 1704067200: (r["total_tags"], [tuple(t) for t in r["top_tags"]])

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trellis.operators import kmeans
+from trellis.session import fresh_scratch
 from trellis.sources.points import (classify_points, load_vectors, malformed_lines,
                                     set_widths, tokenize_points)
 from trellis.sources.tables import read_table
+from trellis.sources.text_files import numbered_lines
 
 DEFAULT_K = 5
 
@@ -169,16 +171,18 @@ def run_clustering(spark: SparkSession, lines: DataFrame, k: int = DEFAULT_K,
     """Parse point lines, quarantine malformed ones, fit k-means per point
     set, assign every valid point to a centre and report the cost.
 
-    The valid points stay persisted for the returned assignments; call
-    ``spark.catalog.clearCache()`` or unpersist them when done."""
+    Points are cached while the models are fitted, and released before this returns."""
     classified = classify_points(lines)
     points = (classified.where("valid").select("line_id", "point_set", "features")
               .persist(StorageLevel.MEMORY_AND_DISK))
     malformed = (classified.where(~F.col("valid"))
                  .select("line_id", "point_set", "path", "line_no", "value", "reason"))
-    models = kmeans.fit(points, k, max_iterations, seed)
-    report = kmeans.report_frame(spark, points, models)
-    rows = report.collect()
+    try:
+        models = kmeans.fit(points, k, max_iterations, seed)
+        report = kmeans.report_frame(spark, points, models)
+        rows = report.collect()
+    finally:
+        points.unpersist()
     centers = spark.createDataFrame(
         [(r["point_set"], r["cluster"], r["center"]) for r in rows],
         "point_set string, cluster int, center array<double>")
@@ -191,15 +195,33 @@ def run_clustering(spark: SparkSession, lines: DataFrame, k: int = DEFAULT_K,
         n_centers[r["point_set"]] = n_centers.get(r["point_set"], 0) + 1
         cost[r["point_set"]] = r["cost"]
     return ClusteringResult(assignments, malformed,
-                            report.select("point_set", "cluster", "center", "n_points", "cost"),
+                            spark.createDataFrame(rows, report.schema).select(
+                                "point_set", "cluster", "center", "n_points", "cost"),
                             n_centers, cost)
 
 
+def save_clustering(result: ClusteringResult, out_dir: str) -> DataFrame:
+    """Write ``assignments``, ``malformed`` and ``centers`` as tables below
+    ``out_dir``, which must not hold them yet. Returns the written assignments."""
+    for name in ("centers", "malformed", "assignments"):
+        getattr(result, name).write.parquet(f"{out_dir}/{name}")
+    return result.assignments.sparkSession.read.parquet(f"{out_dir}/assignments")
+
+
 def clustering_job(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K,
-                   max_iterations: int = kmeans.MAX_ITERATIONS) -> DataFrame:
-    """The clustering job's per-point assignments."""
+                   max_iterations: int = kmeans.MAX_ITERATIONS, out_dir: str | None = None) -> DataFrame:
+    """Cluster the ``point_lines`` table. Returns the assignments; the malformed
+    lines and the centres with their costs lie beside them in ``out_dir``."""
     result = run_clustering(spark, read_table(spark, tables_dir, "point_lines"), k, max_iterations)
-    return result.assignments
+    return save_clustering(result, out_dir or fresh_scratch(spark, "clustering"))
+
+
+def cluster_text_files(spark: SparkSession, folder: str, out_dir: str, k: int = DEFAULT_K,
+                       max_iterations: int = kmeans.MAX_ITERATIONS) -> DataFrame:
+    """Cluster text files of points. The files of one subfolder are one point
+    set, named by the subfolder's path ('' for files in ``folder`` itself)."""
+    lines = numbered_lines(spark, folder).withColumn("point_set", F.regexp_extract("path", "^(.*)/", 1))
+    return save_clustering(run_clustering(spark, lines, k, max_iterations), out_dir)
 
 
 # -- reference SQL (DuckDB, over `point_lines` and `centroids` views) --------------

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from trellis.operators import linear
 from trellis.operators.splits import DEFAULT_SEED, is_training, split_counts as count_split
+from trellis.session import fresh_scratch
 from trellis.sources import keel
 from trellis.sources.tables import read_table
+from trellis.sources.text_files import numbered_lines
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,10 +142,27 @@ def run_regression(spark: SparkSession, lines: DataFrame, iterations: int = line
     return RegressionResult(predictions, files, malformed, weights)
 
 
-def regression_job(spark: SparkSession, tables_dir: str,
-                   iterations: int = linear.ITERATIONS) -> DataFrame:
-    """Held-out residuals of the regression job."""
-    return run_regression(spark, _lines(spark, tables_dir), iterations).predictions
+def save_regression(result: RegressionResult, out_dir: str) -> DataFrame:
+    """Write ``predictions``, ``files`` (the report) and ``malformed`` as tables below
+    ``out_dir``, which must not hold them yet. Returns the written predictions."""
+    for name in ("files", "malformed", "predictions"):
+        getattr(result, name).write.parquet(f"{out_dir}/{name}")
+    return result.predictions.sparkSession.read.parquet(f"{out_dir}/predictions")
+
+
+def regression_job(spark: SparkSession, tables_dir: str, iterations: int = linear.ITERATIONS,
+                   out_dir: str | None = None) -> DataFrame:
+    """Train and test on each file of the ``dataset_lines`` table. Returns the
+    held-out residuals; the malformed rows and the report per file, with the
+    reason for each that failed, lie beside them in ``out_dir``."""
+    result = run_regression(spark, _lines(spark, tables_dir), iterations)
+    return save_regression(result, out_dir or fresh_scratch(spark, "regression"))
+
+
+def regress_text_files(spark: SparkSession, folder: str, out_dir: str,
+                       iterations: int = linear.ITERATIONS) -> DataFrame:
+    """The regression job on a folder of dataset files."""
+    return save_regression(run_regression(spark, numbered_lines(spark, folder), iterations), out_dir)
 
 
 def dataset_rmse_report(spark: SparkSession, tables_dir: str,

@@ -33,7 +33,10 @@ def cluster_pairs(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> D
     """Every valid point with the cluster fitted for it (as the prediction)."""
     points = (_points(spark, tables_dir).select("line_id", "point_set", "features")
               .persist(StorageLevel.MEMORY_AND_DISK))
-    models = kmeans.fit(points, k)
+    try:
+        models = kmeans.fit(points, k)
+    finally:
+        points.unpersist()
     assigned = kmeans.assign_models(points, models)
     return assigned.select(F.lit("clustering").alias("kind"), F.col("point_set").alias("source"),
                            F.col("line_id").alias("item"),

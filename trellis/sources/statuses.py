@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from trellis.sources.tables import STATUSES
 
@@ -14,12 +15,16 @@ class SchemaMismatch(ValueError):
 def check_status_files(spark: SparkSession, folder: str, file_glob: str | None = None) -> None:
     """Compare the schema stored in the input files with the declared one.
 
-    Reads only file footers. Raises :class:`SchemaMismatch` on a missing
-    column or a different type."""
+    Reads only file footers."""
     reader = spark.read
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    found = {f.name: f.dataType for f in reader.parquet(folder).schema.fields}
+    check_status_schema(reader.parquet(folder).schema)
+
+
+def check_status_schema(schema: StructType) -> None:
+    """Raise :class:`SchemaMismatch` on a missing column or a different type."""
+    found = {f.name: f.dataType for f in schema.fields}
     problems = []
     for f in STATUSES.fields:
         if f.name not in found:

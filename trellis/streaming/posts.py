@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from trellis.sources.statuses import read_status_stream
 from trellis.sources.tables import STATUSES
-from trellis.streaming.runner import StreamPaths, run_until_done, with_trigger
+from trellis.streaming.runner import StreamPaths, run_until_done, status_stream, with_trigger
 from trellis.session import ship_package
 
 # How long a post_id is remembered after its first delivery.
@@ -25,7 +24,7 @@ def start_post_stream(spark: SparkSession, paths: StreamPaths,
     The file sink records committed files in its own log, so output from a
     batch that failed half-way is never read and a restarted query neither
     loses nor repeats rows."""
-    stream = read_status_stream(spark, paths.source, paths.file_glob, paths.max_files_per_trigger)
+    stream = status_stream(spark, paths)
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("path", paths.output)
               .option("checkpointLocation", paths.checkpoint))
@@ -101,7 +100,7 @@ def first_deliveries(stream: DataFrame, horizon: str = DEDUP_HORIZON,
 
 def start_status_dedup(spark: SparkSession, paths: StreamPaths, horizon: str = DEDUP_HORIZON,
                        available_now: bool = False) -> StreamingQuery:
-    stream = read_status_stream(spark, paths.source, paths.file_glob, paths.max_files_per_trigger)
+    stream = status_stream(spark, paths)
     writer = (first_deliveries(stream, horizon).writeStream.format("parquet")
               .outputMode("append").option("path", paths.output)
               .option("checkpointLocation", paths.checkpoint))

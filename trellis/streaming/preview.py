@@ -8,8 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trellis.operators.arrivals import PREVIEW_ROWS, batch_preview, first_rows
 from trellis.operators.keywords import keyword_filter
-from trellis.sources.statuses import read_status_stream
-from trellis.streaming.runner import StreamPaths, read_batches, run_until_done, with_trigger
+from trellis.streaming.runner import StreamPaths, read_batches, run_until_done, status_stream, with_trigger
 
 
 def start_preview(spark: SparkSession, paths: StreamPaths, phrases: list[str] | None,
@@ -21,7 +20,7 @@ def start_preview(spark: SparkSession, paths: StreamPaths, phrases: list[str] |
     from each; :func:`read_preview` re-ranks them, which yields exactly the
     first n of the batch. Each micro-batch writes at most n rows per arrival
     batch, keyed by its batch id."""
-    stream = read_status_stream(spark, paths.source, paths.file_glob, paths.max_files_per_trigger)
+    stream = status_stream(spark, paths)
     if phrases is not None:
         stream = keyword_filter(stream, phrases)
 

@@ -7,6 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from trellis.sources.statuses import check_status_schema, read_status_stream
+from trellis.sources.tables import STATUSES
+
 BATCH_INTERVAL = "2 seconds"
 
 
@@ -14,17 +17,26 @@ BATCH_INTERVAL = "2 seconds"
 class StreamPaths:
     """Where a streaming job reads and writes.
 
-    ``source``: folder of status Parquet files (new files are new input);
+    ``source``: folder of status Parquet files (new files are new input), or a
+    streaming DataFrame of any source with the columns of a status;
     ``output``: the job's result table; ``checkpoint``: offsets, commits and
     state. All should live on storage every executor can reach.
     """
-    source: str
+    source: str | DataFrame
     output: str
     checkpoint: str
     file_glob: str | None = None
     max_files_per_trigger: int | None = None
 
 
+def status_stream(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The job's input. A streaming DataFrame is used as it is, without its other columns."""
+    if isinstance(paths.source, DataFrame):
+        check_status_schema(paths.source.schema)
+        return paths.source.select(STATUSES.names)
+    return read_status_stream(spark, paths.source, paths.file_glob, paths.max_files_per_trigger)
+
+
 def with_trigger(writer: DataStreamWriter, available_now: bool,
                  interval: str = BATCH_INTERVAL) -> DataStreamWriter:
     """Every ``interval`` (a live stream) or until the input available at

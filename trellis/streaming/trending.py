@@ -25,8 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trellis.functions.text import hashtag_tokens
 from trellis.operators import hashtags as H
 from trellis.operators.keywords import keyword_filter
-from trellis.sources.statuses import read_status_stream
-from trellis.streaming.runner import StreamPaths, read_batches, run_until_done, with_trigger
+from trellis.streaming.runner import StreamPaths, read_batches, run_until_done, status_stream, with_trigger
 
 # Arrival time is nearly ordered; one batch interval of slack.
 ARRIVAL_DELAY = "2 seconds"
@@ -73,7 +72,7 @@ def start_trending(spark: SparkSession, paths: StreamPaths, phrases: list[str] |
     ``phrases`` are the tracked phrases (None keeps every post). Each
     micro-batch's completed windows go through ``report`` and are written
     to ``<output>/batch_id=<id>``."""
-    stream = read_status_stream(spark, paths.source, paths.file_glob, paths.max_files_per_trigger)
+    stream = status_stream(spark, paths)
     if phrases is not None:
         stream = keyword_filter(stream, phrases)
     counts = windowed_tag_counts(stream, time_col, delay)
