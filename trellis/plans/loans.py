@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,7 +85,7 @@ class LoanResult:
 @dataclass
 class LoanModel:
     """A fitted loan model and the labelled applicants it was fitted on."""
-    labelled: DataFrame       # person_id, ..., features, label, train (persisted)
+    labelled: DataFrame       # person_id, ..., features, label, train
     weights: list
     n_train: int
     n_test: int
@@ -101,8 +100,7 @@ def fit_loan_model(spark: SparkSession, applicants: DataFrame,
     feature are left out."""
     labelled = (labelled_applicants(spark, applicants)
                 .where(F.forall("features", lambda v: v.isNotNull()))
-                .withColumn("train", is_training(F.col("person_id"), seed))
-                .persist(StorageLevel.MEMORY_AND_DISK))
+                .withColumn("train", is_training(F.col("person_id"), seed)))
     counts = labelled.agg(F.count_if("train").alias("tr"), F.count_if(~F.col("train")).alias("te")).first()
     n_train, n_test = int(counts["tr"]), int(counts["te"])
     if n_train == 0:
