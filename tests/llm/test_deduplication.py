@@ -115,3 +115,25 @@ def test_passages_that_documents_repeat(spark):
     assert [got[k]["removed"] for k in sorted(got)] == [False, True, True]
     row = got[32, 2]
     assert texts[32].encode()[row["start"]:row["start"] + row["length"]].decode() == " ".join(near)
+
+
+def test_passages_inside_lines_and_over_several_lines(spark):
+    rng = random.Random(13)
+
+    def some(n):
+        return [f"q{rng.randrange(100_000)}" for _ in range(n)]
+
+    shared, part = some(90), some(40)
+    broken = " ".join(shared[:30]) + "\n" + " ".join(shared[30:60]) + "\n\n" + " ".join(shared[60:])
+    texts = [" ".join(some(200) + shared + some(150)), " ".join(some(7)) + " " + broken + " " + " ".join(some(60)),
+             " ".join(some(50) + shared[10:75] + some(50)), " ".join(some(80) + part + some(30)),
+             "é\n" + " ".join(some(30) + part + some(80)), " ".join(some(300)), " ".join(shared[:39] + some(90)),
+             "again " * 500, None]
+    rows = repeated_passages(_table(spark, texts)).collect()
+    got = {r["doc_id"]: r for r in rows}
+    assert len(rows) == len(got) + 1 and set(got) == {0, 1, 2, 3, 4, 7}
+    found = {d: texts[d].encode()[r["start"]:r["start"] + r["length"]].decode().split() for d, r in got.items()}
+    assert found[0] == found[1] == shared and found[2] == shared[10:75] and found[3] == found[4] == part
+    assert got[0]["passage_id"] == got[1]["passage_id"] == got[2]["passage_id"] != got[3]["passage_id"]
+    assert [got[d]["removed"] for d in range(5)] == [False, True, True, False, True]
+    assert [got[d]["occurrences"] for d in range(5)] == [3, 3, 3, 2, 2] and got[4]["line"] == 1

@@ -1,4 +1,5 @@
-"""Repeated passages: paragraph MinHash banding, verified and clustered.
+"""Repeated passages: similar paragraphs by MinHash banding, verified and clustered,
+and equal runs of words wherever they stand.
 
 A paragraph is a line of text with at least ``MIN_WORDS`` words. Paragraphs
 whose MinHash signatures agree in a whole band collide; colliding paragraphs
@@ -7,6 +8,9 @@ connected components of similar paragraphs are the repeated passages.
 
 With 12 bands of 4 values, a pair at a similarity of 0.8 collides with a
 probability of 0.998; the exact comparison removes what collides by chance.
+
+A passage inside a longer line, or over several lines, is no paragraph. Such
+passages are found as runs of equal words, in their full length.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from pyspark.sql import functions as F
 
 from trellis.llm.matching import matching_components
 from trellis.llm.scratch import stored
+from trellis.llm.word_runs import repeated_word_runs
 from trellis.llm.wordhash import chunks, lines, mix, parity_sketches, word_ngrams, words
 from trellis.session import ship_package
 
@@ -87,13 +92,14 @@ def paragraphs(docs: DataFrame, doc_id: str, text: str, min_words: int = MIN_WOR
 
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                       min_words: int = MIN_WORDS) -> DataFrame:
-    """Every occurrence of a passage that stands in more than one place.
+    """Every occurrence of a passage that stands in more than one place: a similar
+    line, or a run of equal words inside a line or over several.
 
-    Returns ``doc_id``, ``line`` (from 0), ``start`` and ``length`` of the passage
+    Returns ``doc_id``, ``line`` (from 0) where it starts, ``start`` and ``length`` of the passage
     in UTF-8 bytes, ``passage_id`` (equal for similar passages), ``occurrences``
     of that passage, and ``removed``: false for its first occurrence by document
     id and line, true for the others. Documents that repeat nothing have no
-    row. Null, empty and short texts have no paragraphs; rows that repeat a
+    row, and places of different passages may overlap. Null, empty and short texts have no paragraphs; rows that repeat a
     document id are ignored beyond one of each text; other columns don't matter.
     """
     ship_package(docs.sparkSession)
@@ -125,6 +131,8 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
               .groupBy("passage_id").agg(F.sum("n").alias("occurrences"), F.min("first").alias("first"))
               .where("occurrences > 1"))
     repeated = stored(classes.select("hash", "passage_id").join(counts, "passage_id"), "repeated-passages")
-    return (occurrences.join(repeated, "hash")
-            .select("doc_id", "line", "start", "length", "passage_id", "occurrences",
-                    (F.struct("doc_id", "line") != F.struct("first.doc_id", "first.line")).alias("removed")))
+    similar = (occurrences.join(repeated, "hash")
+               .select("doc_id", "line", "start", "length", "passage_id", "occurrences",
+                       (F.struct("doc_id", "line") != F.struct("first.doc_id", "first.line")).alias("removed")))
+    runs = repeated_word_runs(docs.where(F.col(doc_id).isNotNull()), doc_id, text, min_words)
+    return similar.unionByName(runs)
