@@ -69,7 +69,7 @@ def test_near_duplicates_match_all_pairs(spark):
 
 
 def _without_repeated_runs(texts, run=3):
-    """Cut every window of lines that stands earlier, in plain Python."""
+    """Cut every window of lines, and every shorter whole document, that stands earlier, in plain Python."""
     seen, out = {}, []
     for doc, text in enumerate(texts):
         if text is None:
@@ -78,8 +78,9 @@ def _without_repeated_runs(texts, run=3):
         rows = text.split("\n")
         full = [i for i, row in enumerate(rows) if row.strip(" \t\n\v\f\r")]
         gone = set()
-        for at in range(len(full) - run + 1):
-            window = full[at:at + run]
+        size = min(run, len(full))
+        for at in range(len(full) - size + 1 if full else 0):
+            window = full[at:at + size]
             first = seen.setdefault(tuple(rows[i] for i in window), (doc, window[-1], at))
             if first[::2] != (doc, at):
                 start = max(window[0], first[1] + 1) if first[0] == doc else window[0]
@@ -98,6 +99,14 @@ def test_repeated_lines_match_plain_search(spark):
     assert remove_repeated_lines(_table(spark, texts).limit(0)).count() == 0
 
 
+def test_repeats_of_one_or_two_lines(spark):
+    long, half = " ".join(f"a{i}" for i in range(50)), " ".join(f"b{i}" for i in range(25))
+    texts = ["one line", "one\n\ntwo", f"x\n{long}\ny", f"{half}\n{half} \nz", "one line", "one\n\ntwo", f"u\n{long}",
+             f"v\n{half}\n{half} ", "one line\nmore", f"{half}\nw"]
+    got = [r["text"] for r in remove_repeated_lines(_table(spark, texts)).orderBy("doc_id").collect()]
+    assert got == texts[:4] + ["", "", "u", "v"] + texts[8:]
+
+
 def test_passages_that_documents_repeat(spark):
     rng = random.Random(11)
 

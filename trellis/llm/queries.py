@@ -47,7 +47,8 @@ def tokenizer_ranks(folder: str | None = None) -> dict[bytes, int]:
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents, without the later copies of runs of three or more lines."""
+    """All documents, without the later copies of runs of three lines or 50 words, or of
+    whole documents."""
     return remove_repeated_lines(read(spark, tables_dir, "documents"))
 
 

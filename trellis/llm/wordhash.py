@@ -187,6 +187,18 @@ def has_word(chunk: Chunk, found: Spans) -> np.ndarray:
     return np.add.reduceat((~_SPACE[chunk.data]).astype(np.int64), found.start) > 0
 
 
+def word_counts(chunk: Chunk, found: Spans) -> np.ndarray:
+    """Number of words in each of the lines."""
+    if not len(found.start):
+        return np.zeros(0, np.int64)
+    starts = ~_SPACE[chunk.data]
+    follows = starts[:-1].copy()
+    # A document's first word starts there, whatever the document before ends with.
+    follows[chunk.offsets[(chunk.offsets > 0) & (chunk.offsets < len(starts))] - 1] = False
+    starts[1:] &= ~follows
+    return np.add.reduceat(starts.astype(np.int64), found.start)
+
+
 SKETCH_BITS = 512
 
 
