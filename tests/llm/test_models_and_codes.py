@@ -15,7 +15,7 @@ from trellis.llm import queries
 from trellis.llm.byte_bpe import PIECES, PrefixTable, Vocabulary, decode_tokens, encode_texts
 from trellis.llm.language_id import identify_languages, train_language_model
 from trellis.llm.quality_rules import quality_rules
-from trellis.llm.sharding import shard_by_bytes
+from trellis.llm.sharding import shard_by_bytes, write_shards
 from trellis.llm.vector_search import nearest_vectors
 
 DOCS = "doc_id long, text string"
@@ -78,6 +78,16 @@ def test_shards_are_even_and_gapless(spark):
     assert shard_by_bytes(spark.createDataFrame([], DOCS), 6).count() == 0
 
 
+def test_shards_hold_whole_rows(spark, scratch):
+    rows = [(i, None if i == 5 else f"text {i % 70} é", f"source {i}") for i in range(400)]
+    path = os.path.join(scratch, "shards")
+    got = write_shards(spark.createDataFrame(rows, f"{DOCS}, part string"), 4, path)
+    assert sorted(tuple(r)[:3] for r in got.select("doc_id", "text", "part").collect()) == rows
+    for shard in range(4):
+        part = spark.read.parquet(os.path.join(path, f"shard={shard}")).collect()
+        assert part and sorted(r["slot"] for r in part) == list(range(len(part)))
+
+
 def test_text_statistics(spark):
     texts = [None, "a b c d e f a b c d e x", "été #1\n\nété #1\n  \n  \n<&>", "w " * 30]
     docs = spark.createDataFrame(list(enumerate(texts)), DOCS)

@@ -4,7 +4,7 @@ Rows are put in the order of a key: the hash of the text, then that of the id.
 Splitters that cut this order into equal parts are found without sorting: each
 round counts the exact bytes below candidate keys over all partitions, and
 probes more closely around every cut until it is near enough. Only then do the
-rows move, once. Equal texts are neighbours in the order, so they share a
+rows move, once and with all their columns, and are written shard by shard. Equal texts are neighbours in the order, so they share a
 shard unless a group of them is too large for the tolerance.
 """
 
@@ -14,11 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trellis.llm.scratch import stored
-from trellis.session import ship_package
+from trellis.llm.scratch import stored, unused_name
+from trellis.session import fresh_scratch, ship_package
 
 PARTS_PER_SHARD = 16
 TOLERANCE = 0.01
@@ -96,35 +96,56 @@ def find_cuts(keys: DataFrame, parts: int, tolerance: float) -> list[int]:
             best[i] = min(low[i], high[i], key=lambda e: abs(e[1] - target))
 
 
-def shard_by_bytes(docs: DataFrame, shards: int, doc_id: str = "doc_id", text: str = "text",
-                   parts_per_shard: int = PARTS_PER_SHARD, tolerance: float = TOLERANCE) -> DataFrame:
-    """Put every row into a shard from 0 to ``shards - 1`` of near equal bytes.
+def write_shards(docs: DataFrame, shards: int, path: str | None = None, doc_id: str = "doc_id", text: str = "text",
+                 parts_per_shard: int = PARTS_PER_SHARD, tolerance: float = TOLERANCE) -> DataFrame:
+    """Write every row, with all its columns, into one of ``shards`` parts of near equal
+    bytes, and return the rows as written.
 
-    A row's size is its text's UTF-8 bytes plus 8; a null text has none. Returns
-    ``doc_id``, ``size``, ``text_crc32`` (0 for a null text), ``shard`` and ``slot``, the
-    row's place in its shard, without gaps from 0. ``tolerance`` is a share of a
-    shard's bytes. Rows without an id and repeated rows are placed like others.
+    ``path``, by default a new folder in the shared scratch space, gets a folder of Parquet
+    files ``shard=0``, ``shard=1`` and so on; it must not exist. ``slot`` is a row's place
+    in its shard, without gaps from 0. Columns of ``docs`` with these two names are
+    replaced. A row's size is its text's UTF-8 bytes plus 8; a null text has none.
+    ``tolerance`` is a share of a shard's bytes. Rows without an id and repeated rows are
+    placed like others.
     """
-    ship_package(docs.sparkSession)
-    data = F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8")
-    keys = stored(docs.select(
-        F.col(doc_id).cast("long").alias("doc_id"), (F.octet_length(F.coalesce(F.col(text), F.lit(""))) + 8)
-        .cast("long").alias("size"), F.crc32(data).alias("text_crc32"), F.xxhash64(text).alias("high"),
-        F.xxhash64(F.col(doc_id).cast("long")).alias("low")), "shard-keys")
+    spark = docs.sparkSession
+    ship_package(spark)
+    docs = docs.drop("shard", "slot")
+    high, low = F.xxhash64(text), F.xxhash64(F.col(doc_id).cast("long"))
+    keys = stored(docs.select(text_size(text).alias("size"), high.alias("high"), low.alias("low")), "shard-keys")
     total = keys.agg(F.sum("size")).first()[0] or 0
     cuts = find_cuts(keys, shards * parts_per_shard, tolerance * total / shards)
     rows = _histogram(keys, cuts)[1].reshape(shards, parts_per_shard)
     before = (np.cumsum(rows, axis=1) - rows).reshape(-1)
     halves = _halves(cuts)
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            part = _place(halves, batch.column("high").to_numpy(), batch.column("low").to_numpy())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(part), pa.array(before[part])],
-                                             [*batch.schema.names, "part", "before"])
-
-    placed = keys.mapInArrow(place, "doc_id long, size long, text_crc32 long, high long, low long, part long, before long")
-    order = Window.partitionBy("part").orderBy("high", "low", "doc_id")
-    return placed.select("doc_id", "size", "text_crc32",
-                         F.floor(F.col("part") / parts_per_shard).cast("int").alias("shard"),
-                         (F.col("before") + F.row_number().over(order) - 1).alias("slot"))
+    @F.arrow_udf("long")
+    def part_of(high: pa.Array, low: pa.Array) -> pa.Array:
+        return pa.array(_place(halves, high.to_numpy(), low.to_numpy()))
+
+    @F.arrow_udf("long")
+    def rows_before(part: pa.Array) -> pa.Array:
+        return pa.array(before[part.to_numpy()])
+
+    part = unused_name(docs, "part")
+    order = Window.partitionBy(part).orderBy(high, low, doc_id)
+    placed = (docs.withColumn(part, part_of(high, low))
+              .withColumn("slot", F.row_number().over(order) - 1 + rows_before(F.col(part)))
+              .withColumn("shard", F.floor(F.col(part) / parts_per_shard).cast("int")).drop(part))
+    path = path or fresh_scratch(spark, "shards")
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    return spark.read.schema(placed.schema).parquet(path)
+
+
+def text_size(text: str) -> Column:
+    return (F.octet_length(F.coalesce(F.col(text), F.lit(""))) + 8).cast("long")
+
+
+def shard_by_bytes(docs: DataFrame, shards: int, doc_id: str = "doc_id", text: str = "text",
+                   parts_per_shard: int = PARTS_PER_SHARD, tolerance: float = TOLERANCE) -> DataFrame:
+    """Write shards to the scratch space and list their rows: ``doc_id``, ``size``,
+    ``text_crc32`` (0 for a null text), ``shard`` and ``slot``."""
+    written = write_shards(docs, shards, None, doc_id, text, parts_per_shard, tolerance)
+    data = F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8")
+    return written.select(F.col(doc_id).cast("long").alias("doc_id"), text_size(text).alias("size"),
+                          F.crc32(data).alias("text_crc32"), "shard", "slot")
