@@ -88,6 +88,19 @@ def test_shards_hold_whole_rows(spark, scratch):
         assert part and sorted(r["slot"] for r in part) == list(range(len(part)))
 
 
+def test_every_trusted_text_is_counted(spark, monkeypatch):
+    counted = []
+
+    def ratios(trusted, corpus):
+        counted.extend((int(trusted.sum()), int(corpus.sum())))
+        return np.zeros(len(corpus))
+
+    monkeypatch.setattr("trellis.llm.quality_rules.log_ratios", ratios)
+    docs = spark.range(20_500).select(F.col("id").alias("doc_id"), F.lit("two words").alias("text"))
+    quality_rules(docs, docs.select("doc_id", F.lit(1).alias("quality")))
+    assert counted == [3 * 20_500] * 2
+
+
 def test_text_statistics(spark):
     texts = [None, "a b c d e f a b c d e x", "été #1\n\nété #1\n  \n  \n<&>", "w " * 30]
     docs = spark.createDataFrame(list(enumerate(texts)), DOCS)

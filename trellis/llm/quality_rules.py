@@ -16,12 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trellis.llm.labelled import labelled_sample, texts_of
 from trellis.llm.wordhash import Chunk, chunks, has_word, lines, word_ngrams, words
 from trellis.session import ship_package
 
 BUCKETS = 1 << 16
-MAX_TRUSTED_TEXTS = 20_000
 LEAST_SCORE = -0.05
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -101,19 +99,19 @@ def text_statistics(chunk: Chunk) -> dict[str, np.ndarray]:
 
 
 def quality_rules(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                  label: str = "quality", max_trusted: int = MAX_TRUSTED_TEXTS,
-                  least_score: float = LEAST_SCORE) -> DataFrame:
+                  label: str = "quality", least_score: float = LEAST_SCORE) -> DataFrame:
     """Statistics, ``score`` and the decision ``kept`` for every row of ``docs``.
 
-    Trusted are at most ``max_trusted`` documents that ``labels`` marks 1; the
-    corpus model counts every document. ``base_failed`` documents have under 10
+    Trusted are all documents that ``labels`` marks 1; the corpus model counts
+    every document. ``base_failed`` documents have under 10
     words or over 20% of their words in repeated 5-word windows. A null text
     counts as empty; without trusted documents all scores are 0.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    good = labelled_sample(labels.where(F.col(label) == 1), doc_id, label, max_trusted)
-    trusted = ngram_counts(texts_of(docs, doc_id, text, good).select("text"))
+    good = labels.where(F.col(label) == 1).select(F.col(doc_id).cast("long").alias("doc_id"))
+    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    trusted = ngram_counts(texts.join(good, "doc_id", "left_semi").select("text"))
     model = spark.sparkContext.broadcast(log_ratios(trusted, ngram_counts(docs.select(text))))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
