@@ -9,6 +9,7 @@ from trellis.llm.components import connected_components
 from trellis.llm.jaccard_join import near_duplicates
 from trellis.llm.line_dedup import remove_repeated_lines
 from trellis.llm.paragraph_dedup import repeated_passages
+from trellis.llm.quality_rules import quality_rules
 
 SCHEMA = "doc_id long, text string, ranges string"
 FOLD = str.maketrans({chr(c): chr(c + 32) for c in range(ord("A"), ord("Z") + 1)})
@@ -146,3 +147,15 @@ def test_passages_inside_lines_and_over_several_lines(spark):
     assert got[0]["passage_id"] == got[1]["passage_id"] == got[2]["passage_id"] != got[3]["passage_id"]
     assert [got[d]["removed"] for d in range(5)] == [False, True, True, False, True]
     assert [got[d]["occurrences"] for d in range(5)] == [3, 3, 3, 2, 2] and got[4]["line"] == 1
+
+
+def test_long_words_that_differ_in_many_places_stay_apart(spark):
+    # Two made-up texts whose letters balance each other out in any sum of bytes
+    # times powers of one number.
+    letters = ["ab"[bin(i).count("1") % 2] for i in range(2048)]
+    texts = ["".join(letters), "".join("ab"[c == "a"] for c in letters)]
+    docs = _table(spark, texts)
+    assert [row["component_id"] for row in near_duplicates(docs).orderBy("doc_id").collect()] == [0, 1]
+    assert [row["text"] for row in remove_repeated_lines(docs).orderBy("doc_id").collect()] == texts
+    counted = quality_rules(_table(spark, ["\n".join(texts)]), spark.createDataFrame([(5, 1)], "doc_id long, quality int"))
+    assert counted.first()["n_dup_lines"] == 0

@@ -62,7 +62,8 @@ def shingle_counts(docs: DataFrame, text: str, buckets: int = COUNT_BUCKETS) ->
 
 def shingle_prefixes(docs: DataFrame, doc_id: str, text: str, percent: int) -> DataFrame:
     """Per document: set size ``n``, set hash, prefix shingles from rare to
-    common, the hash of that prefix, and a sketch of the set."""
+    common, the hash of that prefix, and a sketch of the set. The set hash has 128
+    bits, from two hashes of every shingle, as equal ones make documents copies."""
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, text))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,12 +72,12 @@ def shingle_prefixes(docs: DataFrame, doc_id: str, text: str, percent: int) -> D
             for chunk in chunks(batch.column(1)):
                 size, whole, front, kept = [], [], [], []
                 sets = shingle_sets(chunk)
-                for own in sets:
+                for own, other in zip(sets, shingle_sets(chunk, seed=1)):
                     n = len(own)
                     commonness = table[(own % np.uint64(len(table))).astype(np.int64)]
                     own_front = own[np.lexsort((own, commonness))][:n - -(-percent * n // 100) + 1]
                     size.append(n)
-                    whole.append((own.sum(), mix(own).sum()) if n else (0, 0))
+                    whole.append((own.sum(), other.sum()) if n else (0, 0))
                     front.append(mix(own_front).sum() if n else 0)
                     kept.append(own_front if n else own)
                 whole = np.array(whole, dtype=np.uint64).reshape(-1, 2)

@@ -29,8 +29,9 @@ RUN_WORDS = 50
 
 
 def fingerprints(docs: DataFrame, doc_id: str, text: str, run_lines: int, run_words: int) -> DataFrame:
-    """One row per line window: its fingerprint, its own hash, its first and
-    last line, and the line that gave the fingerprint."""
+    """One row per line window: its fingerprint, its own hash in two longs (equal
+    windows are deleted, so 64 bits are too few), its first and last line, and the
+    line that gave the fingerprint."""
 
     def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -40,28 +41,32 @@ def fingerprints(docs: DataFrame, doc_id: str, text: str, run_lines: int, run_wo
                 number = np.arange(len(found.doc)) - np.searchsorted(found.doc, found.doc)
                 n_words = word_counts(chunk, found)
                 full = n_words > 0
+                again = found._replace(hash=lines(chunk, seed=1).hash)
+                again = Spans(*(part[full] for part in again))
                 found, number = Spans(*(part[full] for part in found)), number[full]
                 words_before = np.concatenate(([0], np.cumsum(n_words[full])))
                 doc_lines = np.bincount(found.doc, minlength=chunk.n_docs)
                 for size in range(1, run_lines + 1):
                     window, first = word_ngrams(found, size)
+                    check = word_ngrams(again, size)[0]
                     if size < run_lines:
                         counts = ((doc_lines[found.doc[first]] == size)
                                   | (words_before[first + size] - words_before[first] >= run_words))
-                        window, first = window[counts], first[counts]
+                        window, check, first = window[counts], check[counts], first[counts]
                     least, at = found.hash[first], first
                     for k in range(1, size):
                         at = np.where(found.hash[first + k] < least, first + k, at)
                         least = found.hash[at]
                     yield pa.RecordBatch.from_arrays([
                         pa.array(least.view(np.int64)), pa.array(window.view(np.int64)),
+                        pa.array(check.view(np.int64)),
                         ids.take(pa.array(chunk.first + found.doc[first])),
                         pa.array(number[first], pa.int32()), pa.array(number[first + size - 1], pa.int32()),
                         pa.array(number[at], pa.int32()),
-                    ], ["fingerprint", "window", "doc_id", "first_line", "last_line", "at_line"])
+                    ], ["fingerprint", "window", "check", "doc_id", "first_line", "last_line", "at_line"])
 
     return docs.select(F.col(doc_id).cast("long"), text).mapInArrow(
-        winnow, "fingerprint long, window long, doc_id long, first_line int, last_line int, at_line int")
+        winnow, "fingerprint long, window long, check long, doc_id long, first_line int, last_line int, at_line int")
 
 
 def repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -76,8 +81,8 @@ def repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
            .where("least <> most").select("fingerprint"))
     matched = windows.join(met, "fingerprint", "left_semi")
     place = F.struct("doc_id", "first_line", "last_line")
-    origin = matched.groupBy("window").agg(F.min(place).alias("origin"), F.count("*").alias("places"))
-    later = matched.join(origin.where("places > 1"), "window").where(place != F.col("origin"))
+    origin = matched.groupBy("window", "check").agg(F.min(place).alias("origin"), F.count("*").alias("places"))
+    later = matched.join(origin.where("places > 1"), ["window", "check"]).where(place != F.col("origin"))
     # A run that repeats itself keeps its first window whole.
     start = F.when(F.col("doc_id") == F.col("origin.doc_id"),
                    F.greatest("first_line", F.col("origin.last_line") + 1)).otherwise(F.col("first_line"))

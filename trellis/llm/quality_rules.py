@@ -85,15 +85,16 @@ def text_statistics(chunk: Chunk) -> dict[str, np.ndarray]:
     chars = np.bincount(found.doc, weights=starts[found.end] - starts[found.start], minlength=n_docs)
     rows = lines(chunk)
     full = has_word(chunk, rows)
-    line_hash, line_doc = rows.hash[full], rows.doc[full]
-    order = np.lexsort((line_hash, line_doc))
-    again = ((line_hash[order][1:] == line_hash[order][:-1]) & (line_doc[order][1:] == line_doc[order][:-1]))
+    # Two hashes, since a wrong match would count a line as repeated.
+    line_keys = np.stack((rows.hash, lines(chunk, seed=1).hash, rows.doc.astype(np.uint64)))[:, full]
+    line_keys = line_keys[:, np.lexsort(line_keys)]
+    again = (line_keys[:, 1:] == line_keys[:, :-1]).all(axis=0)
     symbol = np.isin(chunk.data, np.frombuffer(SYMBOLS, np.uint8))
     return {
         "n_words": np.bincount(found.doc, minlength=n_docs),
         "word_chars": chars.astype(np.int64),
         "n_symbols": np.bincount(byte_doc[symbol], minlength=n_docs),
-        "n_dup_lines": np.bincount(line_doc[order][1:][again], minlength=n_docs),
+        "n_dup_lines": np.bincount(line_keys[2, 1:][again].astype(np.int64), minlength=n_docs),
         "n_repeat_words": _repeated_words(found, n_docs),
     }
 

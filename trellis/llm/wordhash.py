@@ -20,12 +20,7 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[ord("A"):ord("Z") + 1] += 32
 
-# An odd base has an inverse modulo 2**64, so a word's hash does not depend on
-# where in the chunk the word starts.
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
 _NEXT_WORD = np.uint64(0xD6E8FEB86659FD93)
-_powers: dict[int, np.ndarray] = {}
 
 
 class Spans(NamedTuple):
@@ -78,43 +73,55 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-def _power_table(base: int, length: int) -> np.ndarray:
-    have = _powers.get(base)
-    if have is None or len(have) < length:
-        size = max(CHUNK_BYTES * 2, 1 << (length - 1).bit_length() if length else 1)
-        steps = np.full(size, base, dtype=np.uint64)
-        steps[0] = 1
-        have = _powers[base] = np.multiply.accumulate(steps)
-    return have[:length]
+_PLACE = 0x9E3779B97F4A7C15
+_SEEDS = (0x2545F4914F6CDD1D, 0x632BE59BD9B4E019)
+# Masks that keep the first 0 to 8 bytes of a little-endian long.
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
 
 
-def _hash_spans(codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Hash ``codes`` (0 outside every span) from each start to the next."""
-    if not len(starts):
+def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, seed: int = 0) -> np.ndarray:
+    """Hash the bytes of each span, eight at a time.
+
+    Every eight bytes are mixed with their place in the span before they are summed,
+    so no change at one place makes up for one at another. Hashes of different
+    ``seed`` (0 or 1) are independent; both together tell texts apart by 128 bits."""
+    if not len(start):
         return np.zeros(0, np.uint64)
-    terms = codes.astype(np.uint64) * _power_table(_BASE, len(codes))
-    sums = np.add.reduceat(terms, starts) * _power_table(_INVERSE, len(codes))[starts]
-    return mix(sums ^ (lengths.astype(np.uint64) << np.uint64(40)))
+    padded = np.concatenate((data, np.zeros(8, np.uint8)))
+    longs = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    length = end - start
+    parts = np.maximum((length + 7) >> 3, 1)
+    first = np.cumsum(parts) - parts
+    place = np.arange(first[-1] + parts[-1]) - np.repeat(first, parts)
+    value = longs[np.repeat(start, parts) + (place << 3)]
+    value &= _FIRST_BYTES[np.minimum(np.repeat(length, parts) - (place << 3), 8)]
+    value ^= mix((place + 1).astype(np.uint64) * np.uint64(_PLACE) + np.uint64(_SEEDS[seed]))
+    return mix(np.add.reduceat(mix(value), first) + length.astype(np.uint64) * np.uint64(_PLACE))
+
+
+def runs(chunk: Chunk, outside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and document of every run of bytes that are not ``outside``."""
+    first = np.zeros(len(outside) + 1, dtype=bool)
+    first[chunk.offsets] = True
+    before = np.concatenate(([True], outside[:-1])) if len(outside) else outside
+    after = np.concatenate((outside[1:], [True])) if len(outside) else outside
+    start = np.flatnonzero(~outside & (before | first[:-1]))
+    end = np.flatnonzero(~outside & (after | first[1:])) + 1
+    return start, end, np.searchsorted(chunk.offsets, start, side="right") - 1
+
 
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """A-Z as a-z; other letters stay."""
+    return _FOLD[data]
 
-def words(chunk: Chunk, fold_case: bool = True) -> Spans:
+
+def words(chunk: Chunk, fold_case: bool = True, seed: int = 0) -> Spans:
     """Runs of bytes other than ASCII white space; A-Z count as a-z if folded."""
-    space = _SPACE[chunk.data]
-    first = np.zeros(len(space) + 1, dtype=bool)
-    first[chunk.offsets] = True
-    inside = ~space
-    before = np.concatenate(([True], space[:-1])) if len(space) else space
-    after = np.concatenate((space[1:], [True])) if len(space) else space
-    start = np.flatnonzero(inside & (before | first[:-1]))
-    end = np.flatnonzero(inside & (after | first[1:])) + 1
-    codes = _FOLD[chunk.data] if fold_case else chunk.data
-    codes = codes.astype(np.uint16) + 1
-    codes[space] = 0
-    doc = np.searchsorted(chunk.offsets, start, side="right") - 1
-    return Spans(start, end, doc, _hash_spans(codes, start, end - start))
+    start, end, doc = runs(chunk, _SPACE[chunk.data])
+    return Spans(start, end, doc, hash_spans(lower_case(chunk.data) if fold_case else chunk.data, start, end, seed))
 
 
-def lines(chunk: Chunk) -> Spans:
+def lines(chunk: Chunk, seed: int = 0) -> Spans:
     """Lines between newline characters, without the newline; the text after
     the last newline is a line too."""
     newline = chunk.data == 0x0A
@@ -127,10 +134,8 @@ def lines(chunk: Chunk) -> Spans:
         return Spans(start, start, start, np.zeros(0, np.uint64))
     end = np.append(start[1:], len(chunk.data))
     end = end - newline[end - 1]
-    codes = chunk.data.astype(np.uint16) + 1
-    codes[newline] = 0
     doc = np.searchsorted(chunk.offsets, start, side="right") - 1
-    return Spans(start, end, doc, _hash_spans(codes, start, end - start))
+    return Spans(start, end, doc, hash_spans(chunk.data, start, end, seed))
 
 
 def word_ngrams(found: Spans, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -146,11 +151,11 @@ def word_ngrams(found: Spans, n: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(total[first]), first
 
 
-def shingle_sets(chunk: Chunk, n: int = 5) -> list[np.ndarray]:
+def shingle_sets(chunk: Chunk, n: int = 5, seed: int = 0) -> list[np.ndarray]:
     """For each document the sorted distinct hashes of its ``n``-word runs,
     case folded. A document with fewer words has its whole sequence as its
     one element; one without words has none."""
-    found = words(chunk)
+    found = words(chunk, seed=seed)
     grams, first = word_ngrams(found, n)
     bounds = np.searchsorted(found.doc[first], np.arange(chunk.n_docs + 1))
     word_bounds = np.searchsorted(found.doc, np.arange(chunk.n_docs + 1))
