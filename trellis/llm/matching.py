@@ -17,12 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trellis.llm.bitmap import key_bitmap, may_hold
 from trellis.llm.components import connected_components
 from trellis.llm.scratch import checkpointed, stored
 from trellis.llm.wordhash import SKETCH_BITS, chunks, common, shingle_sets
 
-FILTER_BITS = 1 << 23
-
 
 def _first_shared_key(n_keys: int) -> Column:
     """Whether the key that made a pair is the first of those the two nodes share,
@@ -50,25 +49,18 @@ def _candidates(pairs: DataFrame, sketches: DataFrame | None, percent: int) -> D
     return near.where(differ <= F.col("may_differ")).select("a", "b")
 
 
-def _only(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+def only_nodes(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     """The rows of ``texts`` whose node is in ``nodes``.
 
     A bitmap of hashed nodes, of one megabyte at any size, first leaves out most
     other rows, so that their texts need not be shuffled for the join."""
-    slot = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS)) + 1
-    parts = (nodes.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())
-    bitmap = np.zeros((FILTER_BITS // (1 << 15), 1 << 12), dtype=np.uint8)
-    for row in parts:
-        bitmap[row["part"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
-    shared = texts.sparkSession.sparkContext.broadcast(bitmap.reshape(-1))
+    shared = texts.sparkSession.sparkContext.broadcast(key_bitmap(nodes, F.xxhash64("node")))
 
     @F.arrow_udf("boolean")
-    def wanted(slots: pa.Array) -> pa.Array:
-        at = slots.to_numpy() - 1
-        return pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+    def wanted(hashed: pa.Array) -> pa.Array:
+        return pa.array(may_hold(shared.value, hashed.to_numpy()))
 
-    return texts.where(wanted(slot)).join(nodes, "node")
+    return texts.where(wanted(F.xxhash64("node"))).join(nodes, "node")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -87,7 +79,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
     pairs = stored(pairs, "candidate-pairs")
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    found = stored(_only(texts, nodes).groupBy("node").agg(F.min("text").alias("text")), "candidate-texts")
+    found = stored(only_nodes(texts, nodes).groupBy("node").agg(F.min("text").alias("text")), "candidate-texts")
     for side in "ab":
         pairs = pairs.join(found.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}")), side)
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")

@@ -9,13 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trellis.llm.byte_bpe import decode_tokens, encode_texts, read_ranks
+from trellis.llm.hard_negatives import hard_negatives
 from trellis.llm.jaccard_join import near_duplicates
 from trellis.llm.language_id import identify_languages, train_language_model
 from trellis.llm.line_dedup import remove_repeated_lines
 from trellis.llm.paragraph_dedup import repeated_passages
+from trellis.llm.phrases import collocations
 from trellis.llm.quality_classifier import KEEP_SCORE, quality_score, train_quality_model
 from trellis.llm.quality_rules import quality_rules
 from trellis.llm.sharding import shard_by_bytes
+from trellis.llm.simhash import simhash_duplicates
 from trellis.llm.source_mixing import mixing_rates
 from trellis.llm.vector_search import nearest_vectors
 from trellis.sources.tables import table_path
@@ -111,3 +114,23 @@ def document_mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every place of a long paragraph that documents repeat."""
     return repeated_passages(read(spark, tables_dir, "documents"))
+
+
+def near_duplicate_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document, and the component of documents
+    whose fingerprints differ in two bits or fewer."""
+    return simhash_duplicates(read(spark, tables_dir, "documents"))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(read(spark, tables_dir, "documents"))
+
+
+def embedding_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten hard negatives for each of the five positives of every hundredth vector.
+
+    A seventh of the labels is moved on by one first: such wrong labels put rows of
+    another class right beside an anchor, as in noisy training data."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, label=moved)
