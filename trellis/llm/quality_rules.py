@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trellis.llm.matching import only_nodes
 from trellis.llm.wordhash import Chunk, chunks, has_word, lines, word_ngrams, words
 from trellis.session import ship_package
 
@@ -110,9 +111,10 @@ def quality_rules(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
     """
     spark = docs.sparkSession
     ship_package(spark)
-    good = labels.where(F.col(label) == 1).select(F.col(doc_id).cast("long").alias("doc_id"))
-    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    trusted = ngram_counts(texts.join(good, "doc_id", "left_semi").select("text"))
+    good = labels.where(F.col(label) == 1).select(F.col(doc_id).cast("long").alias("node")).distinct()
+    texts = docs.select(F.col(doc_id).cast("long").alias("node"), F.col(text).alias("text"))
+    # Trusted texts are shuffled at every size, so that no table of ids has to fit an executor.
+    trusted = ngram_counts(only_nodes(texts, good.hint("merge")).select("text"))
     model = spark.sparkContext.broadcast(log_ratios(trusted, ngram_counts(docs.select(text))))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
