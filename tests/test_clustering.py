@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duckdb_rows
-from trellis.operators import kmeans
+from trellis.operators import kmeans, silhouette
 from trellis.plans import clustering
 from trellis.sources.points import classify_points, load_vectors
 
@@ -149,3 +149,43 @@ def test_prediction_pairs(spark, small_dir):
     clusters = got.where("kind = 'clustering'")
     assert clusters.count() == clustering.vector_load(spark, small_dir).count()
     assert clusters.where(F.col("prediction").isNull() | F.col("label").isNotNull()).count() == 0
+
+
+def test_chosen_k_and_silhouettes_match_all_pairs(spark):
+    rng = np.random.default_rng(6)
+    spots = np.array([[0, 0], [40, 0], [0, 40], [300, 300]])
+    groups = {"spots": np.repeat(spots, 25, axis=0) + rng.normal(size=(100, 2)), "same": np.ones((5, 2)),
+              "two": np.array([[1.0, 1.0], [2.0, 2.0]]), "far": 1e6 + np.repeat(spots[:3], 9, axis=0) + rng.normal(size=(27, 2))}
+    rows = [(i, g, [float(v) for v in x]) for i, (g, x) in enumerate((g, x) for g, xs in groups.items() for x in xs)]
+    points = spark.createDataFrame(rows, "line_id long, point_set string, features array<double>").persist()
+    chosen = silhouette.choose_k(points, range(2, 7))
+    by_k = {(r["point_set"], r["k"]): r for r in chosen.by_k.collect()}
+    got = {r["line_id"]: r for r in chosen.points.collect()}
+    points.unpersist()
+    assert len(got) == len(rows)
+    for group, x in groups.items():
+        mine = [got[i] for i, g, _ in rows if g == group]
+        k, cluster = mine[0]["k"], np.array([r["cluster"] for r in mine])
+        assert {r["k"] for r in mine} == {k}
+        assert k == {"spots": 4, "same": 1, "two": 2, "far": 3}[group] or group == "spots" and k == 2
+        distance = ((x[:, None] - x[None]) ** 2).sum(axis=2)
+        for i, row in enumerate(mine):
+            own = cluster == cluster[i]
+            want = 0.0
+            if own.sum() > 1 and len(set(cluster)) > 1:
+                a = distance[i, own].sum() / (own.sum() - 1)
+                b = min(distance[i, cluster == c].mean() for c in set(cluster) - {cluster[i]})
+                want = (b - a) / max(a, b)
+            assert row["silhouette"] == pytest.approx(want, abs=1e-6)
+        if k > 1:
+            means = {kk: r["mean_silhouette"] for (g, kk), r in by_k.items() if g == group}
+            assert means[k] == max(means.values()) == pytest.approx(np.mean([r["silhouette"] for r in mine]))
+
+
+def test_fitted_assignments_laws(spark, small_dir):
+    rows = clustering.kmeans_assign_fitted(spark, small_dir, k=3).collect()
+    assert len(rows) == clustering.vector_load(spark, small_dir).count()
+    for name in {r["point_set"] for r in rows}:
+        mine = [r for r in rows if r["point_set"] == name]
+        assert {r["cost"] for r in mine} == {mine[0]["cost"]}
+        assert mine[0]["cost"] == pytest.approx(sum(r["sq_dist"] for r in mine))

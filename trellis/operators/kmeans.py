@@ -2,8 +2,8 @@
 
 Points are ``(line_id, <group>, features)`` rows. A *model* is one set of
 centres for one group (a point set); several models may share a group (for
-example one per k). All models advance together, so each Lloyd round is a
-single pass over the points whatever the number of sets or k values.
+example one per k). Spark's own k-means fits them; assignments, statistics and
+exact Lloyd rounds cover all models in a single pass over the points.
 
 Each task assigns its points to the nearest centre of every model of their
 group with numpy (distances summed dimension by dimension, ties to the
@@ -16,15 +16,18 @@ in one task, and only centres and their statistics reach the Spark driver.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trellis.functions.draws import uniform_draw
 from trellis.operators.vectors import merge_partials
 from trellis.session import ship_package
 
@@ -32,6 +35,7 @@ MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
 INIT_STEPS = 5
 DEFAULT_SEED = 42
+FITS_AT_ONCE = 8
 
 # model key -> (group, cluster ids sorted ascending, centres as an m x w array)
 Models = dict
@@ -234,109 +238,16 @@ def report_frame(spark: SparkSession, points: DataFrame, models: Models, by: str
     return spark.createDataFrame(rows, schema)
 
 
-# -- k-means|| seeding -----------------------------------------------------------------
-
-def _weighted_kmeans_pp(cands: np.ndarray, weights: np.ndarray, k: int,
-                        rng: np.random.Generator, iterations: int = 30) -> np.ndarray:
-    """k-means++ on a small weighted candidate set, then weighted Lloyd."""
-    if len(cands) <= k:
-        return cands.copy()
-    first = rng.choice(len(cands), p=weights / weights.sum())
-    chosen = [cands[first]]
-    d2 = squared_distances(cands, cands[first:first + 1])[:, 0]
-    while len(chosen) < k:
-        p = weights * d2
-        if p.sum() <= 0:
-            break
-        idx = rng.choice(len(cands), p=p / p.sum())
-        chosen.append(cands[idx])
-        d2 = np.minimum(d2, squared_distances(cands, cands[idx:idx + 1])[:, 0])
-    centers = np.array(chosen)
-    for _ in range(iterations):
-        lab, _ = nearest(cands, centers)
-        for j in range(len(centers)):
-            m = lab == j
-            if m.any():
-                centers[j] = np.average(cands[m], axis=0, weights=weights[m])
-    return centers
-
-
-def _splitmix(ids: np.ndarray, seed: int) -> np.ndarray:
-    """Uniform [0, 1) draws fixed by (seed, id), independent of partitioning."""
-    z = ids.astype(np.uint64) ^ np.uint64((seed * 0x9E3779B97F4A7C15) & 0xFFFFFFFFFFFFFFFF)
-    z = z + np.uint64(0x9E3779B97F4A7C15)
-    z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    z = z ^ (z >> np.uint64(31))
-    return (z >> np.uint64(11)).astype(np.float64) / float(1 << 53)
-
-
-_SAMPLE_SCHEMA = T.StructType([T.StructField("model", T.StringType()),
-                               T.StructField("features", T.ArrayType(T.DoubleType()))])
-
-
-def _sampler(models: Models, factors: dict, seed: int, by: str):
-    grouped = _by_group(models)
-
-    def run(batches):
-        out_m, out_f = [], []
-        for group, sub in _group_batches(batches, by):
-            specs = grouped.get(group)
-            if not specs:
-                continue
-            x = np.vstack(sub["features"].to_numpy())
-            u = _splitmix(sub["line_id"].to_numpy(), seed)
-            for key, _, cents in specs:
-                _, sq = nearest(x, cents)
-                keep = u < sq * factors.get(key, 0.0)
-                for row in x[keep]:
-                    out_m.append(key)
-                    out_f.append(row.tolist())
-        if out_m:
-            yield pd.DataFrame({"model": out_m, "features": out_f})
-    return run
+# -- fitting ---------------------------------------------------------------------------
 
-
-def init_parallel(points: DataFrame, k_of: dict, group_of: dict, seed: int = DEFAULT_SEED,
-                  steps: int = INIT_STEPS, by: str = "point_set") -> Models:
-    """k-means|| seeding (Bahmani et al., 2012) for every model at once.
-
-    Starts from one random point per group; each step samples every point
-    with probability min(1, 2k * d^2 / cost), d being its distance to the
-    model's current candidates. Candidates are then weighted by the points
-    nearest to them and reduced to k centres by k-means++ on the Spark driver.
-    Only candidates (about 2k per step and model) leave the executors."""
-    ship_package(points.sparkSession)
-    firsts = {r[by]: r["f"] for r in points.groupBy(by)
-              .agg(F.min_by("features", uniform_draw(F.col("line_id"), seed)).alias("f")).collect()}
-    cands = {key: np.asarray([firsts[group_of[key]]], dtype=float)
-             for key in k_of if group_of[key] in firsts}
-    for step in range(steps):
-        models = {key: (group_of[key], np.arange(len(c)), c) for key, c in cands.items()}
-        stats = model_stats(points, models, by)
-        cost: dict = {}
-        for (key, _), (_, sse, _) in stats.items():
-            cost[key] = cost.get(key, 0.0) + sse
-        factors = {key: 2.0 * k_of[key] / c for key, c in cost.items() if c > 0}
-        if not factors:
-            break
-        picked = points.select(by, "line_id", "features").mapInPandas(
-            _sampler(models, factors, seed + step + 1, by), _SAMPLE_SCHEMA)
-        for r in picked.collect():
-            cands[r["model"]] = np.vstack([cands[r["model"]], np.asarray(r["features"], dtype=float)])
-    for key in cands:
-        cands[key] = np.unique(cands[key], axis=0)
-    models = {key: (group_of[key], np.arange(len(c)), c) for key, c in cands.items()}
-    stats = model_stats(points, models, by)
-    rng = np.random.default_rng(seed)
-    out = {}
-    for key in sorted(cands):
-        c = cands[key]
-        w = np.array([stats.get((key, i), (0, 0.0, None))[0] for i in range(len(c))], dtype=float)
-        keep = w > 0
-        cents = _weighted_kmeans_pp(c[keep], w[keep], k_of[key], rng)
-        out[key] = (group_of[key], np.arange(len(cents)), cents)
-    return out
+def _centres(vectors: DataFrame, k: int, max_iterations: int, seed: int, tolerance: float,
+             init_steps: int) -> np.ndarray:
+    """Centres of Spark's k-means on the ``features`` vectors; for one centre, their mean."""
+    if k == 1:
+        mean = vectors.select(Summarizer.mean(F.col("features")).alias("mean")).first()["mean"]
+        return mean.toArray()[None]
+    fitted = KMeans(k=k, maxIter=max_iterations, seed=seed, tol=tolerance, initSteps=init_steps).fit(vectors)
+    return np.array(fitted.clusterCenters())
 
 
 def fit_models(points: DataFrame, k_of: dict, group_of: dict,
@@ -344,14 +255,23 @@ def fit_models(points: DataFrame, k_of: dict, group_of: dict,
                tolerance: float = TOLERANCE, init_steps: int = INIT_STEPS,
                by: str = "point_set") -> Models:
     """Fit one k-means model per key of ``k_of`` on the points of its group
-    (``group_of``); all models share every pass over the data. A model can
+    (``group_of``).
+
+    Several fits run at a time, since small groups leave executors idle. A model can
     end with fewer than k centres when its group has fewer distinct points.
     ``points`` should be persisted by the caller."""
     if any(k < 1 for k in k_of.values()):
         raise ValueError("k must be at least 1")
-    start = init_parallel(points, k_of, group_of, seed, init_steps, by)
-    models, _ = lloyd(points, start, max_iterations, by, tolerance)
-    return models
+    vectors = points.select(by, array_to_vector("features").alias("features"))
+
+    @inheritable_thread_target(points.sparkSession)
+    def fit_one(key: str) -> tuple:
+        own = vectors.where(F.col(by) == group_of[key])
+        cents = _centres(own, k_of[key], max_iterations, seed, tolerance, init_steps)
+        return group_of[key], np.arange(len(cents)), cents
+
+    with ThreadPool(FITS_AT_ONCE) as pool:
+        return dict(zip(k_of, pool.map(fit_one, k_of)))
 
 
 def fit(points: DataFrame, k: int, max_iterations: int = MAX_ITERATIONS,

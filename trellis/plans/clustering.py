@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trellis.operators import kmeans
+from trellis.operators import kmeans, silhouette
 from trellis.session import fresh_scratch
 from trellis.sources.points import (classify_points, load_vectors, malformed_lines,
                                     set_widths, tokenize_points)
@@ -131,9 +131,7 @@ def kmeans_cost_by_k(spark: SparkSession, tables_dir: str, k_max: int = 10,
     """Per point set and k in 1..k_max: centres found and the clustering
     cost, to help choose k (look for the elbow).
 
-    Every (point set, k) pair is its own model and all models advance in
-    the same passes over the points: one Lloyd round costs one scan for all
-    k values and sets."""
+    Every (point set, k) pair is its own model."""
     points = _points(spark, tables_dir).select("line_id", "point_set", "features") \
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -158,7 +156,7 @@ def kmeans_cost_by_k(spark: SparkSession, tables_dir: str, k_max: int = 10,
 @dataclass
 class ClusteringResult:
     """Outputs of :func:`run_clustering`."""
-    assignments: DataFrame   # line_id, point_set, cluster, center, sq_dist
+    assignments: DataFrame   # line_id, path, point_set, features, cluster, center, sq_dist
     malformed: DataFrame     # line_id, point_set, path, line_no, value, reason
     centers: DataFrame       # point_set, cluster, center, n_points, cost
     n_centers: dict          # point_set -> number of centres found
@@ -173,7 +171,7 @@ def run_clustering(spark: SparkSession, lines: DataFrame, k: int = DEFAULT_K,
 
     Points are cached while the models are fitted, and released before this returns."""
     classified = classify_points(lines)
-    points = (classified.where("valid").select("line_id", "point_set", "features")
+    points = (classified.where("valid").select("line_id", "path", "point_set", "features")
               .persist(StorageLevel.MEMORY_AND_DISK))
     malformed = (classified.where(~F.col("valid"))
                  .select("line_id", "point_set", "path", "line_no", "value", "reason"))
@@ -188,7 +186,7 @@ def run_clustering(spark: SparkSession, lines: DataFrame, k: int = DEFAULT_K,
         "point_set string, cluster int, center array<double>")
     assignments = (kmeans.assign_models(points, models)
                    .join(F.broadcast(centers), ["point_set", "cluster"])
-                   .select("line_id", "point_set", "cluster", "center", "sq_dist"))
+                   .select("line_id", "path", "point_set", "features", "cluster", "center", "sq_dist"))
     n_centers: dict = {}
     cost: dict = {}
     for r in rows:
@@ -213,15 +211,49 @@ def clustering_job(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K,
     """Cluster the ``point_lines`` table. Returns the assignments; the malformed
     lines and the centres with their costs lie beside them in ``out_dir``."""
     result = run_clustering(spark, read_table(spark, tables_dir, "point_lines"), k, max_iterations)
-    return save_clustering(result, out_dir or fresh_scratch(spark, "clustering"))
+    return save_clustering(result, out_dir or fresh_scratch(spark, "clustering")).select(
+        "line_id", "point_set", "cluster", "center", "sq_dist")
+
+
+def kmeans_assign_fitted(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K,
+                         max_iterations: int = kmeans.MAX_ITERATIONS) -> DataFrame:
+    """Every valid point with its nearest fitted centre and the cost of its set's
+    fit, so that a fit can be checked against its own points."""
+    result = run_clustering(spark, read_table(spark, tables_dir, "point_lines"), k, max_iterations)
+    costs = result.centers.select("point_set", "cost").distinct()
+    return result.assignments.join(costs, "point_set").select(
+        "line_id", "point_set", "cluster", "center", "sq_dist", "cost")
+
+
+def kmeans_choose_k(spark: SparkSession, tables_dir: str, ks: range = range(2, 11),
+                    max_iterations: int = kmeans.MAX_ITERATIONS, out_dir: str | None = None) -> DataFrame:
+    """Every valid point with the number of clusters that suits its set best, its
+    cluster and its silhouette. The mean silhouettes of all ``ks`` lie beside the result in
+    ``out_dir``, as the table ``by_k``."""
+    out_dir = out_dir or fresh_scratch(spark, "choose-k")
+    points = (_points(spark, tables_dir).select("line_id", "point_set", "features")
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        chosen = silhouette.choose_k(points, ks, max_iterations)
+        chosen.by_k.write.parquet(f"{out_dir}/by_k")
+        chosen.points.write.parquet(f"{out_dir}/points")
+    finally:
+        points.unpersist()
+    return spark.read.parquet(f"{out_dir}/points")
 
 
 def cluster_text_files(spark: SparkSession, folder: str, out_dir: str, k: int = DEFAULT_K,
                        max_iterations: int = kmeans.MAX_ITERATIONS) -> DataFrame:
-    """Cluster text files of points. The files of one subfolder are one point
-    set, named by the subfolder's path ('' for files in ``folder`` itself)."""
+    """Cluster text files of points: ``path``, ``point_set``, ``features``, ``cluster``,
+    ``center`` and ``sq_dist`` of every valid line.
+
+    The files of one subfolder are one point set and bear the subfolder's name ('' for
+    files in ``folder`` itself). The tables in ``out_dir`` name it by its path,
+    since subfolders of different parents can share a name."""
     lines = numbered_lines(spark, folder).withColumn("point_set", F.regexp_extract("path", "^(.*)/", 1))
-    return save_clustering(run_clustering(spark, lines, k, max_iterations), out_dir)
+    saved = save_clustering(run_clustering(spark, lines, k, max_iterations), out_dir)
+    return saved.select("path", F.substring_index("point_set", "/", -1).alias("point_set"), "features", "cluster",
+                        "center", "sq_dist")
 
 
 # -- reference SQL (DuckDB, over `point_lines` and `centroids` views) --------------
