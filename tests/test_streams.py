@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from trellis.plans import hashtags, posts, streams
 from trellis.sources.statuses import SchemaMismatch, check_status_files
-from trellis.streaming import posts as P, trending
+from trellis.streaming import messages as M, posts as P, trending
 from trellis.streaming.runner import StreamPaths, run_until_done
 
 
@@ -70,7 +70,7 @@ def test_jobs_accept_any_streaming_dataframe(spark, small_dir, scratch):
         paths = StreamPaths(source=stream, output=os.path.join(scratch, name),
                             checkpoint=os.path.join(scratch, f"{name}-cp"))
         run_until_done(start(spark, paths, available_now=True))
-        got[name] = P.read_table_output(spark, paths.output)
+        got[name] = (P.read_table_output(spark, paths.output) if name == "raw" else P.deliveries_so_far(spark, paths))
     assert got["raw"].exceptAll(statuses).count() == 0 and got["raw"].count() == statuses.count()
     assert got["dedup"].count() == statuses.select("post_id").distinct().count()
     with pytest.raises(SchemaMismatch):
@@ -104,7 +104,7 @@ def test_post_stream_and_dedup_resume_after_new_input(spark, small_dir, scratch)
     got = P.read_table_output(spark, raw.output)
     assert got.count() == statuses.count()
     assert got.exceptAll(statuses).count() == 0 and statuses.exceptAll(got).count() == 0
-    firsts = P.read_table_output(spark, dedup.output)
+    firsts = P.deliveries_so_far(spark, dedup)
     assert firsts.count() == statuses.select("post_id").distinct().count()
     assert firsts.groupBy("post_id").count().where("count > 1").count() == 0
 
@@ -139,3 +139,52 @@ def test_windows_emitted_once_complete_and_late_posts_dropped(spark, scratch):
     assert got[10] == (1, [("#a", 1)])
     assert set(got) == {-8, -6, -4, -2, 0, 2, 4, 6, 8, 10}
     assert trending.read_batches(spark, paths.output).count() == len(got)
+
+
+def test_earlier_copy_in_a_later_batch_wins(spark, scratch):
+    # Made-up posts for the test: (file, post, second of arrival, text).
+    posts = [(0, 1, 100, "second copy"), (0, 2, 50, "only copy"), (1, 1, 40, "first copy"), (1, 3, 130, None),
+             (2, 1, 160, "third copy"), (3, 4, 9000, "much later"), (4, 5, 20_000, "last")]
+    source = os.path.join(scratch, "source")
+    paths = StreamPaths(source=source, output=os.path.join(scratch, "out"), checkpoint=os.path.join(scratch, "cp"),
+                        file_glob="*.parquet", max_files_per_trigger=1)
+    for f in range(5):
+        rows = [(i, i, s, None, t) for ff, i, s, t in posts if ff == f]
+        df = spark.createDataFrame(rows, "post_id long, user_id long, s long, lang string, text string").select(
+            "post_id", "user_id", F.lit(None).cast("timestamp").alias("created_at"),
+            F.timestamp_seconds("s").alias("received_at"), "lang", "text")
+        df.coalesce(1).write.mode("append").parquet(source)
+        if f in (1, 4):
+            # The second run resumes from the first one's state.
+            run_until_done(P.start_status_dedup(spark, paths, available_now=True))
+    written = {r["post_id"]: r["text"] for r in P.read_table_output(spark, paths.output).collect()}
+    assert written == {1: "first copy", 2: "only copy", 3: None, 4: "much later"}
+    everything = [(r["post_id"], r["text"]) for r in P.deliveries_so_far(spark, paths).collect()]
+    assert sorted(everything) == sorted([*written.items(), (5, "last")])
+
+
+def test_trending_from_messages_resumes_and_sets_bad_ones_aside(spark, small_dir, scratch):
+    statuses = spark.read.parquet(os.path.join(small_dir, "statuses.parquet"))
+    cut = statuses.agg(F.expr("percentile_approx(unix_micros(received_at), 0.5)")).first()[0]
+    options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
+    value = F.to_json(F.struct("*"), options)
+    # Made up for the test: what a queue may hold besides posts.
+    bad = ["", "{", "[1]", '"text"', '{"post_id": "x", "user_id": 1, "received_at": "2026-03-01T00:00:00Z"}',
+           '{"user_id": 1, "received_at": "2026-03-01T00:00:00Z", "text": "#no_id"}',
+           '{"post_id": 1, "user_id": 1, "received_at": "yesterday", "text": "#no_time"}']
+    queue = os.path.join(scratch, "queue")
+    work = os.path.join(scratch, "work")
+    early = F.unix_micros("received_at") <= cut
+    closed = []
+    for part in (early, ~early):
+        statuses.where(part).select(value.cast("binary").alias("value")).coalesce(1).write.mode("append").parquet(queue)
+        spark.createDataFrame([(b.encode(),) for b in bad], "value binary").coalesce(1).write.mode("append").parquet(queue)
+        messages = spark.readStream.schema("value binary").option("pathGlobFilter", "*.parquet").parquet(queue)
+        got = M.replay(spark, messages, work)
+        closed.append(trending.read_batches(spark, f"{work}/windows").select("window_start", "rank"))
+    assert closed[1].count() == closed[1].distinct().count() > 0
+    want = hashtags.trending_windows(spark, small_dir)
+    assert got.count() == want.count() and got.exceptAll(want.select(got.columns)).count() == 0
+    aside = spark.read.parquet(f"{work}/unreadable")
+    assert sorted(r["message"] for r in aside.collect()) == sorted(bad * 2)
+    assert aside.where("problem is null").count() == 0

@@ -10,11 +10,11 @@ plan as a literal, so matching is a map-only filter with no join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trellis.functions.text import word_set
+from trellis.functions.text import hashtag_tokens, word_set
 
 
 def phrase_word_lists(spark: SparkSession, phrases: list[str | None]) -> list[list[str]]:
@@ -105,3 +105,40 @@ def match_counts(posts: DataFrame, phrases: list[tuple[int, str | None]]) -> Dat
     return table.join(counts, "i", "left").select("phrase_id", "phrase",
                                                   F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
                                                   F.coalesce("n_posts", F.lit(0)).cast("long").alias("n_posts"))
+
+
+def phrases_by_word(word_lists: list[list[str]]) -> Column:
+    """ARRAY<INT> of the phrases matched by a row that carries
+    :func:`with_tracked_words`, found through an index.
+
+    Every phrase is listed under its longest word, and only the phrases listed under the row's
+    own words are compared, so the work per row does not grow with the number
+    of phrases."""
+    listed: dict[str, list[int]] = {}
+    for i, words in enumerate(word_lists):
+        if words:
+            listed.setdefault(max(words, key=lambda w: (len(w), w)), []).append(i)
+    if not listed:
+        return F.array().cast("array<int>")
+    index = F.create_map(*(F.lit(x) for pair in listed.items() for x in pair))
+    words_of = F.create_map(*(F.lit(x) for i, words in enumerate(word_lists) if words for x in (i, words)))
+    near = F.flatten(F.transform(PRESENT, lambda w: F.coalesce(index[w], F.array().cast("array<int>"))))
+    return F.filter(near, lambda i: F.size(F.array_except(words_of[i], F.col(PRESENT))) == 0)
+
+
+def phrase_hashtags(posts: DataFrame, phrases: list[tuple[int, str | None]], k: int = 10) -> DataFrame:
+    """Per tracked phrase its k most frequent hashtags: phrase_id, rank, tag, n_posts
+    (distinct post_id with a row that matches the phrase and has the tag).
+
+    Ties go to the tag that is first in byte order. Phrases without words or matches have no rows."""
+    lists = phrase_word_lists(posts.sparkSession, [p for _, p in phrases])
+    tags = F.array_distinct(hashtag_tokens(F.col("text")))
+    tagged = posts.select("post_id", "text", tags.alias("tags")).where(F.size("tags") > 0)
+    matched = (with_tracked_words(tagged, lists)
+               .select("post_id", "tags", F.explode(phrases_by_word(lists)).alias("i"))
+               .select("post_id", "i", F.explode("tags").alias("tag")))
+    counts = matched.groupBy("i", "tag").agg(F.countDistinct("post_id").alias("n_posts"))
+    best = Window.partitionBy("i").orderBy(F.desc("n_posts"), "tag")
+    top = counts.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k)
+    ids = F.element_at(F.array(*(F.lit(i).cast("long") for i, _ in phrases)), F.col("i") + 1) if phrases else F.lit(None)
+    return top.select(ids.alias("phrase_id"), "rank", "tag", "n_posts")

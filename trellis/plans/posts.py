@@ -30,6 +30,11 @@ def keyword_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keywords.match_counts(_statuses(spark, tables_dir), tracked_phrases(spark, tables_dir))
 
 
+def phrase_hashtags(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k hashtags that most posts matching each tracked phrase carry."""
+    return keywords.phrase_hashtags(_statuses(spark, tables_dir), tracked_phrases(spark, tables_dir), k)
+
+
 def batch_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return arrivals.batch_volumes(_statuses(spark, tables_dir))
 
@@ -71,6 +76,17 @@ FROM phrases p LEFT JOIN worded s
   ON len(p.w) > 0 AND s.text IS NOT NULL AND list_has_all(s.tw, p.w)
 GROUP BY ALL"""
 
+PHRASE_HASHTAGS_SQL = "WITH" + _WORDS_SQL + """,
+tagged AS (
+  SELECT p.phrase_id, s.post_id, unnest(string_split(s.text, ' ')) AS tag
+  FROM phrases p JOIN worded s ON len(p.w) > 0 AND s.text IS NOT NULL AND list_has_all(s.tw, p.w)),
+counts AS (
+  SELECT phrase_id, tag, count(DISTINCT post_id) AS n_posts
+  FROM tagged WHERE starts_with(tag, '#') GROUP BY ALL)
+SELECT phrase_id, CAST(row_number() OVER (PARTITION BY phrase_id ORDER BY n_posts DESC, tag) AS INTEGER) AS rank,
+       tag, n_posts
+FROM counts QUALIFY rank <= 10"""
+
 BATCH_VOLUMES_SQL = """
 SELECT make_timestamp(epoch_us(received_at) - epoch_us(received_at) % 2000000) AS batch_start,
        count(*) AS n_rows, count(DISTINCT post_id) AS n_posts
@@ -92,8 +108,8 @@ POST_STREAM_SQL = f"SELECT {_STATUS_COLUMNS} FROM statuses"
 
 STATUS_DEDUP_SQL = f"""
 SELECT {_STATUS_COLUMNS} FROM (
-  SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY received_at) AS k FROM statuses)
--- copies of a post that share the earliest received_at may differ; any one of them is right
+  SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY received_at, user_id, created_at NULLS FIRST,
+                               lang NULLS FIRST, text NULLS FIRST) AS k FROM statuses)
 WHERE k = 1"""
 
 TRENDING_JOB_SQL = "WITH" + _WORDS_SQL + """,

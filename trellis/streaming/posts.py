@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from trellis.sources.tables import STATUSES
 from trellis.streaming.runner import StreamPaths, run_until_done, status_stream, with_trigger
-from trellis.session import ship_package
 
-# How long a post_id is remembered after its first delivery.
+# Copies of a post come within this time of each other.
 DEDUP_HORIZON = "10 minutes"
 
 
@@ -31,71 +27,18 @@ def start_post_stream(spark: SparkSession, paths: StreamPaths,
     return with_trigger(writer, available_now).start()
 
 
-# Posts are spread over this many state keys by a hash of post_id; each key
-# holds the ids of its posts seen within the horizon.
-DEDUP_BUCKETS = 2048
-
-_SEEN_STATE = "ids array<bigint>, firsts array<bigint>"
-
-
-def _horizon_micros(horizon: str) -> int:
-    value, unit = horizon.split()
-    scale = {"second": 1, "minute": 60, "hour": 3600}[unit.rstrip("s")]
-    return int(float(value) * scale * 1_000_000)
-
-
-def _first_copies(horizon_us: int):
-    """State function for one bucket of post_ids.
-
-    Keeps, per batch, the copy of each post with the smallest received_at
-    and emits it unless the post was seen in an earlier batch; remembers
-    the post until the watermark passes its first delivery by the horizon.
-    """
-    def run(key, batches, state):
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            seen_ids, seen_first = state.get
-            seen_ids = np.asarray(seen_ids, dtype=np.int64)
-            seen_first = np.asarray(seen_first, dtype=np.int64)
-        else:
-            seen_ids = np.empty(0, dtype=np.int64)
-            seen_first = np.empty(0, dtype=np.int64)
-        pdf = pdf.sort_values("received_at", kind="stable")
-        firsts = pdf.drop_duplicates("post_id", keep="first")
-        new = firsts[~firsts["post_id"].isin(seen_ids)]
-        ids = np.concatenate([seen_ids, new["post_id"].to_numpy(dtype=np.int64)])
-        first = np.concatenate([seen_first, new["received_at"].to_numpy(dtype=np.int64)])
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        keep = first >= watermark_us - horizon_us
-        state.update((ids[keep].tolist(), first[keep].tolist()))
-        if len(new):
-            yield new.drop(columns=["_bucket", "_watermarked"])
-    return run
-
-
-def first_deliveries(stream: DataFrame, horizon: str = DEDUP_HORIZON,
-                     buckets: int = DEDUP_BUCKETS) -> DataFrame:
-    """Drop redelivered posts, keeping the earliest-received copy of each
-    post_id.
-
-    Rows are grouped into ``buckets`` state keys by a hash of post_id, so a
-    micro-batch makes one vectorised call per bucket, not one per post. A
-    post is remembered until the arrival-time watermark passes its first
-    delivery plus ``horizon``: state is bounded by the posts of one horizon,
-    and the state store checkpoints it with the query."""
-    ship_package(stream.sparkSession)
-    # Times travel as microseconds: pandas would read them as wall-clock times of
-    # the session's zone, of which one hour a year occurs twice.
-    times = [f.name for f in STATUSES.fields if f.dataType == T.TimestampType()]
-    keyed = (stream.withWatermark("received_at", horizon)
-             .select(*(F.unix_micros(c).alias(c) if c in times else F.col(c) for c in STATUSES.names),
-                     F.col("received_at").alias("_watermarked"),
-                     F.pmod(F.xxhash64("post_id"), F.lit(buckets)).alias("_bucket")))
-    passed = T.StructType([T.StructField(f.name, T.LongType() if f.name in times else f.dataType)
-                           for f in STATUSES.fields])
-    found = keyed.groupBy("_bucket").applyInPandasWithState(
-        _first_copies(_horizon_micros(horizon)), passed, _SEEN_STATE, "append", "NoTimeout")
-    return found.select(*(F.timestamp_micros(c).alias(c) if c in times else F.col(c) for c in STATUSES.names))
+def first_deliveries(stream: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
+    """Drop redelivered posts, keeping the earliest-received copy of each post_id.
+
+    Copies that arrive within ``horizon`` of each other form one session of their post, and
+    a session is emitted once, when the arrival-time watermark has passed its end. So the earliest copy wins
+    even if it comes in a later micro-batch, and the state holds the posts of about
+    two horizons. Of copies received at the same time, one is kept whole."""
+    others = [c for c in STATUSES.names if c != "received_at"]
+    sessions = (stream.withWatermark("received_at", horizon)
+                .groupBy("post_id", F.session_window("received_at", horizon))
+                .agg(F.min(F.struct("received_at", *others)).alias("first")))
+    return sessions.select(*(F.col(f"first.{c}").alias(c) for c in STATUSES.names))
 
 
 def start_status_dedup(spark: SparkSession, paths: StreamPaths, horizon: str = DEDUP_HORIZON,
@@ -111,6 +54,14 @@ def read_table_output(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(STATUSES).parquet(output)
 
 
+def deliveries_so_far(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The posts that the dedup stream has written, and those whose session is still
+    open in its state. The stream writes these itself once later posts close them."""
+    state = spark.read.format("statestore").load(paths.checkpoint)
+    waiting = state.select(*(F.col(f"value.min.{c}").alias(c) for c in STATUSES.names))
+    return read_table_output(spark, paths.output).unionByName(waiting)
+
+
 def post_stream(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Replay the source through the post stream and return the table."""
     run_until_done(start_post_stream(spark, paths, available_now=True))
@@ -121,4 +72,4 @@ def status_dedup(spark: SparkSession, paths: StreamPaths,
                  horizon: str = DEDUP_HORIZON) -> DataFrame:
     """Replay the source through redelivery removal and return the table."""
     run_until_done(start_status_dedup(spark, paths, horizon, available_now=True))
-    return read_table_output(spark, paths.output).select(*[F.col(c) for c in STATUSES.names])
+    return deliveries_so_far(spark, paths)
