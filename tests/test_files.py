@@ -31,6 +31,16 @@ def test_scan_keeps_lines_and_paths(spark, scratch):
                     ("points/a/part-0.txt", "1 2"), ("points/a/part-0.txt", "3 4")]
 
 
+def test_scan_returns_paths_exactly(spark, scratch):
+    # Made-up names for the test.
+    src = os.path.join(scratch, "my data+%41", "in")
+    names = ["a b/x.txt", "a+b/50%.txt", "%20/é ü.txt", "in/in/y.txt"]
+    for name in names:
+        _write(src, name, "1\n")
+    assert sorted(r["path"] for r in text_scan(spark, src).collect()) == sorted(names)
+    assert sorted(r["path"] for r in text_scan(spark, f"file:{src}/").collect()) == sorted(names)
+
+
 @pytest.mark.parametrize("n", [1, 3])
 def test_compaction_writes_n_files_and_keeps_lines(spark, scratch, n):
     # Made-up files for the test.
@@ -82,7 +92,9 @@ def test_cluster_text_files(spark, scratch):
     _write(src, "a/1.txt", "0 0\n0 1\nnot a point\n")
     _write(src, "a/2.txt", "9 9\r\n9 8\n")
     _write(src, "b/1.txt", "5\n")
-    rows = {r["line_id"]: r for r in cluster_text_files(spark, src, out, k=2).collect()}
+    got = {(r["path"], r["point_set"], *r["features"], *r["center"]) for r in cluster_text_files(spark, src, out, k=2).collect()}
+    rows = {r["line_id"]: r for r in spark.read.parquet(f"{out}/assignments").collect()}
+    assert got == {(r["path"], r["point_set"], *r["features"], *r["center"]) for r in rows.values()}
     assert {i: (r["point_set"], r["center"]) for i, r in rows.items()} == {
         0: ("a", [0.0, 0.5]), 1: ("a", [0.0, 0.5]), 3: ("a", [9.0, 8.5]), 4: ("a", [9.0, 8.5]), 5: ("b", [5.0])}
     bad = spark.read.parquet(f"{out}/malformed").collect()
@@ -97,7 +109,11 @@ def test_regress_text_files(spark, scratch):
     head = "@relation r\n@attribute x real [0, 100]\n@attribute y real [0, 200]\n@inputs x\n@outputs y\n@data\n"
     _write(src, "ok.dat", head + "".join(f"{i}, {i}\n" for i in range(100)) + "1, two\n")
     _write(src, "bad.dat", "@relation r\n@data\n1, 2\n")
-    rows = regress_text_files(spark, src, out).collect()
+    scored = regress_text_files(spark, src, out).collect()
+    rows = spark.read.parquet(f"{out}/predictions").collect()
+    assert len(scored) == 100 and {r["features"][0] for r in scored} == {i / 100 for i in range(100)}
+    assert sorted(r["prediction"] for r in scored if r["split"] == "test") == sorted(r["prediction"] for r in rows)
+    assert all(r["prediction"] is None for r in scored if r["split"] == "train")
     files = {r["path"]: r for r in spark.read.parquet(f"{out}/files").collect()}
     assert files["ok.dat"]["ok"] and not files["bad.dat"]["ok"] and files["bad.dat"]["problem"]
     assert files["ok.dat"]["n_test"] == len(rows) > 0

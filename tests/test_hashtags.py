@@ -105,3 +105,9 @@ def test_casefold_laws(spark):
     assert got["#caf\u00e9"] == (3, 3)
     assert got["#stra\u00dfe"] == (1, 1) and got["#strasse"] == (1, 1)
     assert got["#i\u0307z"] == (1, 1)
+
+
+def test_casefold_key_is_composed_again(spark):
+    # Lower-casing J with a caron gives letters that have a composed form.
+    posts = spark.createDataFrame([(1, "#J\u030c"), (2, "#\u01f0")], "post_id long, text string")
+    assert [tuple(r) for r in H.casefold_counts(posts).collect()] == [("#\u01f0", 2, 2)]

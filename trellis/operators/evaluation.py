@@ -3,11 +3,12 @@ and error quantiles per evaluation run."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trellis.functions.numbers import is_finite
 from trellis.operators.arrivals import ACCURACY, QUANTILES
+from trellis.session import stored
 
 
 def collapse_copies(pairs: DataFrame, keys: tuple[str, ...] = ("run_id", "row_id")) -> DataFrame:
@@ -50,3 +51,27 @@ def error_quantiles(pairs: DataFrame, by: str = "run_id", accuracy: int = ACCURA
     return (pairs.groupBy(by).agg(F.count_if(_usable()).alias("n_pairs"), q.alias("q"))
             .select(by, "n_pairs", F.col("q")[0].alias("p50"),
                     F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))
+
+
+def calibration(pairs: DataFrame, parts: int = 10, by: str = "run_id", key: str = "row_id") -> DataFrame:
+    """Mean prediction and mean label of each run's predictions, cut into ``parts`` equal
+    parts by size: <by>, decile (from 1), n_pairs, max_prediction, mean_prediction, mean_label.
+
+    Ranks are exact. All pairs are sorted by range over all tasks, and a pair's rank is its
+    place in its task plus what the tasks before hold of its run. So a run with
+    most of the rows is never sorted in one task. Ties go by ``key``."""
+    # Adding 0.0 turns -0.0 into 0.0.
+    usable = pairs.where(_usable()).select(by, key, (F.col("prediction") + 0.0).alias("prediction"), "label")
+    order = [by, "prediction", key]
+    placed = stored(usable.repartitionByRange(*order).sortWithinPartitions(*order)
+                    .withColumn("place", F.monotonically_increasing_id()), "sorted-pairs")
+    task = F.shiftright("place", 33)
+    held = placed.groupBy(by, task.alias("task")).agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    run = Window.partitionBy(by)
+    starts = held.select(by, "task", (F.sum("n").over(run.orderBy("task")) - F.col("n") - F.col("first")).alias("to_rank"),
+                         F.sum("n").over(run).alias("m"))
+    ranked = placed.withColumn("task", task).join(starts, [by, "task"])
+    part = F.floor(parts * (F.col("place") + F.col("to_rank")) / F.col("m")).cast("int") + 1
+    return ranked.groupBy(by, part.alias("decile")).agg(
+        F.count("*").alias("n_pairs"), F.max("prediction").alias("max_prediction"),
+        F.avg("prediction").alias("mean_prediction"), F.avg("label").alias("mean_label"))

@@ -52,9 +52,12 @@ def total_counts(posts: DataFrame) -> DataFrame:
 @F.pandas_udf(T.StringType())
 def casefold_key(tags: pd.Series) -> pd.Series:
     """NFC normal form, then lower-cased by the Unicode default mapping
-    (no locale rules): '#Café' in composed or decomposed form and '#CAFÉ'
-    share one key, while 'ß' and 'SS' stay apart."""
-    return tags.map(lambda t: None if t is None else unicodedata.normalize("NFC", t).lower())
+    (no locale rules) and brought to NFC again: '#Café' in composed or decomposed
+    form and '#CAFÉ' share one key, while 'ß' and 'SS' stay apart."""
+    def key(tag: str) -> str:
+        return unicodedata.normalize("NFC", unicodedata.normalize("NFC", tag).lower())
+
+    return tags.map(key, na_action="ignore")
 
 
 def casefold_counts(posts: DataFrame) -> DataFrame:
@@ -137,16 +140,11 @@ def top_k(counts: DataFrame, k: int = TOP_K) -> DataFrame:
 def _ranked_with_totals(counts: DataFrame, k: int) -> DataFrame:
     """Top-k rows of each window with the window's distinct-tag total.
 
-    Rank and total come from one window pass over the counts partitioned by
-    window_start, so the counts (and the text scan beneath them) are
-    computed once; a separate totals aggregate would plan the whole
-    tokenising pipeline a second time."""
-    w = Window.partitionBy("window_start")
-    ranked = (counts
-              .withColumn("rank", F.row_number().over(
-                  w.orderBy(F.desc("n"), F.asc("tag"))).cast("int"))
-              .withColumn("total_tags", F.count(F.lit(1)).over(w)))
-    return ranked.where(F.col("rank") <= k)
+    Both are cut down before they are shuffled, the ranks to k rows and the totals to one
+    per task and window, so no task receives all tags of a busy window. ``counts``
+    are read twice and should be stored or persisted."""
+    totals = counts.groupBy("window_start").agg(F.count(F.lit(1)).alias("total_tags"))
+    return top_k(counts, k).join(totals, "window_start")
 
 
 def top_k_with_totals(counts: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -168,6 +166,29 @@ def top_k_arrays(counts: DataFrame, k: int = TOP_K) -> DataFrame:
                        .alias("top_tags"))
 
 
+def burst_windows(posts: DataFrame, time_col: str = "received_at", least: int = 5, jump: float = 4.0,
+                  history: int = 20) -> DataFrame:
+    """Windows in which a tag is suddenly frequent: window_start, window_end, tag, n,
+    trailing_avg.
+
+    ``n`` is at least ``least`` and ``jump`` times the tag's mean count over the ``history`` windows
+    before, in which a window without the tag counts as 0. Windows that start before there is a full history
+    since the first post are left out. Only counts are compared, a tag's few
+    rows per window, however many posts there are."""
+    first = posts.agg(F.min(bucket_start(F.col(time_col), SLIDE_SECONDS)).alias("first")).first()["first"]
+    counts = window_counts(extract_hashtags(posts, [time_col]), time_col)
+    second = F.unix_seconds("window_start")
+    before = (Window.partitionBy("tag").orderBy(second)
+              .rangeBetween(-history * SLIDE_SECONDS, -SLIDE_SECONDS))
+    average = F.coalesce(F.sum("n").over(before), F.lit(0)) / history
+    # The first window that holds a post ends a slide after that post's bucket starts.
+    opening = F.unix_seconds(F.lit(first).cast("timestamp")) - WINDOW_SECONDS + SLIDE_SECONDS
+    return (counts.withColumn("trailing_avg", average)
+            .where((F.col("n") >= least) & (F.col("n") >= jump * F.col("trailing_avg"))
+                   & (second >= opening + history * SLIDE_SECONDS))
+            .select("window_start", "window_end", "tag", "n", "trailing_avg"))
+
+
 # -- sketches ----------------------------------------------------------------------
 
 def distinct_users(posts: DataFrame, lg_config_k: int = 14) -> DataFrame:

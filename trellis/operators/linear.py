@@ -48,16 +48,26 @@ def moment_sums(df: DataFrame, by: str, features: str = "features", label: str =
             yield pd.DataFrame([(key, n, sums) for key, (n, sums) in total.items()], columns=[by, "n", "sums"])
 
     partials = df.select(by, features, label).mapInPandas(partial, f"{by} string, n long, sums array<double>")
+    return _cut_sums(merge_partials(partials, [by], "sums", ["n"]), by)
+
+
+def _cut_sums(df: DataFrame, by: str) -> DataFrame:
     # d features give d * d + d sums.
     d = F.floor(F.sqrt(F.size("sums"))).cast("int")
-    return (merge_partials(partials, [by], "sums", ["n"]).withColumn("d", d)
-            .select(by, "n", "d", F.slice("sums", 1, F.col("d") * F.col("d")).alias("sxx"),
-                    F.slice("sums", F.col("d") * F.col("d") + 1, F.col("d")).alias("sxy")))
+    return df.withColumn("d", d).select(by, "n", "d", F.slice("sums", 1, F.col("d") * F.col("d")).alias("sxx"),
+                                        F.slice("sums", F.col("d") * F.col("d") + 1, F.col("d")).alias("sxy"))
+
+
+def _as_moments(df: DataFrame, by: str) -> DataFrame:
+    return _means(_cut_sums(df, by), by)
 
 
 def moments(df: DataFrame, by: str, features: str = "features", label: str = "label") -> DataFrame:
     """Per group: n, xtx (mean x_i x_j, row-major) and xty (mean x_i y)."""
-    sums = moment_sums(df, by, features, label)
+    return _means(moment_sums(df, by, features, label), by)
+
+
+def _means(sums: DataFrame, by: str) -> DataFrame:
     n = F.col("n")
     return sums.select(by, "n",
                        F.transform("sxx", lambda v: v / n).alias("xtx"),
@@ -82,6 +92,12 @@ def fit_groups(df: DataFrame, by: str, iterations: int = ITERATIONS, step: float
     The recurrence runs on the executors, on one row of moments per group. A
     group whose weights diverge fails the job; with ``tolerate`` it gets null
     weights and the problem instead."""
+    return descend_groups(moments(df, by, features, label), by, iterations, step, tolerate)
+
+
+def descend_groups(found: DataFrame, by: str, iterations: int = ITERATIONS, step: float = STEP,
+                   tolerate: bool = False) -> DataFrame:
+    """:func:`fit_groups` on moments that are known already."""
 
     def descend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -96,10 +112,30 @@ def fit_groups(df: DataFrame, by: str, iterations: int = ITERATIONS, step: float
                     rows.append((key, None, f"training diverged: {e}"))
             yield pd.DataFrame(rows, columns=[by, "w", "problem"])
 
-    return (moments(df, by, features, label).select(by, "xtx", "xty")
+    return (found.select(by, "xtx", "xty")
             .mapInPandas(descend, f"{by} string, w array<double>, problem string"))
 
 
+def cross_validate(df: DataFrame, by: str, fold: str, folds: int, iterations: int = ITERATIONS,
+                   features: str = "features", label: str = "label") -> DataFrame:
+    """Adds ``prediction`` with weights fitted on the rows of the group's other folds
+    (``fold`` is from 0 to ``folds`` - 1); null if there are none, or if their weights diverge.
+
+    One pass over the data gives the moments of every fold, and those of the other folds
+    add up to a fold's training moments."""
+    part = F.concat_ws("|", fold, by)
+    own = moment_sums(df.withColumn("_part", part), "_part", features, label)
+    others = own.select(
+        F.explode(F.filter(F.sequence(F.lit(0), F.lit(folds - 1)),
+                           lambda f: f != F.substring_index("_part", "|", 1).cast("int"))).alias("_fold"),
+        F.expr("substr(_part, locate('|', _part) + 1)").alias("_by"), "n", F.concat("sxx", "sxy").alias("sums"))
+    training = merge_partials(others.select(F.concat_ws("|", "_fold", "_by").alias("_part"), "n", "sums"),
+                              ["_part"], "sums", ["n"])
+    weights = descend_groups(_as_moments(training, "_part"), "_part", iterations, tolerate=True)
+    return (df.withColumn("_part", part).join(weights.select("_part", "w"), "_part", "left")
+            .withColumn("prediction", dot(F.col("w"), F.col(features))).drop("_part", "w"))
+
+
 def weights_frame(weights: DataFrame, by: str) -> DataFrame:
     """Weights as rows: <by>, position (from 1), weight."""
     return weights.select(by, F.posexplode("w").alias("_i", "weight")).select(

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trellis.functions.draws import uniform_draw
+from trellis.functions.vectors import dot
 from trellis.operators import linear
 from trellis.operators.splits import DEFAULT_SEED, is_training, split_counts as count_split
 from trellis.session import fresh_scratch
@@ -108,6 +110,7 @@ class RegressionResult:
     files: DataFrame         # path, ok, problem, n_train, n_test, rmse, header_ok
     malformed: DataFrame     # path, line_no, line_id, value: data lines that are not rows
     weights: DataFrame       # path, w, problem
+    rows: DataFrame          # path, split, features, label, prediction (null in training)
 
 
 def run_regression(spark: SparkSession, lines: DataFrame, iterations: int = linear.ITERATIONS,
@@ -139,7 +142,10 @@ def run_regression(spark: SparkSession, lines: DataFrame, iterations: int = line
              .select("path", problem.isNull().alias("ok"), problem.alias("problem"), n_train.alias("n_train"),
                      F.coalesce("n_test", F.lit(0)).cast("long").alias("n_test"), "rmse",
                      F.col("ok").alias("header_ok")))
-    return RegressionResult(predictions, files, malformed, weights)
+    scored = (labelled.join(weights.select("path", "w"), "path", "left")
+              .select("path", F.when(F.col("train"), "train").otherwise("test").alias("split"), "features", "label",
+                      F.when(~F.col("train"), dot(F.col("w"), F.col("features"))).alias("prediction")))
+    return RegressionResult(predictions, files, malformed, weights, scored)
 
 
 def save_regression(result: RegressionResult, out_dir: str) -> DataFrame:
@@ -161,8 +167,40 @@ def regression_job(spark: SparkSession, tables_dir: str, iterations: int = linea
 
 def regress_text_files(spark: SparkSession, folder: str, out_dir: str,
                        iterations: int = linear.ITERATIONS) -> DataFrame:
-    """The regression job on a folder of dataset files."""
-    return save_regression(run_regression(spark, numbered_lines(spark, folder), iterations), out_dir)
+    """The regression job on a folder of dataset files: ``path``, ``split``, ``features``,
+    ``label`` and ``prediction`` (of test rows) of every valid row.
+
+    The report per file, the malformed rows and the residuals lie beside them in ``out_dir``."""
+    result = run_regression(spark, numbered_lines(spark, folder), iterations)
+    save_regression(result, out_dir)
+    result.rows.write.parquet(f"{out_dir}/rows")
+    return spark.read.parquet(f"{out_dir}/rows")
+
+
+def regression_cross_validation(spark: SparkSession, tables_dir: str, folds: int = 5,
+                                iterations: int = linear.ITERATIONS, seed: int = DEFAULT_SEED,
+                                out_dir: str | None = None) -> DataFrame:
+    """Every valid row with its fold and a prediction by weights that have not seen
+    the fold: line_id, path, fold, prediction, label.
+
+    The RMSE per file and fold, and per file over all folds (fold null), lies
+    beside it in ``out_dir``, as the table ``rmse``."""
+    out_dir = out_dir or fresh_scratch(spark, "cross-validation")
+    fold = F.floor(uniform_draw(row_key(), seed) * folds).cast("int")
+    rows = keel.labelled_rows(_lines(spark, tables_dir)).withColumn("fold", fold)
+    scored = linear.cross_validate(rows, "path", "fold", folds, iterations)
+    scored.select("line_id", "path", "fold", "prediction", "label").write.parquet(f"{out_dir}/predictions")
+    predictions = spark.read.parquet(f"{out_dir}/predictions")
+    error = F.col("label") - F.col("prediction")
+    (predictions.rollup("path", "fold").agg(F.grouping("path").alias("all"), F.count("prediction").alias("n"),
+                                            F.sqrt(F.avg(error * error)).alias("rmse"))
+     .where("all = 0").drop("all").write.parquet(f"{out_dir}/rmse"))
+    return predictions
+
+
+def attribute_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared domain and found values of every attribute."""
+    return keel.attribute_profile(_lines(spark, tables_dir))
 
 
 def dataset_rmse_report(spark: SparkSession, tables_dir: str,
@@ -304,3 +342,13 @@ drawn AS (
   FROM normalized)
 SELECT h.path, count(*) FILTER (WHERE d.train) AS n_train, count(*) FILTER (WHERE NOT d.train) AS n_test
 FROM headers h LEFT JOIN drawn d USING (path) WHERE h.ok GROUP BY h.path"""
+
+
+ATTRIBUTE_PROFILE_SQL = "WITH" + _HEADER_SQL + """,
+valid AS (SELECT path, unnest(vals) AS v, generate_subscripts(vals, 1) AS position FROM checked WHERE row_ok)
+SELECT b.path, b.position, b.name, b.lo, b.hi, count(v.v) AS n_rows,
+       CASE WHEN b.lo IS NOT NULL THEN count(v.v) FILTER (WHERE v.v < b.lo OR v.v > b.hi OR
+            (b.kind = 'set' AND NOT list_contains(b.domain, v.v))) END AS n_outside,
+       min(v.v) AS min_value, max(v.v) AS max_value, avg(v.v) AS mean_value
+FROM bounds b LEFT JOIN valid v USING (path, position)
+GROUP BY b.path, b.position, b.name, b.lo, b.hi, b.kind, b.domain"""

@@ -32,6 +32,11 @@ def error_quantiles_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.error_quantiles(_pairs(spark, tables_dir))
 
 
+def score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean prediction against mean label in each tenth of a run's predictions."""
+    return evaluation.calibration(_pairs(spark, tables_dir))
+
+
 def export_predictions(spark: SparkSession, pairs: DataFrame, dst: str) -> DataFrame:
     """Write each run's kept pairs as headerless 'prediction,label' CSV under
     one folder per run_id (replacing earlier output at ``dst``) and return
@@ -74,3 +79,15 @@ PREDICTIONS_CSV_SQL = """
 SELECT run_id, prediction, label FROM (
   SELECT DISTINCT run_id, row_id, prediction, label FROM score_pairs
   WHERE prediction IS NOT NULL AND label IS NOT NULL)"""
+
+
+SCORE_CALIBRATION_SQL = """
+WITH usable AS (
+  SELECT DISTINCT run_id, row_id, prediction + 0.0 AS prediction, label FROM score_pairs
+  WHERE isfinite(prediction) AND isfinite(label)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY prediction, row_id) - 1 AS r,
+         count(*) OVER (PARTITION BY run_id) AS m FROM usable)
+SELECT run_id, CAST(10 * r // m + 1 AS INTEGER) AS decile, count(*) AS n_pairs, max(prediction) AS max_prediction,
+       avg(prediction) AS mean_prediction, avg(label) AS mean_label
+FROM ranked GROUP BY ALL"""

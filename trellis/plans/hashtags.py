@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trellis.operators import hashtags as H
+from trellis.session import stored
 from trellis.sources.tables import read_table
 
 
@@ -68,13 +69,18 @@ def trending_backfill(spark: SparkSession, tables_dir: str, k: int = H.TOP_K) ->
     posts included: window_start, window_end, rank, tag, n, total_tags."""
     posts = _statuses(spark, tables_dir).where(F.col("created_at").isNotNull())
     counts = H.window_counts(H.extract_hashtags(posts, ["created_at"]), "created_at")
-    return H.top_k_with_totals(counts, k)
+    return H.top_k_with_totals(stored(counts, "window-counts"), k)
 
 
 def trending_windows(spark: SparkSession, tables_dir: str, k: int = H.TOP_K) -> DataFrame:
     """Top tags of every sliding window on arrival time with window totals,
     computed in batch over the whole table."""
-    return H.top_k_with_totals(_arrival_counts(spark, tables_dir), k)
+    return H.top_k_with_totals(stored(_arrival_counts(spark, tables_dir), "window-counts"), k)
+
+
+def hashtag_burst_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows in which a tag's count jumps to four times its recent average."""
+    return H.burst_windows(_statuses(spark, tables_dir))
 
 
 # -- reference SQL (DuckDB, over a `statuses` view) ------------------------------
@@ -159,3 +165,21 @@ ranked AS (
          count(*) OVER (PARTITION BY window_start) AS total_tags
   FROM counts)
 SELECT window_start, window_end, rank, tag, n, total_tags FROM ranked WHERE rank <= 10"""
+
+
+HASHTAG_BURSTS_SQL = """
+WITH tags AS (
+  SELECT received_at, tag
+  FROM (SELECT received_at, unnest(string_split(text, ' ')) AS tag FROM statuses WHERE text IS NOT NULL)
+  WHERE starts_with(tag, '#')),
+counts AS (
+  SELECT epoch_us(received_at) // 2000000 * 2 - 2 * r.i AS s, tag, count(*) AS n
+  FROM tags CROSS JOIN range(5) AS r(i) GROUP BY ALL),
+averages AS (
+  SELECT a.s, a.tag, a.n, coalesce(sum(b.n), 0) / 20.0 AS trailing_avg
+  FROM counts a LEFT JOIN counts b ON a.tag = b.tag AND b.s BETWEEN a.s - 40 AND a.s - 2
+  WHERE a.n >= 5 GROUP BY ALL)
+SELECT make_timestamp(s * 1000000) AS window_start, make_timestamp((s + 10) * 1000000) AS window_end, tag, n,
+       CAST(trailing_avg AS DOUBLE) AS trailing_avg
+FROM averages
+WHERE n >= 4 * trailing_avg AND s >= (SELECT min(epoch_us(received_at)) // 2000000 * 2 - 8 + 40 FROM statuses)"""

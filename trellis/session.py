@@ -7,7 +7,7 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SCRATCH_FOLDER = "trellis-scratch"
 
@@ -63,6 +63,14 @@ def fresh_scratch(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{SCRATCH_FOLDER}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder below the checkpoint root and read it back, for
+    results that several later steps need."""
+    path = fresh_scratch(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set = set()
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import SparkSession, Window
 from pyspark.sql import functions as F
 
 from trellis.sinks.paths import check_not_inside
@@ -26,12 +26,11 @@ def compact_text(spark: SparkSession, src: str, dst: str, n: int = 1,
     lines = read_lines(spark, src)
     place = F.monotonically_increasing_id()
     numbered = lines.select("value", F.shiftright(place, 33).alias("part"), place.bitwiseAND((1 << 33) - 1).alias("line"))
-    before, starts = 0, {}
-    for part, count in sorted(numbered.groupBy("part").count().collect()):
-        starts[part] = before
-        before += count
-    start = F.element_at(F.create_map(*(F.lit(x) for pair in starts.items() for x in pair)), F.col("part")) if starts else F.lit(0)
-    (numbered.repartitionById(n, F.pmod(start + F.col("line"), F.lit(n)).cast("int")).select("value")
+    # One row per input partition; joined, so that the plan does not grow with them.
+    held = numbered.groupBy("part").agg(F.count("*").alias("n"))
+    starts = held.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("start"))
+    (numbered.join(starts, "part").repartitionById(n, F.pmod(F.col("start") + F.col("line"), F.lit(n)).cast("int"))
+     .select("value")
      .write.mode("overwrite" if replace else "errorifexists")
      .option("lineSep", "\n")
      .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")

@@ -246,3 +246,25 @@ def header_check(lines: DataFrame) -> DataFrame:
     """One row per file: path, n_attributes, ok, problem."""
     return header_summary(lines).select(
         "path", F.col("n_attributes").cast("int").alias("n_attributes"), "ok", "problem")
+
+
+def attribute_profile(lines: DataFrame) -> DataFrame:
+    """Declared domain and found values of every attribute: path, position, name, lo, hi,
+    n_rows, n_outside, min_value, max_value, mean_value.
+
+    Values are compared in long form, one row per value, so files may be of any width.
+    Outside are values beyond the bounds and, where a set is declared, those not in it."""
+    declared = attribute_table(lines)
+    rows = data_lines(lines, header_summary(lines)).where("row_ok")
+    values = rows.select("path", F.posexplode("vals").alias("i", "v")).select(
+        "path", (F.col("i") + 1).cast("int").alias("position"), "v")
+    bounds = declared.select("path", "position", "lo", "hi", F.when(F.col("kind") == "set", F.col("domain")).alias("listed"))
+    outside = ((F.col("v") < F.col("lo")) | (F.col("v") > F.col("hi"))
+               | F.coalesce(~F.array_contains("listed", F.col("v")), F.lit(False)))
+    found = values.join(bounds, ["path", "position"]).groupBy("path", "position").agg(
+        F.count("*").alias("n_rows"), F.count_if(outside).alias("n_outside"), F.min("v").alias("min_value"),
+        F.max("v").alias("max_value"), F.avg("v").alias("mean_value"))
+    return declared.join(found, ["path", "position"], "left").select(
+        "path", "position", "name", "lo", "hi", F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+        F.when(F.col("lo").isNotNull(), F.coalesce("n_outside", F.lit(0))).alias("n_outside"),
+        "min_value", "max_value", "mean_value")

@@ -20,11 +20,13 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _relative_path(folder: str) -> Column:
-    # The metadata path is a URI ('file:/...', 's3://bucket/...'); the
+    # The metadata path is an encoded URI ('file:/...%20...', 's3://bucket/...'); the
     # relative part starts right after the folder's path without its scheme.
     root = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", folder.rstrip("/") + "/")
     root = re.sub(r"^/+", "/", root)
-    return F.substring_index(F.col("_metadata.file_path"), root, -1)
+    # url_decode would read a '+' as a space.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.locate(root, path) + len(root))
 
 
 def scan_text(spark: SparkSession, folder: str) -> DataFrame:
