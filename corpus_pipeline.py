@@ -54,7 +54,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``tokens`` (little-endian 32-bit ids) and ``n_tokens``."""
-    return encode_texts(docs, tokenizer_ranks()).withColumn(
+    return encode_texts(docs, tokenizer_ranks(), keep_words=False).withColumn(
         "n_tokens", F.floor(F.octet_length("tokens") / 4).cast("long"))
 
 

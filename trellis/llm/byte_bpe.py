@@ -214,10 +214,15 @@ def _encoder(shared: Broadcast, name: str) -> Encoder:
     return _encoders[name]
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id", text: str = "text",
+                 keep_words: bool = True) -> DataFrame:
     """``doc_id`` and ``tokens``, the ids of the whole text as little-endian
     unsigned 32-bit integers, of every row. A null text counts as empty and has
-    no tokens; special tokens in a text are ordinary text."""
+    no tokens; special tokens in a text are ordinary text.
+
+    Worker processes keep the words they have met from task to task, up to about 120 MB
+    each. Without ``keep_words`` they free them after every task, which leaves more
+    memory to other steps of a job and takes more time."""
     spark: SparkSession = docs.sparkSession
     ship_package(spark)
     shared, name = spark.sparkContext.broadcast(ranks), uuid.uuid4().hex
@@ -227,6 +232,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id
         for batch in batches:
             packed = [encoder.encode(t.as_py() or "") for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["doc_id", "tokens"])
+        if not keep_words:
+            encoder.clear()
 
     return docs.select(F.col(doc_id).cast("long"), text).mapInArrow(encode, "doc_id long, tokens binary")
 

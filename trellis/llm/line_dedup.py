@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -100,19 +99,19 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     ``run_words`` words, or is a whole document.
     """
 
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, ranges: pd.Series) -> pd.Series:
-        def one(value: str | None, bounds: np.ndarray | None) -> str | None:
-            if value is None or bounds is None:
-                return value
-            rows = value.split("\n")
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
+        def one(value: pa.StringScalar, bounds: pa.ListScalar) -> str | None:
+            if not value.is_valid or not bounds.is_valid:
+                return value.as_py()
+            rows, bounds = value.as_py().split("\n"), bounds.values.to_numpy()
             change = np.zeros(len(rows) + 1, dtype=np.int64)
             np.add.at(change, bounds[0::2], 1)
             np.add.at(change, bounds[1::2] + 1, -1)
             kept = np.flatnonzero(np.cumsum(change[:-1]) == 0)
             return "\n".join([rows[i] for i in kept])
 
-        return pd.Series([one(*pair) for pair in zip(texts, ranges)], dtype=object)
+        return pa.array([one(*pair) for pair in zip(texts, ranges)], pa.string())
 
     ranges, owner = unused_name(docs, "ranges"), unused_name(docs, "range_doc_id")
     runs = (repeated_runs(docs, doc_id, text, run_lines, run_words).groupBy(F.col("doc_id").alias(owner))
