@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trellis.llm.bitmap import key_bitmap, may_hold
 from trellis.llm.scratch import stored
 from trellis.llm.wordhash import Chunk, chunks, lines, mix, word_ngrams, words
 
@@ -102,6 +103,10 @@ def repeated_word_runs(docs: DataFrame, doc_id: str, text: str, min_words: int)
             for chunk in chunks(batch.column(1)):
                 yield _pieces(chunk, batch.column(0), min_words)
 
+    def scan_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in scan(batches):
+            yield rows.filter(pa.array(may_hold(shared.value, rows.column(0).to_numpy())))
+
     def scan_wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             listed = batch.column(2)
@@ -112,11 +117,14 @@ def repeated_word_runs(docs: DataFrame, doc_id: str, text: str, min_words: int)
 
     place = F.struct("doc_id", "word", "last", "start", "end", "line", "opens", "closes")
     spot = F.struct("doc_id", "word")
-    anchors = stored(docs.mapInArrow(scan, PIECE), "word-anchors")
-    met = (anchors.groupBy("key").agg(F.min(spot).alias("least"), F.max(spot).alias("most"),
-                                      (F.min("same") == F.max("same")).alias("alike"))
-           .where("least <> most").select("key", "alike"))
-    met = stored(anchors.join(met, "key"), "shared-anchors")
+    # Most anchors stand in one place. Texts are read again for the others, as that takes
+    # less disk than keeping all anchors.
+    met = stored(docs.mapInArrow(scan, PIECE).groupBy("key")
+                 .agg(F.min(spot).alias("least"), F.max(spot).alias("most"),
+                      (F.min("same") == F.max("same")).alias("alike"))
+                 .where("least <> most").select("key", "alike"), "shared-anchor-keys")
+    shared = docs.sparkSession.sparkContext.broadcast(key_bitmap(met, F.col("key")))
+    met = stored(docs.mapInArrow(scan_shared, PIECE).join(met, "key"), "shared-anchors")
     listed = met.where("not alike").groupBy("doc_id").agg(F.collect_set("word").alias("listed"))
     windows = docs.join(listed, "doc_id").select("doc_id", "text", "listed").mapInArrow(scan_wanted, PIECE)
     pieces = stored(met.where("alike").drop("alike", "same").union(windows.drop("same")), "shared-windows")
