@@ -65,7 +65,10 @@ def fresh_scratch(spark: SparkSession, name: str) -> str:
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder below the checkpoint root and read it back, for
-    results that several later steps need."""
+    results that several later steps need.
+
+    These steps then read files instead of repeating the work when an executor is
+    lost, and Spark knows the table's true size when it picks a join."""
     path = fresh_scratch(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
