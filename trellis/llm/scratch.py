@@ -4,18 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from trellis.session import checkpoint_root, fresh_scratch
+from trellis.session import checkpoint_root, stored
 
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new shared folder and read it back.
-
-    Later steps then read files instead of repeating the work when an
-    executor is lost, and Spark knows the table's true size when it picks a
-    join."""
-    path = fresh_scratch(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["checkpointed", "stored", "unused_name"]
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
