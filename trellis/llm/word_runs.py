@@ -117,10 +117,12 @@ def repeated_word_runs(docs: DataFrame, doc_id: str, text: str, min_words: int)
 
     place = F.struct("doc_id", "word", "last", "start", "end", "line", "opens", "closes")
     spot = F.struct("doc_id", "word")
+    # As a number, a place needs no sorting to be aggregated.
+    at = F.xxhash64("doc_id", "word")
     # Most anchors stand in one place. Texts are read again for the others, as that takes
     # less disk than keeping all anchors.
     met = stored(docs.mapInArrow(scan, PIECE).groupBy("key")
-                 .agg(F.min(spot).alias("least"), F.max(spot).alias("most"),
+                 .agg(F.min(at).alias("least"), F.max(at).alias("most"),
                       (F.min("same") == F.max("same")).alias("alike"))
                  .where("least <> most").select("key", "alike"), "shared-anchor-keys")
     shared = docs.sparkSession.sparkContext.broadcast(key_bitmap(met, F.col("key")))
