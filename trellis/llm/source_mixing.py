@@ -21,7 +21,6 @@ from trellis.llm.labelled import labelled_sample, texts_of
 from trellis.llm.scratch import stored, unused_name
 
 MAX_TRAINING_TEXTS = 20_000
-MAX_WORDS = 5_000
 LEAST_EVIDENCE = 8.0
 SMOOTHING = 2.0
 MOST_STEPS = 50
@@ -39,8 +38,8 @@ def word_evidence(docs: DataFrame, domains: DataFrame, names: list[str], doc_id:
     """The words that tell domains apart, with what each adds to the log
     likelihood of each domain, and the log share of each domain.
 
-    At most ``max_texts`` labelled texts are read and ``MAX_WORDS`` words kept,
-    those whose frequencies differ most surely."""
+    At most ``max_texts`` labelled texts are read. Words stay if their frequencies
+    differ more surely than ``LEAST_EVIDENCE``; others say nothing."""
     sample = labelled_sample(domains.where(F.col("domain").isin(names)), "doc_id", "domain", max_texts)
     texts = texts_of(docs, doc_id, text, sample)
     counts = stored(texts.select("label", _words(F.col("text")).alias("word")).where("word is not null")
@@ -54,7 +53,7 @@ def word_evidence(docs: DataFrame, domains: DataFrame, names: list[str], doc_id:
             for name, total in zip(names, totals)]
     surely = sum(log * F.col(f"`{name}`") for name, log in zip(names, logs))
     evidence = (counts.select("word", surely.alias("surely"), *(log.alias(f"log_{i}") for i, log in enumerate(logs)))
-                .where(F.col("surely") >= LEAST_EVIDENCE).orderBy(F.desc("surely"), "word").limit(MAX_WORDS).drop("surely"))
+                .where(F.col("surely") >= LEAST_EVIDENCE).drop("surely"))
     seen = sum(sizes.values()) + len(names)
     return evidence, {name: (sizes.get(name, 0) + 1) / seen for name in names}
 
@@ -67,9 +66,8 @@ def domain_posteriors(docs: DataFrame, domains: DataFrame, names: list[str], doc
     evidence, shares = word_evidence(docs, domains, names, doc_id, text)
     evidence = stored(evidence, "domain-evidence")
     ids = range(len(names))
-    # At most MAX_WORDS rows, so every executor can hold them.
     sums = (docs.select(F.col(doc_id).cast("long").alias("doc_id"), _words(F.col(text)).alias("word"))
-            .join(F.broadcast(evidence), "word", "left").groupBy("doc_id")
+            .join(evidence, "word", "left").groupBy("doc_id")
             .agg(F.count("word").alias("tokens"), *(F.coalesce(F.sum(f"log_{i}"), F.lit(0.0)).alias(f"s_{i}") for i in ids)))
     logs = [F.col(f"s_{i}") + F.log(F.lit(shares[name])) for i, name in enumerate(names)]
     top = F.greatest(*logs) if len(logs) > 1 else logs[0]
