@@ -16,6 +16,7 @@ from trellis.llm.byte_bpe import PIECES, PrefixTable, Vocabulary, decode_tokens,
 from trellis.llm.language_id import identify_languages, train_language_model
 from trellis.llm.quality_rules import quality_rules
 from trellis.llm.sharding import shard_by_bytes, write_shards
+from trellis.llm.source_mixing import mixing_rates, word_evidence
 from trellis.llm.vector_search import nearest_vectors
 
 DOCS = "doc_id long, text string"
@@ -119,6 +120,56 @@ def test_languages_of_texts_that_training_has_not_seen(spark, mid_dir):
     assert {tuple(r) for r in identify_languages(odd, model).collect()} == {(i, "und", 0.0) for i in (1, 2, 3)}
 
 
+def test_words_back_off_to_their_longest_known_ngrams(spark):
+    train = spark.createDataFrame([(1, "anna anna bob", "x"), (2, "bob otto", "y"), (3, None, "x"), (4, "anna", None)],
+                                  f"{DOCS}, lang string")
+    model = train_language_model(train)
+    words = {"anna": (2, 0), "bob": (1, 1), "otto": (0, 1)}
+    grams = {n: Counter() for n in range(1, 5)}
+    for word, counts in words.items():
+        for n in grams:
+            for i in range(len(word) + 3 - n):
+                for lang, count in enumerate(counts):
+                    grams[n][f" {word} "[i:i + n], lang] += count
+
+    def logs(counts, lang):
+        known = {gram for gram, _ in counts}
+        whole = sum(counts[gram, lang] + 0.5 for gram in known)
+        return {gram: np.log((counts[gram, lang] + 0.5) / whole) for gram in known}
+
+    def score(word, lang):
+        if word in words:
+            return logs(Counter({(w, i): c for w, counts in words.items() for i, c in enumerate(counts)}), lang)[word]
+        for n in (4, 3, 2, 1):
+            known = logs(grams[n], lang)
+            found = [known[g] for i in range(len(word) + 3 - n) if (g := f" {word} "[i:i + n]) in known]
+            if found:
+                return np.mean(found)
+        return 0.0
+
+    texts = ["anna otto", "annab Bob", "zzz bo", "ot ot anna " * 5000, "q"]
+    got = identify_languages(spark.createDataFrame(list(enumerate(texts)), DOCS), model).collect()
+    for row in got:
+        x, y = (sum(score(word, lang) for word in texts[row["doc_id"]].lower().split()) for lang in (0, 1))
+        assert row["lang_pred"] == ("x" if x >= y else "y")
+        assert row["score"] == pytest.approx(1 / (1 + np.exp(-abs(x - y))))
+    assert len(got) == len(texts)
+    empty = train_language_model(train.where("false"))
+    assert {tuple(r)[1:] for r in identify_languages(train, empty).collect()} == {("und", 0.0)}
+
+
+def test_every_distinctive_word_counts_for_domains(spark):
+    # 12,000 words, each in 40 texts of one domain only.
+    docs = spark.range(4_000).select(F.col("id").alias("doc_id"), F.expr(
+        "array_join(transform(sequence(0, 119), i -> concat('w', (id % 2) * 6000 + (id div 2 * 120 + i) % 6000)), ' ')"
+    ).alias("text"))
+    domains = docs.select("doc_id", F.when(F.col("doc_id") % 2 == 0, "a").otherwise("b").alias("domain"))
+    evidence, shares = word_evidence(docs, domains, ["a", "b"], "doc_id", "text")
+    assert evidence.count() == 12_000 and shares == {"a": 0.5, "b": 0.5}
+    rates = mixing_rates(docs, domains, {"a": 0.75, "b": 0.25}).collect()
+    assert {(r["doc_id"] % 2, round(r["rate"], 2)) for r in rates} == {(0, 1.5), (1, 0.5)}
+
+
 @pytest.mark.skipif(not os.environ.get("TEST_DATA_DIR"), reason="TEST_DATA_DIR is not set")
 def test_quality_and_mixing(spark, mid_dir):
     labels = queries.read(spark, mid_dir, "labels")
