@@ -95,7 +95,7 @@ def train_language_model(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     languages = [row[0] for row in words.select("label").distinct().orderBy("label").collect()]
 
     def counts(rows: DataFrame, name: str) -> pd.DataFrame:
-        return rows.groupBy(name).pivot("label", languages).sum("n").na.fill(0).toPandas().set_index(name)
+        return rows.groupBy(name).pivot("label", languages).sum("n").na.fill(0).toArrow().to_pandas().set_index(name)
 
     return LanguageModel(languages, counts(words, "word"), counts(grams, "gram"))
 
