@@ -189,6 +189,31 @@ def burst_windows(posts: DataFrame, time_col: str = "received_at", least: int =
             .select("window_start", "window_end", "tag", "n", "trailing_avg"))
 
 
+def trend_stays(counts: DataFrame, k: int = TOP_K, block_windows: int = 3600) -> DataFrame:
+    """Every unbroken stay of a tag in the top k of successive windows: tag, first_window,
+    last_window, n_windows, best_rank, peak_n.
+
+    Stays are first put together within blocks of ``block_windows`` windows and then joined where
+    one block goes over into the next. So a tag that always trends leaves one row per
+    block, and no task has to sort all of its windows."""
+    slot = F.unix_seconds("window_start") / SLIDE_SECONDS
+    top = top_k(counts, k).withColumn("slot", slot.cast("long")).withColumn("block", F.floor(F.col("slot") / block_windows))
+    # Successive slots keep the same distance to their place in the block.
+    place = F.row_number().over(Window.partitionBy("tag", "block").orderBy("slot"))
+    parts = (top.withColumn("run", F.col("slot") - place).groupBy("tag", "block", "run")
+             .agg(F.min("slot").alias("first"), F.max("slot").alias("last"), F.min("rank").alias("rank"),
+                  F.max("n").alias("n")))
+    in_order = Window.partitionBy("tag").orderBy("first")
+    goes_on = F.col("first") == F.lag("last").over(in_order) + 1
+    stays = (parts.withColumn("starts", F.when(goes_on, 0).otherwise(1))
+             .withColumn("stay", F.sum("starts").over(in_order)).groupBy("tag", "stay")
+             .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.min("rank").alias("best_rank"),
+                  F.max("n").alias("peak_n")))
+    return stays.select("tag", F.timestamp_seconds(F.col("first") * SLIDE_SECONDS).alias("first_window"),
+                        F.timestamp_seconds(F.col("last") * SLIDE_SECONDS).alias("last_window"),
+                        (F.col("last") - F.col("first") + 1).alias("n_windows"), "best_rank", "peak_n")
+
+
 # -- sketches ----------------------------------------------------------------------
 
 def distinct_users(posts: DataFrame, lg_config_k: int = 14) -> DataFrame:

@@ -23,6 +23,10 @@ from trellis.session import ship_package
 
 ITERATIONS = 100
 STEP = 1.0
+# A column counts as constant if it varies by less than this part of its mean, and
+# columns as dependent if their correlation matrix has a smaller eigenvalue.
+RESOLUTION = 1e-11
+LEAST_EIGENVALUE = 1e-12
 
 
 class DivergedError(ArithmeticError):
@@ -136,6 +140,53 @@ def cross_validate(df: DataFrame, by: str, fold: str, folds: int, iterations: in
             .withColumn("prediction", dot(F.col("w"), F.col(features))).drop("_part", "w"))
 
 
+def least_squares(n: int, means: np.ndarray, products: np.ndarray) -> tuple[np.ndarray, np.ndarray, float | None] | None:
+    """Weights (intercept first), their standard errors and r2 of an ordinary least
+    squares fit; r2 is None for a constant label.
+
+    ``means`` are those of the features and then the label, ``products`` the sums of
+    products of their differences from them. None if the rows are too few or the
+    weights are not unique."""
+    d = len(means) - 1
+    spread = np.sqrt(np.diag(products) / max(n, 1))
+    constant = spread <= RESOLUTION * np.abs(means)
+    if n <= d + 1 or constant[:d].any():
+        return None
+    size = np.sqrt(np.diag(products)[:d])
+    correlations = products[:d, :d] / np.outer(size, size)
+    if d and np.linalg.eigvalsh(correlations)[0] <= LEAST_EIGENVALUE:
+        return None
+    inverse = np.linalg.inv(correlations) / np.outer(size, size)
+    slopes = np.zeros(d) if constant[d] else inverse @ products[:d, d]
+    total = 0.0 if constant[d] else products[d, d]
+    error = max(total - slopes @ products[:d, d], 0.0)
+    variances = np.concatenate(([1 / n + means[:d] @ inverse @ means[:d]], np.diag(inverse)))
+    weights = np.concatenate(([means[d] - slopes @ means[:d]], slopes))
+    return weights, np.sqrt(variances * error / (n - d - 1)), None if constant[d] else 1 - error / total
+
+
+def fit_exactly(df: DataFrame, by: str, features: str = "features", label: str = "label") -> DataFrame:
+    """Ordinary least squares with an intercept on each group: <by>, n, w (intercept
+    first), std_error, r2. They are null where :func:`least_squares` finds no unique fit.
+
+    A first pass over the data takes means and a second one the products of the differences
+    from them, which stay exact where a column hardly varies."""
+    values = df.select(by, F.concat(F.col(features), F.array(label)).alias("values"), F.lit(1.0).alias("one"))
+    means = moments(values, by, "values", "one").select(by, F.col("xty").alias("means"))
+    apart = F.zip_with("values", "means", lambda value, mean: value - mean)
+    products = moment_sums(values.join(means, by).withColumn("values", apart), by, "values", "one")
+
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            fits = [least_squares(n, mean, np.reshape(sxx, (len(mean), len(mean)))) or (None, None, None)
+                    for n, mean, sxx in zip(batch["n"], batch["means"], batch["sxx"])]
+            yield pd.DataFrame([(key, n, *fit) for key, n, fit in zip(batch[by], batch["n"], fits)],
+                               columns=[by, "n", "w", "std_error", "r2"])
+
+    return (products.join(means, by).select(by, "n", "means", "sxx")
+            .mapInPandas(solve, f"{by} string, n long, w array<double>, std_error array<double>, r2 double"))
+
+
 def weights_frame(weights: DataFrame, by: str) -> DataFrame:
     """Weights as rows: <by>, position (from 1), weight."""
     return weights.select(by, F.posexplode("w").alias("_i", "weight")).select(

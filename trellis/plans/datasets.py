@@ -203,6 +203,22 @@ def attribute_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keel.attribute_profile(_lines(spark, tables_dir))
 
 
+def attribute_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each normalised attribute moves its file's target, and how surely:
+    path, position (0 is the intercept), n, weight, std_error, r2.
+
+    Every file with an ok header has its rows; the figures are null if it has too few
+    valid rows or attributes that depend on each other."""
+    lines = _lines(spark, tables_dir)
+    header = keel.header_summary(lines)
+    fits = linear.fit_exactly(keel.labelled_rows(lines, header), "path")
+    positions = header.where("ok").select("path", F.explode(F.expr("sequence(0, int(n_attributes) - 1)")).alias("position"))
+    return (positions.join(fits, "path", "left")
+            .select("path", "position", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+                    F.get("w", F.col("position")).alias("weight"),
+                    F.get("std_error", F.col("position")).alias("std_error"), "r2"))
+
+
 def dataset_rmse_report(spark: SparkSession, tables_dir: str,
                         iterations: int = linear.ITERATIONS) -> DataFrame:
     """Per dataset file: whether its header is ok, training and test counts

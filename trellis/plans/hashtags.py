@@ -83,6 +83,11 @@ def hashtag_burst_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.burst_windows(_statuses(spark, tables_dir))
 
 
+def trend_durations(spark: SparkSession, tables_dir: str, k: int = H.TOP_K) -> DataFrame:
+    """How long each tag trended: its unbroken stays in the top ten of the windows."""
+    return H.trend_stays(_arrival_counts(spark, tables_dir), k)
+
+
 # -- reference SQL (DuckDB, over a `statuses` view) ------------------------------
 # Each constant states the expected result of the report of the same name.
 
@@ -183,3 +188,14 @@ SELECT make_timestamp(s * 1000000) AS window_start, make_timestamp((s + 10) * 10
        CAST(trailing_avg AS DOUBLE) AS trailing_avg
 FROM averages
 WHERE n >= 4 * trailing_avg AND s >= (SELECT min(epoch_us(received_at)) // 2000000 * 2 - 8 + 40 FROM statuses)"""
+
+TREND_STAYS_SQL = "WITH" + _WINDOW_COUNTS_SQL + """,
+top AS (
+  SELECT * FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY window_start ORDER BY n DESC, tag) AS INTEGER) AS rank
+    FROM counts) WHERE rank <= 10),
+runs AS (
+  SELECT *, epoch(window_start) // 2 - row_number() OVER (PARTITION BY tag ORDER BY window_start) AS run FROM top)
+SELECT tag, min(window_start) AS first_window, max(window_start) AS last_window, count(*) AS n_windows,
+       min(rank) AS best_rank, max(n) AS peak_n
+FROM runs GROUP BY tag, run"""
