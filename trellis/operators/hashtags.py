@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from trellis.functions.text import hashtag_tokens
 from trellis.functions.timebuckets import bucket_start, sliding_window_starts
-from trellis.session import fresh_scratch, ship_package
+from trellis.session import fresh_scratch, ship_package, stored
 
 WINDOW_SECONDS = 10
 SLIDE_SECONDS = 2
@@ -297,3 +297,47 @@ def cooccurrence(posts: DataFrame) -> DataFrame:
     pairs = firsts.select("tag_a", F.explode(F.slice("tags", F.col("i") + 2, F.size("tags")))
                           .alias("tag_b"))
     return pairs.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("n_posts"))
+
+
+def companions(posts: DataFrame) -> DataFrame:
+    """The tag that each tag shares most posts with: tag, n_posts, companion, strength.
+
+    The strength of two tags is the share of posts with both among those with
+    either. Ties go to the first tag in UTF-8 byte order. Tags that are always alone are left out."""
+    per_tag = stored(extract_hashtags(posts, ["post_id"]).groupBy("tag")
+                     .agg(F.countDistinct("post_id").alias("n_posts")), "tag-posts")
+    pairs = cooccurrence(posts).withColumnRenamed("n_posts", "together")
+    for side in "ab":
+        pairs = pairs.join(per_tag.select(F.col("tag").alias(f"tag_{side}"), F.col("n_posts").alias(f"n_{side}")),
+                           f"tag_{side}")
+    strength = F.col("together") / (F.col("n_a") + F.col("n_b") - F.col("together"))
+    # Each pair counts for both of its tags.
+    ends = [F.struct(F.col(f"tag_{x}").alias("tag"), F.col(f"n_{x}").alias("n_posts"),
+                     F.struct((-strength).alias("apart"), F.col(f"tag_{y}").alias("companion")).alias("choice"))
+            for x, y in ("ab", "ba")]
+    best = pairs.select(F.inline(F.array(*ends))).groupBy("tag", "n_posts").agg(F.min("choice").alias("best"))
+    return best.select("tag", "n_posts", "best.companion", (-F.col("best.apart")).alias("strength"))
+
+
+def topics(posts: DataFrame) -> DataFrame:
+    """Tags joined into topics by their companions: the columns of :func:`companions`, ``topic`` (the
+    topic's first tag in UTF-8 byte order) and ``n_tags`` (its size).
+
+    From companion to companion the strength never falls and ties go to the first tag, so every
+    path ends in two tags that are each other's companion. Every tag first looks at its companion, the first of
+    such two at itself. Then each looks where its target looks until nothing changes, which
+    doubles the length of the path with every round."""
+    found = stored(companions(posts), "companions")
+    back = found.select(F.col("tag").alias("companion"), F.col("companion").alias("back"))
+    mutual_first = (F.col("back") == F.col("tag")) & (F.col("tag") < F.col("companion"))
+    looks = stored(found.join(back, "companion")
+                   .select("tag", F.when(mutual_first, F.col("tag")).otherwise(F.col("companion")).alias("at")), "topic-paths")
+    moving = True
+    while moving:
+        further = looks.select(F.col("tag").alias("at"), F.col("at").alias("next"))
+        step = stored(looks.join(further, "at").select("tag", F.col("next").alias("at"),
+                                                       (F.col("next") != F.col("at")).alias("moved")), "topic-paths")
+        looks, moving = step.select("tag", "at"), not step.where("moved").isEmpty()
+    groups = looks.groupBy("at").agg(F.min("tag").alias("topic"), F.count("*").alias("n_tags"))
+    return (found.join(looks, "tag").join(groups, "at")
+            .select("tag", "n_posts", "companion", "strength", "topic", "n_tags"))

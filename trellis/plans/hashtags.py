@@ -52,6 +52,11 @@ def hashtag_top_k(spark: SparkSession, tables_dir: str, k: int = H.TOP_K) -> Dat
         "window_start", "window_end", "rank", "tag", "n")
 
 
+def hashtag_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashtags that posts use together, grouped into topics, with each tag's closest companion."""
+    return H.topics(_statuses(spark, tables_dir))
+
+
 def hashtag_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.heavy_hitters(_statuses(spark, tables_dir))
 
@@ -199,3 +204,28 @@ runs AS (
 SELECT tag, min(window_start) AS first_window, max(window_start) AS last_window, count(*) AS n_windows,
        min(rank) AS best_rank, max(n) AS peak_n
 FROM runs GROUP BY tag, run"""
+
+
+HASHTAG_TOPICS_SQL = """
+WITH RECURSIVE tags AS (
+  SELECT DISTINCT post_id, tag
+  FROM (SELECT post_id, unnest(string_split(text, ' ')) AS tag FROM statuses WHERE text IS NOT NULL)
+  WHERE starts_with(tag, '#')),
+sizes AS (SELECT tag, count(*) AS n_posts FROM tags GROUP BY tag),
+pairs AS (
+  SELECT a.tag, b.tag AS other, count(*) AS together FROM tags a JOIN tags b ON a.post_id = b.post_id AND a.tag <> b.tag
+  GROUP BY ALL),
+strengths AS (
+  SELECT p.tag, s.n_posts, p.other, together / (s.n_posts + o.n_posts - together) AS strength
+  FROM pairs p JOIN sizes s ON s.tag = p.tag JOIN sizes o ON o.tag = p.other),
+chosen AS (
+  SELECT tag, n_posts, other AS companion, strength FROM (
+    SELECT *, row_number() OVER (PARTITION BY tag ORDER BY strength DESC, other) AS place FROM strengths)
+  WHERE place = 1),
+followed AS (
+  SELECT tag, tag AS node FROM chosen
+  UNION SELECT f.tag, c.companion FROM followed f JOIN chosen c ON c.tag = f.node),
+mutual AS (SELECT a.tag AS node FROM chosen a JOIN chosen b ON a.companion = b.tag AND b.companion = a.tag),
+ends AS (SELECT tag, min(node) AS last FROM followed JOIN mutual USING (node) GROUP BY tag),
+topics AS (SELECT last, min(tag) AS topic, count(*) AS n_tags FROM ends GROUP BY last)
+SELECT tag, n_posts, companion, strength, topic, n_tags FROM chosen JOIN ends USING (tag) JOIN topics USING (last)"""

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trellis.operators import arrivals, keywords
+from trellis.operators import accounts, arrivals, keywords, kmeans
+from trellis.session import fresh_scratch
 from trellis.sources.tables import read_table
 
 
@@ -47,6 +48,21 @@ def arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return arrivals.arrival_lag_quantiles(_statuses(spark, tables_dir))
 
 
+def account_segments(spark: SparkSession, tables_dir: str, k: int = 5, max_iterations: int = kmeans.MAX_ITERATIONS,
+                     out_dir: str | None = None) -> DataFrame:
+    """Every user with the segment of alike accounts it belongs to. Automated accounts and heavy
+    taggers stand apart. ``out_dir`` also holds the tables ``centers`` and ``summary``
+    (``n_centers`` and ``cost``)."""
+    out_dir = out_dir or fresh_scratch(spark, "account-segments")
+    found = accounts.segment(accounts.scaled_habits(accounts.posting_habits(_statuses(spark, tables_dir))),
+                             k, max_iterations)
+    found.centers.write.parquet(f"{out_dir}/centers")
+    (spark.createDataFrame([(found.n_centers, found.cost)], "n_centers int, cost double").coalesce(1)
+     .write.parquet(f"{out_dir}/summary"))
+    found.users.write.parquet(f"{out_dir}/users")
+    return spark.read.parquet(f"{out_dir}/users")
+
+
 # -- reference SQL (DuckDB, over `statuses` and `track_phrases` views) ------------
 
 _STATUS_COLUMNS = """post_id, user_id, make_timestamp(epoch_us(created_at)) AS created_at,
@@ -127,3 +143,19 @@ ranked AS (
          count(*) OVER (PARTITION BY window_start) AS total_tags
   FROM counts)
 SELECT window_start, window_end, rank, tag, n, total_tags FROM ranked WHERE rank <= 10"""
+
+
+# The features of account_segments; its clusters depend on the fit.
+ACCOUNT_FEATURES_SQL = """
+WITH rows AS (
+  SELECT *, list_filter(string_split(coalesce(text, ''), ' '), lambda t: t <> '') AS tokens,
+         epoch_us(created_at) // 3600000000 % 24 AS hour FROM statuses),
+habits AS (
+  SELECT user_id, count(DISTINCT post_id) AS posts,
+         coalesce(sum(len(list_filter(tokens, lambda t: starts_with(t, '#')))) / nullif(sum(len(tokens)), 0), 0) AS tags,
+         count(DISTINCT text) / count(DISTINCT post_id) AS variety, count(DISTINCT hour) AS hours
+  FROM rows GROUP BY user_id),
+largest AS (SELECT max(posts) AS posts, max(tags) AS tags, max(variety) AS variety, max(hours) AS hours FROM habits)
+SELECT user_id, [h.posts / m.posts, coalesce(h.tags / nullif(m.tags, 0), 0), coalesce(h.variety / nullif(m.variety, 0), 0),
+                 coalesce(h.hours / nullif(m.hours, 0), 0)] AS features
+FROM habits h CROSS JOIN largest m"""
