@@ -49,6 +49,32 @@ def test_line_rules(spark):
     assert feats[0] == [1.0, 2.0] and feats[11] == [-0.0, 2.5] and feats[12] == [1000.0, 2.0]
 
 
+@pytest.fixture()
+def large_set(spark, scratch):
+    """Made-up lines of one set in four files, more than Spark broadcasts."""
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    _lines(spark, [f"{i % 7} {i % 11}" for i in range(4000)]).repartition(4).write.parquet(f"{scratch}/point_lines.parquet")
+    spark.conf.set(threshold, "10000")
+    yield scratch
+    spark.conf.set(threshold, before)
+
+
+def _partitions_with_rows(df):
+    return df.select(F.spark_partition_id().alias("part")).distinct().count()
+
+
+def test_points_of_a_large_set_stay_in_many_partitions(spark, large_set):
+    lines = spark.read.parquet(f"{large_set}/point_lines.parquet")
+    points = load_vectors(lines).persist()
+    try:
+        assert points.count() == 4000
+        assert _partitions_with_rows(points) == _partitions_with_rows(lines) > 1
+        assert points.rdd.getNumPartitions() == lines.rdd.getNumPartitions()
+    finally:
+        points.unpersist()
+
+
 def test_fit_on_two_squares(spark):
     values = ["0 0", "0 2", "2 0", "2 2", "10 10", "10 12", "12 10", "12 12"]
     points = load_vectors(_lines(spark, values))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trellis.operators import kmeans, silhouette
-from trellis.session import fresh_scratch
+from trellis.session import fresh_scratch, stored
 from trellis.sources.points import (classify_points, load_vectors, malformed_lines,
                                     set_widths, tokenize_points)
 from trellis.sources.tables import read_table
@@ -45,7 +45,7 @@ def point_set_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     per-dimension aggregates are needed; counts and statistics then come
     from a single aggregation over the classified lines."""
     lines = read_table(spark, tables_dir, "point_lines")
-    widths = set_widths(tokenize_points(lines))
+    widths = stored(set_widths(tokenize_points(lines)), "widths")
     classified = classify_points(lines, widths)
     wmax = widths.agg(F.max("width")).first()[0] or 0
     valid = F.col("valid")

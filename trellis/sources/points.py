@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trellis.functions.numbers import NUMBER, all_finite
+from trellis.session import stored
 
 # Trailing spaces and one final carriage return, in either order.
 _LINE_END = r" *(\r *)?\z"
@@ -60,12 +61,13 @@ def set_widths(tokenized: DataFrame) -> DataFrame:
 def classify_points(lines: DataFrame, widths: DataFrame | None = None) -> DataFrame:
     """Every line with ``valid``, ``width`` and ``reason`` (null when valid).
 
-    There is one width per set. Spark broadcasts them while they are few and
-    otherwise splits the lines of a set that holds most of them.
+    There is one width per set. They are stored first, so that Spark knows how few
+    they are and broadcasts them: the lines then stay in the partitions they were
+    read in, instead of moving to one partition per set.
     ``widths`` may be given when the caller has already computed them.
     """
     tok = tokenize_points(lines)
-    widths = set_widths(tok) if widths is None else widths
+    widths = stored(set_widths(tok), "widths") if widths is None else widths
     joined = tok.join(widths, "point_set", "left")
     reason = (F.when(F.col("local_reason").isNotNull(), F.col("local_reason"))
               .when(F.col("n_tok") != F.col("width"), F.lit("width_mismatch")))
