@@ -75,6 +75,12 @@ def test_points_of_a_large_set_stay_in_many_partitions(spark, large_set):
         points.unpersist()
 
 
+def test_fitted_assignments_of_a_large_set_stay_in_many_partitions(spark, large_set):
+    assigned = clustering.kmeans_assign_fitted(spark, large_set, k=2, max_iterations=2)
+    assert "SortMergeJoin" not in assigned._jdf.queryExecution().executedPlan().toString()
+    assert assigned.count() == 4000
+
+
 def test_fit_on_two_squares(spark):
     values = ["0 0", "0 2", "2 0", "2 2", "10 10", "10 12", "12 10", "12 12"]
     points = load_vectors(_lines(spark, values))

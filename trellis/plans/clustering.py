@@ -221,7 +221,8 @@ def kmeans_assign_fitted(spark: SparkSession, tables_dir: str, k: int = DEFAULT_
     fit, so that a fit can be checked against its own points."""
     result = run_clustering(spark, read_table(spark, tables_dir, "point_lines"), k, max_iterations)
     costs = result.centers.select("point_set", "cost").distinct()
-    return result.assignments.join(costs, "point_set").select(
+    # One row per set; broadcast, so that a set's points don't move to one task.
+    return result.assignments.join(F.broadcast(costs), "point_set").select(
         "line_id", "point_set", "cluster", "center", "sq_dist", "cost")
 
 
