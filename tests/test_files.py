@@ -86,6 +86,23 @@ def test_lines_are_numbered_across_blocks(spark, scratch):
         [("a/x.txt", 1), ("a/x.txt", 2), *(("b.txt", no) for no in range(1, 2001))])]
 
 
+def test_numbered_lines_stay_in_the_partitions_they_were_read_in(spark, scratch):
+    # Made-up files for the test.
+    src = os.path.join(scratch, "src")
+    for i in range(3):
+        _write(src, f"{i}.txt", "line\n" * 1000)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    try:
+        spark.conf.set(threshold, "1000")
+        lines = numbered_lines(spark, src).persist()
+        assert lines.count() == 3000
+        assert lines.rdd.getNumPartitions() == spark.read.text(src).rdd.getNumPartitions()
+        lines.unpersist()
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def test_cluster_text_files(spark, scratch):
     # Made-up points: two far groups in one set, a single point in the other.
     src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")

@@ -48,7 +48,8 @@ def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     within the file) and ``value``, as :func:`scan_text` reads it.
 
     Files are read in parallel, in blocks. Only the blocks' line counts are
-    added up in order, one row per block.
+    added up in order, one row per block. They are broadcast, so that lines stay
+    in the partitions they were read in.
     """
     lines = read_lines(spark, folder).select(
         _relative_path(folder).alias("path"), F.col("_metadata.file_block_start").alias("block"),
@@ -58,6 +59,6 @@ def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     before_in_file = F.sum("n").over(Window.partitionBy("path").orderBy("block")) - F.col("n")
     starts = blocks.select("path", "block", (before - F.col("first_at")).alias("to_id"),
                            (before_in_file - F.col("first_at") + 1).alias("to_no"))
-    return lines.join(starts, ["path", "block"]).select(
+    return lines.join(F.broadcast(starts), ["path", "block"]).select(
         (F.col("at") + F.col("to_id")).alias("line_id"), "path",
         (F.col("at") + F.col("to_no")).cast("int").alias("line_no"), "value")
