@@ -64,10 +64,11 @@ def domain_posteriors(docs: DataFrame, domains: DataFrame, names: list[str], doc
     the named domains for every document. Rows that repeat an id count as one
     document; a text without known words has the domains' overall shares."""
     evidence, shares = word_evidence(docs, domains, names, doc_id, text)
+    # Words of at most MAX_TRAINING_TEXTS texts: broadcast, so that the words of all documents needn't be shuffled.
     evidence = stored(evidence, "domain-evidence")
     ids = range(len(names))
     sums = (docs.select(F.col(doc_id).cast("long").alias("doc_id"), _words(F.col(text)).alias("word"))
-            .join(evidence, "word", "left").groupBy("doc_id")
+            .join(F.broadcast(evidence), "word", "left").groupBy("doc_id")
             .agg(F.count("word").alias("tokens"), *(F.coalesce(F.sum(f"log_{i}"), F.lit(0.0)).alias(f"s_{i}") for i in ids)))
     logs = [F.col(f"s_{i}") + F.log(F.lit(shares[name])) for i, name in enumerate(names)]
     top = F.greatest(*logs) if len(logs) > 1 else logs[0]
