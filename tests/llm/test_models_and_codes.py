@@ -7,11 +7,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from trellis.llm import queries
+from trellis.llm import byte_bpe, queries
 from trellis.llm.byte_bpe import PIECES, PrefixTable, Vocabulary, decode_tokens, encode_texts
 from trellis.llm.language_id import identify_languages, train_language_model
 from trellis.llm.quality_rules import quality_rules
@@ -35,6 +36,25 @@ def test_token_ids_match_the_tokenizer_library(spark):
         assert row["decoded"].decode() == text
 
 
+def test_tasks_free_their_encoder_unless_words_are_kept(spark):
+    def encoders(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(list(byte_bpe._encoders), pa.string())], ["name"])
+
+    def held():
+        # Many small tasks, so that every worker process has one.
+        rows = spark.range(0, 64, 1, 64).mapInArrow(encoders, "name string").distinct().collect()
+        return {row["name"] for row in rows}
+
+    docs, ranks = spark.createDataFrame([(1, "some words")], DOCS), queries.tokenizer_ranks()
+    before = held()
+    kept = encode_texts(docs, ranks).collect()
+    known = held()
+    assert known - before
+    assert encode_texts(docs, ranks, keep_words=False).collect() == kept
+    assert held() <= known
+
+
 def test_prefix_tables_follow_appends_and_edits():
     vocabulary, rng = Vocabulary(queries.tokenizer_ranks()), random.Random(2)
     for _ in range(200):

@@ -35,6 +35,7 @@ WORDS = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 # Long pieces are looked up from the front in steps, to keep the recursion flat.
 FILL_STEP = 64
 REMEMBERED_WORDS = 700_000
+REMEMBERED_IN_A_TASK = 100_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -173,14 +174,15 @@ class PrefixTable:
 
 
 class Encoder(dict):
-    """Encodings of words as little-endian 32-bit ids; the first ones are kept.
+    """Encodings of words as little-endian 32-bit ids; the first ``remembered`` are kept.
 
     A word here is a run without white space and the one space before it. Pieces
     never reach over its ends, so words can be looked up whole."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], remembered: int = REMEMBERED_WORDS):
         super().__init__()
         self.vocabulary = Vocabulary(ranks)
+        self.remembered = remembered
 
     def __missing__(self, word: str) -> bytes:
         ids = array("I")
@@ -195,7 +197,7 @@ class Encoder(dict):
         if sys.byteorder == "big":
             ids.byteswap()
         packed = ids.tobytes()
-        if len(self) < REMEMBERED_WORDS:
+        if len(self) < self.remembered:
             self[word] = packed
         return packed
 
@@ -220,20 +222,19 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id
     unsigned 32-bit integers, of every row. A null text counts as empty and has
     no tokens; special tokens in a text are ordinary text.
 
-    Worker processes keep the words they have met from task to task, up to about 120 MB
-    each. Without ``keep_words`` they free them after every task, which leaves more
-    memory to other steps of a job and takes more time."""
+    Worker processes keep their encoder and the words they have met from task to task,
+    up to about 170 MB each. Without ``keep_words`` every task has an encoder of its own,
+    of up to about 60 MB, and frees it at its end. This leaves more memory to other steps
+    of a job and takes more time."""
     spark: SparkSession = docs.sparkSession
     ship_package(spark)
     shared, name = spark.sparkContext.broadcast(ranks), uuid.uuid4().hex
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared, name)
+        encoder = _encoder(shared, name) if keep_words else Encoder(shared.value, REMEMBERED_IN_A_TASK)
         for batch in batches:
             packed = [encoder.encode(t.as_py() or "") for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["doc_id", "tokens"])
-        if not keep_words:
-            encoder.clear()
 
     return docs.select(F.col(doc_id).cast("long"), text).mapInArrow(encode, "doc_id long, tokens binary")
 
