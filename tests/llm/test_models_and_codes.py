@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 from collections import Counter
@@ -36,23 +37,38 @@ def test_token_ids_match_the_tokenizer_library(spark):
         assert row["decoded"].decode() == text
 
 
-def test_tasks_free_their_encoder_unless_words_are_kept(spark):
+def kept_encoders(spark):
+    """Names of the encoders that worker processes hold."""
     def encoders(batches):
         for _ in batches:
             yield pa.RecordBatch.from_arrays([pa.array(list(byte_bpe._encoders), pa.string())], ["name"])
 
-    def held():
-        # Many small tasks, so that every worker process has one.
-        rows = spark.range(0, 64, 1, 64).mapInArrow(encoders, "name string").distinct().collect()
-        return {row["name"] for row in rows}
+    # Many small tasks, so that every worker process has one.
+    rows = spark.range(0, 64, 1, 64).mapInArrow(encoders, "name string").distinct().collect()
+    return {row["name"] for row in rows}
+
 
+def test_tasks_free_their_encoder_unless_words_are_kept(spark):
     docs, ranks = spark.createDataFrame([(1, "some words")], DOCS), queries.tokenizer_ranks()
-    before = held()
+    before = kept_encoders(spark)
     kept = encode_texts(docs, ranks).collect()
-    known = held()
+    known = kept_encoders(spark)
     assert known - before
     assert encode_texts(docs, ranks, keep_words=False).collect() == kept
-    assert held() <= known
+    assert kept_encoders(spark) <= known
+
+
+def test_document_tokens_leave_no_encoder_in_worker_processes(spark, tmp_path):
+    # More rows than are encoded at a time.
+    n = 1_201
+    (spark.range(0, n, 1, 1).selectExpr("id AS doc_id", "repeat('a ', cast(id % 7 AS int)) AS text")
+     .write.parquet(f"{tmp_path}/documents.parquet"))
+    before = kept_encoders(spark)
+    rows = queries.document_tokens(spark, str(tmp_path)).collect()
+    assert kept_encoders(spark) <= before
+    assert sorted(row["doc_id"] for row in rows) == list(range(n))
+    texts = [hashlib.sha256(b"a " * (row["doc_id"] % 7)).hexdigest() for row in rows]
+    assert [row["decoded_sha256"] for row in rows] == texts
 
 
 def test_prefix_tables_follow_appends_and_edits():

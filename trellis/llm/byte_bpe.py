@@ -35,7 +35,9 @@ WORDS = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 # Long pieces are looked up from the front in steps, to keep the recursion flat.
 FILL_STEP = 64
 REMEMBERED_WORDS = 700_000
-REMEMBERED_IN_A_TASK = 100_000
+REMEMBERED_IN_A_TASK = 300_000
+# Results are passed on after so many rows: a batch can hold tens of megabytes of text.
+ROWS_AT_ONCE = 500
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -179,9 +181,9 @@ class Encoder(dict):
     A word here is a run without white space and the one space before it. Pieces
     never reach over its ends, so words can be looked up whole."""
 
-    def __init__(self, ranks: dict[bytes, int], remembered: int = REMEMBERED_WORDS):
+    def __init__(self, vocabulary: Vocabulary, remembered: int = REMEMBERED_WORDS):
         super().__init__()
-        self.vocabulary = Vocabulary(ranks)
+        self.vocabulary = vocabulary
         self.remembered = remembered
 
     def __missing__(self, word: str) -> bytes:
@@ -216,6 +218,12 @@ def _encoder(shared: Broadcast, name: str) -> Encoder:
     return _encoders[name]
 
 
+def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(first, ROWS_AT_ONCE)
+
+
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id", text: str = "text",
                  keep_words: bool = True) -> DataFrame:
     """``doc_id`` and ``tokens``, the ids of the whole text as little-endian
@@ -223,16 +231,15 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id
     no tokens; special tokens in a text are ordinary text.
 
     Worker processes keep their encoder and the words they have met from task to task,
-    up to about 170 MB each. Without ``keep_words`` every task has an encoder of its own,
-    of up to about 60 MB, and frees it at its end. This leaves more memory to other steps
-    of a job and takes more time."""
+    up to about 170 MB each, even when they go on with other steps. Without ``keep_words``
+    every task remembers fewer words, and frees them at its end."""
     spark: SparkSession = docs.sparkSession
     ship_package(spark)
-    shared, name = spark.sparkContext.broadcast(ranks), uuid.uuid4().hex
+    shared, name = spark.sparkContext.broadcast(Vocabulary(ranks)), uuid.uuid4().hex
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared, name) if keep_words else Encoder(shared.value, REMEMBERED_IN_A_TASK)
-        for batch in batches:
+        for batch in _few_rows(batches):
             packed = [encoder.encode(t.as_py() or "") for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["doc_id", "tokens"])
 
@@ -247,7 +254,7 @@ def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = shared.value.__getitem__
-        for batch in batches:
+        for batch in _few_rows(batches):
             texts = [b"".join(map(token, array("I", t.as_py()))) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
                                              ["doc_id", "tokens", "decoded"])

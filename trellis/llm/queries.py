@@ -94,7 +94,8 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text
     that they decode to."""
     ranks = tokenizer_ranks()
-    decoded = decode_tokens(encode_texts(read(spark, tables_dir, "documents"), ranks), ranks)
+    encoded = encode_texts(read(spark, tables_dir, "documents"), ranks, keep_words=False)
+    decoded = decode_tokens(encoded, ranks)
     return decoded.select("doc_id", F.floor(F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
                           F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
